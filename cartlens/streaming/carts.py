@@ -27,8 +27,10 @@ class CartToBuy(WatermarkedJob):
     """
 
     def _moments(self, behavior: str, *details: str) -> DataFrame:
+        # Spark filters null join keys at the source, which would cost the watermark its heartbeats.
         counted = (
             self.timely_events(is_behavior(behavior))
+            .fillna("", ["user_id", "item_id"])
             .groupBy(F.window("event_ts", "1 second"), "user_id", "item_id", *details)
             .agg(event_count())
             .where(F.col("events") > 0)

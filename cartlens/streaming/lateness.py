@@ -62,7 +62,7 @@ class WatermarkedJob(StreamJob):
     def timely_events(self, wanted: Column | None = None) -> DataFrame:
         """The ``wanted`` events that are on time, with a watermark on ``event_ts``.
 
-        Heartbeats pass too, with a null ``user_id``. Drop them by an aggregate such as ``event_count``:
+        Heartbeats pass too, with null log fields. Drop them by an aggregate such as ``event_count``:
         Spark would move a plain filter in front of the watermark, where they would not advance it.
         """
         heartbeat = _is_heartbeat()
@@ -77,4 +77,4 @@ class WatermarkedJob(StreamJob):
 
 def event_count() -> Column:
     """Aggregate: the number of rows that are not heartbeats."""
-    return F.count("user_id").alias("events")
+    return F.count("behavior").alias("events")
