@@ -10,22 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.plans.charts import chart_feeds
 from cartlens.plans.localized import build_tables, for_readers
 from cartlens.session import job_session
-from cartlens.sinks.files import write_spreadsheet
+from cartlens.sinks.files import write_spreadsheets
 from cartlens.sources.csv_log import read_csv_log
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.csv"
-
-
 def run(log: DataFrame, output: str, chart_output: str | None = None) -> dict[str, DataFrame]:
     """Replace ``<output>/<table>.csv`` for each table, and likewise the chart data if it is wanted."""
     tables = build_tables(log)
-    for name, table in tables.items():
-        write_spreadsheet(for_readers(name, table), table_path(output, name))
+    write_spreadsheets({name: for_readers(name, table) for name, table in tables.items()}, output)
     if chart_output:
-        for name, feed in chart_feeds(tables).items():
-            write_spreadsheet(feed, table_path(chart_output, name))
+        write_spreadsheets(chart_feeds(tables), chart_output)
     return tables
 
 

@@ -38,7 +38,7 @@ def run(
     reports = build_standard_reports(clean(log), top_n)
     preview(reports, preview_rows)
     if catalog:
-        write_catalog(reports, output, catalog)
+        write_catalog(log.sparkSession, reports, output, catalog)
     elif save:
         files.write_parquet(reports, output)
     if save:

@@ -98,4 +98,4 @@ def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How daily units sold vary with price in each category, as a first guide for pricing."""
-    return price_response(load_events(spark, data_dir))
+    return price_response(load_events(spark, data_dir, BUY))

@@ -73,4 +73,4 @@ def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0)
 
 def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned vector per item, for finding substitutes and as model features."""
-    return embed_items(load_events(spark, data_dir))
+    return embed_items(load_events(spark, data_dir, VIEW))

@@ -91,9 +91,9 @@ def category_sequences(events: DataFrame, support: Fraction = SEQUENCE_SUPPORT)
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of categories that many buyers have in common."""
-    return category_sets(load_events(spark, data_dir))
+    return category_sets(load_events(spark, data_dir, BUY))
 
 
 def frequent_category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which buyers commonly move through categories, to plan follow-up offers."""
-    return category_sequences(load_events(spark, data_dir))
+    return category_sequences(load_events(spark, data_dir, BUY))

@@ -1,12 +1,12 @@
-"""New items for each user, ranked by the chance that the user turns to them next.
+"""New items for each user, ranked by how strongly the user is expected to turn to them.
 
-The model mixes three things learned from the log: the user's taste for each category, times an item's
-pull within its category; the item's pull in the whole shop, which carries users with little history; and
-where shoppers go next from the items that the user knows.
+The model is a mixture fitted by counting. A user picks a category according to their own taste, smoothed
+towards the whole shop's so that a short history says little, and then an item according to its pull
+within that category.
 
-Within a category all users rank items alike, apart from the sparse third part. A user's best new items
-therefore lie among a few leading ones per list, and the top ten are exact without scoring every user
-against every item.
+Within a category all users rank items alike. A user's best new items therefore lie among the first unknown
+ones of the categories they know and of the whole shop, so the top ten are exact without scoring every
+user against every item.
 """
 
 from __future__ import annotations
@@ -15,89 +15,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import row_count, summed
+from cartlens.functions.times import floor_div
 from cartlens.learning.holdout import first_test_date
-from cartlens.operators.graph import both_ways
 from cartlens.operators.ordered import group_sum, row_number, scan_in_order
-from cartlens.operators.ranking import most_common, top_per_group
-from cartlens.operators.skew import Salt, count_up, skew_join
-from cartlens.plans.browsing import browsing_edges
+from cartlens.operators.ranking import top_per_group
+from cartlens.operators.skew import skew_join
 from cartlens.scratch import materialize
 from cartlens.sources.tables import load_events
 
 RECOMMENDATIONS = 10
 # The shop's taste weighs as much as this many of a user's own items.
 SHOP_PRIOR = 20
-# Per item, the model keeps its likeliest next items; the pseudo-count discounts rarely seen ones.
-NEXT_ITEMS = 5
-NEXT_ITEM_PRIOR = 3
+# Lists are read in pages, which bounds what is gathered of a user who knows much of the catalogue.
+PLACES_PER_PAGE = 10_000
 
+# Name of the list of all items. A category's list is named with a prefix, so the two cannot clash.
+_SHOP = "shop"
 
-def _ranked_lists(items: DataFrame) -> DataFrame:
-    """Each item's ``place`` and ``pull`` (share of users) in its category's list and in the shop's."""
-    entries = items.withColumn("in_shop", F.explode(F.lit([False, True]))).withColumns(
-        {"list": F.when(F.col("in_shop"), "").otherwise(F.col("category")), "fewer_users": -F.col("users")}
+
+def _ranked_lists(known: DataFrame) -> DataFrame:
+    """Each item's ``place``, from 0, in its category's ``list`` and in the shop's, by its ``users``.
+
+    An item's ``pull`` is its share of the list's users. Its category is the one most users saw it in.
+    """
+    items = (
+        known.groupBy("item_id", "category")
+        .agg(row_count().alias("users"))
+        .groupBy("item_id")
+        .agg(F.max(F.struct("users", "category"))["category"].alias("category"), *summed("users"))
+    )
+    entries = items.select(
+        F.explode(F.array(F.lit(_SHOP), F.concat(F.lit("category "), "category"))).alias("list"),
+        (-F.col("users")).alias("fewer_users"),
+        "item_id",
+        "users",
     )
     ranked = scan_in_order(
-        entries, ["in_shop", "list"], ["fewer_users", "item_id"], place=row_number(), total=group_sum(F.col("users"))
+        entries, ["list"], ["fewer_users", "item_id"], number=row_number(), total=group_sum(F.col("users"))
     )
-    return materialize(ranked.withColumn("pull", F.col("users") / F.col("total")))
+    place, pull = F.col("number") - 1, F.col("users") / F.col("total")
+    return materialize(ranked.select("list", place.alias("place"), "item_id", "users", pull.alias("pull")))
 
 
-def _next_items(history: DataFrame) -> DataFrame:
-    """For each ``item_id``, the ``chance`` of going on to each of its likeliest ``next`` items."""
-    moves = materialize(both_ways(browsing_edges(history)).groupBy("source", "target").agg(*summed("weight")))
-    likeliest = top_per_group(moves, ["source"], [F.desc("weight"), "target"], NEXT_ITEMS, "place")
-    return likeliest.join(moves.groupBy("source").agg(F.sum("weight").alias("moves")), "source").select(
-        F.col("source").alias("item_id"),
-        F.col("target").alias("next"),
-        (F.col("weight") / (F.col("moves") + NEXT_ITEM_PRIOR)).alias("chance"),
+def _first_free_places(taken: DataFrame, limit: int) -> DataFrame:
+    """Per user and list, at least the first ``limit`` places that are not ``taken``, and how many are."""
+    reader = ["user_id", "list"]
+    pages = materialize(
+        taken.groupBy(*reader, floor_div(F.col("place"), PLACES_PER_PAGE).alias("page")).agg(
+            F.collect_list("place").alias("places"), row_count().alias("taken")
+        )
+    )
+    # Reading this deep finds enough free places even if all taken ones come first.
+    last_page = floor_div(F.col("taken") + limit - 1, PLACES_PER_PAGE)
+    places = F.coalesce("places", F.array())
+    top = F.col("page") * PLACES_PER_PAGE
+    leading = F.sequence(top, top + F.least(F.size(places) + limit, F.lit(PLACES_PER_PAGE)) - 1)
+    return (
+        pages.groupBy(*reader)
+        .agg(*summed("taken"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        .join(pages.drop("taken"), [*reader, "page"], "left")
+        .select(*reader, "taken", F.explode(F.slice(F.array_except(leading, places), 1, limit)).alias("place"))
     )
 
 
 def recommend(history: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     """For each user of ``history``, the ``limit`` best-scoring of its items that are new to them."""
-    known = materialize(history.select("user_id", "item_id").distinct())
-    by_item = Salt.for_lookups(known, ["item_id"])
-    items = materialize(
-        known.groupBy("item_id").agg(row_count().alias("users")).join(most_common(history, "item_id", "category"), "item_id")
-    )
-    lists = _ranked_lists(items)
-    tastes = materialize(
-        by_item.join(known, items).groupBy("user_id", "category").agg(row_count().alias("known_in_category"))
-    )
-    users = tastes.groupBy("user_id").agg(F.sum("known_in_category").alias("known_items"))
-
-    # Reading a list this deep yields ``limit`` new items even if all known ones come first.
-    depths = tastes.select("user_id", F.lit(False), "category", "known_in_category").union(
-        users.select("user_id", F.lit(True), F.lit(""), "known_items")
-    )
-    places = count_up(depths.toDF("user_id", "in_shop", "list", "known"), F.col("known") + limit, "place")
-    leaders = skew_join(places, lists, ["in_shop", "list", "place"]).select("user_id", "item_id", F.lit(0.0))
-    followers = by_item.join(known, _next_items(history)).select("user_id", "next", "chance")
-    # Known items enter with an unknown chance, which removes them again without a join.
-    candidates = materialize(
-        leaders.union(followers)
-        .union(known.select("user_id", "item_id", F.lit(None)))
-        .toDF("user_id", "item_id", "chance")
-        .groupBy("user_id", "item_id")
-        .agg(*summed("chance"), F.bool_or(F.col("chance").isNull()).alias("is_known"))
-        .where(~F.col("is_known"))
-    )
-
-    pulls = lists.groupBy("item_id", "category").agg(
-        F.max(F.when(F.col("in_shop"), F.col("pull"))).alias("shop_pull"),
-        F.max(F.when(~F.col("in_shop"), F.col("pull"))).alias("category_pull"),
-    )
-    with_pulls = skew_join(candidates, pulls, ["item_id"])
-    taste = F.coalesce("known_in_category", F.lit(0))
-    merit = taste * F.col("category_pull") + SHOP_PRIOR * F.col("shop_pull") + F.col("chance")
-    scored = with_pulls.join(tastes, ["user_id", "category"], "left").select("user_id", "item_id", merit.alias("merit"))
-    score = F.col("merit") / (2 * F.col("known_items") + SHOP_PRIOR)
-    return (
-        top_per_group(scored, ["user_id"], [F.desc("merit"), "item_id"], limit, "item_rank")
-        .join(users, "user_id")
-        .select("user_id", "item_rank", "item_id", score.alias("score"))
+    known = materialize(history.groupBy("user_id", "item_id").agg(F.min("category").alias("category")))
+    lists = _ranked_lists(known)
+    taken = skew_join(known.drop("category"), lists.select("item_id", "list", "place"), ["item_id"])
+    free = materialize(_first_free_places(taken, limit))
+
+    own_taste = F.when(F.col("list") != _SHOP, F.col("taken") * F.col("pull")).otherwise(0.0)
+    shop_taste = F.col("users") * (SHOP_PRIOR / max(known.count(), 1))
+    offers = skew_join(free, lists, ["list", "place"]).select(
+        "user_id", "item_id", (own_taste + shop_taste).alias("score")
     )
+    # An item can be offered by both its lists; its category's offer then has the full score.
+    best_first = [F.desc("score"), "item_id"]
+    finalists = top_per_group(offers, ["user_id"], best_first, 2 * limit, "offer_rank")
+    scored = finalists.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    ranked = top_per_group(scored, ["user_id"], best_first, limit, "item_rank")
+    return ranked.select("user_id", "item_rank", "item_id", "score")
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

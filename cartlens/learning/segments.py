@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import is_behavior, row_count
 from cartlens.schema import BUY, CART, FAVOURITE, VIEW
 from cartlens.scratch import materialize
+from cartlens.session import side_by_side
 from cartlens.sources.tables import load_events
 
 SEGMENTS = 5
 ACTION_COUNTS = {"pv": VIEW, "favs": FAVOURITE, "carts": CART, "orders": BUY}
 
-_RESTARTS = 3
+_RESTARTS = 4
 _MOST_ATTEMPTS = 20
 
 
@@ -27,17 +30,28 @@ def _point() -> list[Column]:
     return [F.log1p(name) for name in ACTION_COUNTS]
 
 
+class _Fit(NamedTuple):
+    """One run of k-means. The smaller of two fits is the better one."""
+
+    empty_segments: int
+    cost: float
+    centres: list[list[float]]
+
+
 def _learn_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs in which no segment stays empty."""
+    """The centres of the best of several k-means runs; more are tried while it leaves a segment empty."""
     training = points.select(array_to_vector(F.array(*_point())).alias("features"), "users")
-    runs = []
-    for seed in range(_MOST_ATTEMPTS):
+
+    def fit(seed: int) -> _Fit:
         model = KMeans(k=segments, weightCol="users", maxIter=50, tol=0.01, seed=seed).fit(training)
         used = sum(size > 0 for size in model.summary.clusterSizes)
-        runs.append((segments - used, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
-        if len(runs) >= _RESTARTS and min(runs)[0] == 0:
+        return _Fit(segments - used, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()])
+
+    for first_seed in range(0, _MOST_ATTEMPTS, _RESTARTS):
+        best = min(side_by_side(points.sparkSession, fit, range(first_seed, first_seed + _RESTARTS)).values())
+        if not best.empty_segments:
             break
-    return min(runs)[2]
+    return best.centres
 
 
 def segment_users(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.scratch import materialize
+from cartlens.session import shuffle_partitions
 
 _START, _CURRENT, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
@@ -89,6 +90,7 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     """
     # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    task_per_slice = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
 
     group = Window.partitionBy(*keys)
     slices = group.orderBy("_slice")
@@ -106,7 +108,7 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     # Only the first and the last group of a slice can leave it, so there are at most two carries per slice.
     return (
-        sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+        task_per_slice.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
         .join(F.broadcast(carries), F.struct(*keys, "_slice") == F.col("_part"), "left")
         .select(
             *rows.columns,

@@ -2,79 +2,94 @@
 
 Spark's adaptive skew handling skips a join whose other side was just aggregated on the join keys, and
 cannot see work that grows with a join's output. These operators cover both cases by salting.
+
+A row's lane is a hash and never a random number, so a task that is run again sends its rows to the same
+places. For the same reason the salted rows must not carry freshly computed floating-point sums.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.session import shuffle_partitions
+from cartlens.session import shuffle_partitions, will_be_broadcast
 
 ROWS_PER_LANE = 20_000
 ROWS_PER_TILE = 500
 NUMBERS_PER_CHUNK = 10_000
+SAMPLED_SHARE = 0.01
 
 # Only this many keys are split. Any other key holds less than a thousandth of the rows.
 _SPLIT_KEYS = 1000
-_SAMPLED_SHARE = 0.01
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int, share: float) -> dict[int, float]:
+    """The hashes of the keys with ``more_than`` rows, and their rows as estimated from a ``share`` of all."""
+    hottest = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(share, seed=0)
+        .groupBy("key_hash")
+        .count()
+        .where(F.col("count") > more_than * share)
+        .orderBy(F.desc("count"))
+        .take(_SPLIT_KEYS)
+    )
+    return {key_hash: count / share for key_hash, count in hottest}
 
 
 @dataclass(frozen=True)
 class Salt:
-    """Into how many lanes each hot key of a table is split, by the hash of the key."""
+    """Into how many ``lanes`` each hot key of a table is split. They affect speed, never results."""
 
     keys: tuple[str, ...]
-    lanes: dict[int, int]
+    lanes: Callable[[], dict[int, int]]
 
     @classmethod
-    def measure(
-        cls, rows: DataFrame, keys: Sequence[str], rows_per_lane: int, most_lanes: int, share: float = 1.0
-    ) -> Salt:
-        """Find the hot keys in a ``share`` of ``rows``. The outcome affects speed, never results."""
-        hottest = (
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .sample(share, seed=0)
-            .groupBy("key_hash")
-            .count()
-            .where(F.col("count") > rows_per_lane * share)
-            .orderBy(F.desc("count"))
-            .take(_SPLIT_KEYS)
-        )
-        lanes = {key: min(math.ceil(count / share / rows_per_lane), most_lanes) for key, count in hottest}
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_lane: int, most_lanes: int, share: float) -> Salt:
+        """``rows`` is read to find the hot keys, but only once and only if a join turns out to need them."""
+
+        @cache
+        def lanes() -> dict[int, int]:
+            sizes = _hot_keys(rows, keys, rows_per_lane, share)
+            return {key: min(math.ceil(size / rows_per_lane), most_lanes) for key, size in sizes.items()}
+
         return cls(tuple(keys), lanes)
 
     @classmethod
     def for_lookups(cls, rows: DataFrame, keys: Sequence[str]) -> Salt:
-        return cls.measure(rows, keys, ROWS_PER_LANE, 4 * shuffle_partitions(rows.sparkSession), _SAMPLED_SHARE)
+        return cls.of(rows, keys, ROWS_PER_LANE, 4 * shuffle_partitions(rows.sparkSession), SAMPLED_SHARE)
 
     def on(self, *keys: str) -> Salt:
         """The same hot values in other columns, as at the two ends of symmetric pairs."""
         return Salt(keys, self.lanes)
 
     def _lane_count(self) -> Column:
-        if not self.lanes:
-            return F.lit(1)
-        key_hash = F.xxhash64(*self.keys)
-        counts = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in self.lanes.items())))
-        return F.when(key_hash.isin(*self.lanes), counts[key_hash]).otherwise(1)
+        key_hash, lanes = F.xxhash64(*self.keys), self.lanes()
+        counts = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in lanes.items())))
+        return F.when(key_hash.isin(*lanes), counts[key_hash]).otherwise(1)
 
     def spread(self, rows: DataFrame, lane: str) -> DataFrame:
         """Put each row into one lane of its key. Copies of a row part by the partition they come from."""
+        if not self.lanes():
+            return rows.withColumn(lane, F.lit(0))
         row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
         return rows.withColumn(lane, F.pmod(row_hash, self._lane_count()).cast("int"))
 
     def replicate(self, rows: DataFrame, lane: str) -> DataFrame:
         """Put each row into every lane of its key."""
+        if not self.lanes():
+            return rows.withColumn(lane, F.explode(F.lit([0])))
         return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured ``rows`` to ``table``, as an inner, left, left_semi or left_anti join."""
-        if not self.lanes:
+        if will_be_broadcast(table) or not self.lanes():
             return rows.join(table, list(self.keys), how)
         spread, replicated = self.spread(rows, "_lane"), self.replicate(table, "_lane")
         return spread.join(replicated, [*self.keys, "_lane"], how).drop("_lane")
@@ -83,25 +98,43 @@ class Salt:
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may pile up on some keys, to a ``table`` with few rows per key.
 
-    ``rows`` is read once more to find the hot keys, so it should be a scan or a materialized table.
+    Unless ``table`` is small enough to broadcast, ``rows`` is read once more to find the hot keys, so it
+    should be a scan or a materialized table.
     """
     return Salt.for_lookups(rows, keys).join(rows, table, how)
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``skew_join`` of materialized ``rows`` with one table after another, which shuffles them only once.
+
+    The shuffled rows are cached, and a lost part of the cache is rebuilt from the stored table.
+    """
+    salt = Salt.for_lookups(rows, keys)
+    lane = [*keys, "_lane"]
+    placed = salt.spread(rows, "_lane").repartition(shuffle_partitions(rows.sparkSession), *lane)
+    placed = placed.sortWithinPartitions(*lane).persist()
+    try:
+        # The planner knows how a cache is partitioned only once it is filled.
+        placed.count()
+        yield lambda table: placed.join(salt.replicate(table, "_lane"), lane).drop("_lane")
+    finally:
+        placed.unpersist()
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Many-to-many inner join in which a large key is cut into a grid of tiles, each joined on its own.
 
     ``right`` is read once more to find the large keys.
     """
     partitions = shuffle_partitions(left.sparkSession)
-    salt = Salt.measure(right, keys, ROWS_PER_TILE, math.isqrt(16 * partitions))
-    if not salt.lanes:
-        return left.join(right, list(keys))
-    tile = [*keys, "_tile_row", "_tile_column"]
-    left = salt.replicate(salt.spread(left, "_tile_row"), "_tile_column")
-    right = salt.replicate(salt.spread(right, "_tile_column"), "_tile_row")
+    salt = Salt.of(right, keys, ROWS_PER_TILE, math.isqrt(16 * partitions), share=1.0)
+    if salt.lanes():
+        left = salt.replicate(salt.spread(left, "_tile_row"), "_tile_column")
+        right = salt.replicate(salt.spread(right, "_tile_column"), "_tile_row")
+        keys = [*keys, "_tile_row", "_tile_column"]
     # A fixed partition count stops Spark from merging tiles, which are small as input but large as output.
-    joined = left.repartition(partitions, *tile).join(right.repartition(partitions, *tile), tile)
+    joined = left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), list(keys))
     return joined.drop("_tile_row", "_tile_column")
 
 

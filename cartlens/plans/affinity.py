@@ -69,19 +69,19 @@ def look_alike_users(
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items bought by the same user on the same day, for bundles."""
-    return basket_pairs(load_events(spark, data_dir))
+    return basket_pairs(load_events(spark, data_dir, BUY))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items connected through repeated joint purchases, for stocking them together."""
-    return basket_groups(load_events(spark, data_dir))
+    return basket_groups(load_events(spark, data_dir, BUY))
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the ten with the most similar buyers: the lists behind "customers also bought"."""
-    return also_bought(load_events(spark, data_dir))
+    return also_bought(load_events(spark, data_dir, BUY))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who viewed nearly the same items, for look-alike audiences and duplicate-account review."""
-    return look_alike_users(load_events(spark, data_dir))
+    return look_alike_users(load_events(spark, data_dir, VIEW))

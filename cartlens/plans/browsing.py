@@ -59,9 +59,9 @@ def browsed_together(events: DataFrame, passes: int = COMMUNITY_PASSES) -> DataF
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items ranked by how much browsing flows to them, to find the hubs of the catalogue."""
-    return hub_scores(load_events(spark, data_dir))
+    return hub_scores(load_events(spark, data_dir, VIEW))
 
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of items that are browsed together, to check and refine the category tree."""
-    return browsed_together(load_events(spark, data_dir))
+    return browsed_together(load_events(spark, data_dir, VIEW))

@@ -119,7 +119,7 @@ def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases against list prices, to find discounts, overcharges and sales of unlisted items."""
-    return audit_prices(load_events(spark, data_dir), load_listings(spark, data_dir))
+    return audit_prices(load_events(spark, data_dir, BUY), load_listings(spark, data_dir))
 
 
 def unsold_items(spark: SparkSession, data_dir: str) -> DataFrame:

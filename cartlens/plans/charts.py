@@ -34,7 +34,7 @@ def trend_lines(daily: DataFrame) -> DataFrame:
 
 
 def hour_lines(hourly: DataFrame) -> DataFrame:
-    return hourly.select("event_hour", "pv", "orders")
+    return hourly.select("event_hour", "pv", "orders").orderBy("event_hour")
 
 
 def category_bars(categories: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def chart_feeds(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def _table(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
     """One table on its own, without the user count that no chart shows."""
     measures = tuple(name for name in report.measures if name != "uv")
-    return replace(report, measures=measures).build(localized.labelled_rows(load_log(spark, data_dir)))
+    return replace(report, measures=measures).unsorted(localized.labelled_rows(load_log(spark, data_dir)))
 
 
 def behavior_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,12 +138,12 @@ def uv_sketch_rollup(spark: SparkSession, data_dir: str, output: str | None = No
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of order values per category."""
-    return order_value_quantiles(load_events(spark, data_dir))
+    return order_value_quantiles(load_events(spark, data_dir, BUY))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and accounts that take an outsized share of all views."""
-    return heavy_hitters(load_events(spark, data_dir))
+    return heavy_hitters(load_events(spark, data_dir, VIEW))
 
 
 def user_sample(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:

@@ -11,9 +11,12 @@ from cartlens.operators.distribution import distribution, percentile
 from cartlens.operators.skew import skew_join
 from cartlens.operators.timeline import time_slices
 from cartlens.schema import BEHAVIORS, BUY, CART, FAVOURITE, VIEW
+from cartlens.scratch import materialize
 from cartlens.sources.tables import load_events
 
-JOURNEY = ("user_id", "item_id", "category")
+PAIR = ("user_id", "item_id")
+JOURNEY = (*PAIR, "category")
+MOMENT = (*PAIR, "second")
 
 # What a purchase can be credited to; within one second, a later entry beats an earlier one.
 TOUCHES = (VIEW, FAVOURITE, CART)
@@ -100,11 +103,11 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
     is_cart = is_behavior(CART)
     moments = (
         events.where(is_behavior(CART, BUY))
-        .groupBy("user_id", "item_id", event_second().alias("second"), is_cart.alias("is_cart"), "category")
+        .groupBy(*PAIR, event_second().alias("second"), is_cart.alias("is_cart"), "category")
         .agg(row_count().alias("carts"), F.sum(F.col("price") * F.col("quantity")).alias("value"))
     )
     is_purchase = ~F.col("is_cart")
-    sliced, per_slice = time_slices(moments, ["user_id", "item_id"], reach=patience, is_context=is_purchase)
+    sliced, per_slice = time_slices(moments, PAIR, reach=patience, is_context=is_purchase)
     # Walking backwards makes the next purchase a running minimum, which Spark computes in one pass.
     next_purchase = F.min(F.when(is_purchase, F.col("second"))).over(per_slice.orderBy(F.desc("second")))
     deadline = F.col("second") + patience
@@ -129,44 +132,48 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
     )
 
 
-def attribute_purchases(events: DataFrame, look_back: int = WEEK) -> DataFrame:
-    """Each purchase with its user's touches of the item in the ``look_back`` seconds up to it.
+def _credits(touches: DataFrame, purchases: DataFrame, look_back: int) -> DataFrame:
+    """For each moment of purchase, the number of ``touches`` within reach and the ``latest`` one so far.
 
-    Touches are counted as the difference of two running totals, so a long run of touches is never paired
-    with a long run of purchases.
+    The number is the difference of two running totals, so a long run of touches is never paired with a
+    long run of purchases.
     """
-    moment = ["user_id", "item_id", "second"]
-    is_touch = is_behavior(*TOUCHES)
     moments = (
-        events.where(is_behavior(*TOUCHES, BUY))
-        .groupBy("user_id", "item_id", event_second().alias("second"))
+        touches.unionByName(purchases.select(*MOMENT), allowMissingColumns=True)
+        .groupBy(*MOMENT)
         .agg(
-            F.count_if(is_touch).alias("touches"),
-            F.max(F.array_position(F.lit(list(TOUCHES)), F.col("behavior"))).alias("strongest"),
-            F.bool_or(~is_touch).alias("has_purchase"),
+            F.count("strength").alias("touches"),
+            F.max("strength").alias("strength"),
+            F.bool_or(F.col("strength").isNull()).alias("has_purchase"),
         )
     )
     touched = F.col("touches") > 0
-    sliced, per_slice = time_slices(moments, ["user_id", "item_id"], reach=-look_back, is_context=touched)
+    sliced, per_slice = time_slices(moments, PAIR, reach=-look_back, is_context=touched)
     timeline = per_slice.orderBy("second")
     expired = F.sum("touches").over(timeline.rangeBetween(Window.unboundedPreceding, -look_back - 1))
-    credits = (
-        sliced.select(
-            *moment,
-            (F.col("has_purchase") & ~F.col("is_copy")).alias("wanted"),
-            (F.sum("touches").over(timeline) - F.coalesce(expired, F.lit(0))).alias("touches"),
-            F.max(F.when(touched, F.struct("second", "strongest"))).over(timeline).alias("latest"),
-        )
-        .where(F.col("wanted"))
-    )
+    return sliced.select(
+        *MOMENT,
+        (F.col("has_purchase") & ~F.col("is_copy")).alias("wanted"),
+        (F.sum("touches").over(timeline) - F.coalesce(expired, F.lit(0))).alias("touches"),
+        F.max(F.when(touched, F.struct("second", "strength"))).over(timeline).alias("latest"),
+    ).where(F.col("wanted"))
 
-    purchases = events.where(is_behavior(BUY)).select(
-        "user_id", "item_id", event_second().alias("second"), "pay_amount"
-    )
-    touch_behavior = F.element_at(F.lit(list(TOUCHES)), F.col("latest.strongest").cast("int"))
-    return skew_join(purchases, credits, moment).select(
-        "user_id",
-        "item_id",
+
+def attribute_purchases(events: DataFrame, look_back: int = WEEK) -> DataFrame:
+    """Each purchase with its user's touches of the item in the ``look_back`` seconds up to it.
+
+    Most touches are of items that the user never buys, and are dropped before anything is sorted.
+    """
+    timed = events.withColumn("second", event_second())
+    purchases = materialize(timed.where(is_behavior(BUY)).select(*MOMENT, "pay_amount"))
+    strength = F.array_position(F.lit(list(TOUCHES)), F.col("behavior")).cast("int")
+    touches = timed.where(is_behavior(*TOUCHES)).select(*MOMENT, strength.alias("strength"))
+    relevant = skew_join(touches, purchases.select(*PAIR).distinct(), PAIR, "left_semi")
+
+    touched = F.col("touches") > 0
+    touch_behavior = F.element_at(F.lit(list(TOUCHES)), F.col("latest.strength"))
+    return skew_join(purchases, _credits(relevant, purchases, look_back), MOMENT).select(
+        *PAIR,
         F.timestamp_seconds("second").alias("buy_ts"),
         "pay_amount",
         "touches",

@@ -106,12 +106,12 @@ def top_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All selling items classed A, B or C by their part in the sales value, for range planning."""
-    return abc_classes(load_events(spark, data_dir))
+    return abc_classes(load_events(spark, data_dir, BUY))
 
 
 def province_category_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories each province buys more or less often than the country as a whole."""
-    return regional_preferences(load_events(spark, data_dir))
+    return regional_preferences(load_events(spark, data_dir, BUY))
 
 
 def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import ADDITIVE, additive_totals, is_behavior, money, rate, summed
 from cartlens.schema import BUY
 from cartlens.scratch import materialize
+from cartlens.session import side_by_side
 from cartlens.sources.tables import load_events
 
 DEFAULT_TOP_N = 10
@@ -58,9 +59,12 @@ class Report:
 
     def build(self, events: DataFrame) -> DataFrame:
         """This report alone, as a lazy plan that reads only the columns it needs."""
+        return self.sort(self.unsorted(events))
+
+    def unsorted(self, events: DataFrame) -> DataFrame:
         rows = events.where(is_behavior(BUY)) if self.purchases_only else events
         users = [F.countDistinct("user_id").alias("uv")] if self.counts_users else []
-        return self.sort(self.present(rows.groupBy(*self.keys).agg(*additive_totals(), *users)))
+        return self.present(rows.groupBy(*self.keys).agg(*additive_totals(), *users))
 
     def present(self, totals: DataFrame) -> DataFrame:
         """The report's rows, from the totals of its groups."""
@@ -145,14 +149,16 @@ def build_together(events: DataFrame, reports: Mapping[str, Report]) -> dict[str
     sinks reuse it. That suits reports, whose size is set by dates, categories, provinces or a limit.
     """
     all_totals = materialize(_totals_of_all(events, list(reports.values())))
-    built = {}
-    for name, report in reports.items():
+
+    def store(name: str) -> DataFrame:
+        report = reports[name]
         keys = _grouping_keys(report)
         totals = all_totals.where(F.col("grouped_by") == ",".join(sorted(keys))).select(
             *(F.col(key).alias(original) for key, original in zip(keys, report.keys)), *ADDITIVE, "uv"
         )
-        built[name] = report.sort(materialize(report.present(totals)).coalesce(1))
-    return built
+        return report.sort(materialize(report.present(totals)).coalesce(1))
+
+    return side_by_side(events.sparkSession, store, reports)
 
 
 def build_standard_reports(events: DataFrame, top_n: int = DEFAULT_TOP_N) -> dict[str, DataFrame]:
@@ -186,4 +192,4 @@ def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_report(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The items with the highest sales value; one sold under two categories competes twice."""
-    return replace(TOP_ITEMS, limit=top_n).build(load_events(spark, data_dir))
+    return replace(TOP_ITEMS, limit=top_n).build(load_events(spark, data_dir, BUY))

@@ -143,4 +143,4 @@ def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that view pages faster than a person can, and so inflate the traffic figures."""
-    return view_bursts(load_events(spark, data_dir))
+    return view_bursts(load_events(spark, data_dir, VIEW))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartlens import storage
 
@@ -49,3 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an ``aggregate`` over all rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]

@@ -1,11 +1,17 @@
-"""Spark sessions for the command-line jobs. Library functions take a session and never stop it."""
+"""Starting a Spark session and working with one. Library functions take a session and never stop it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
 
 @contextmanager
@@ -46,3 +52,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size estimate of ``table`` is within the session's limit for broadcast joins."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """Submit the Spark jobs of ``work`` for all ``keys`` at once, as each alone would leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        pending = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
+    return {key: future.result() for key, future in pending.items()}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import storage
 from cartlens.scratch import scratch_path
+from cartlens.session import side_by_side
 from cartlens.sources.csv_log import BYTE_ORDER_MARK
 
 # Quotes are doubled as in RFC 4180, which spreadsheets expect, and outer spaces are part of the text.
@@ -24,26 +25,50 @@ def report_folder(output: str, name: str, file_format: str) -> str:
     return f"{output.rstrip('/')}/{name}/{file_format}"
 
 
+def spreadsheet_path(output: str, name: str) -> str:
+    return f"{output.rstrip('/')}/{name}.csv"
+
+
+def publish_each(reports: Mapping[str, DataFrame], publish: Callable[[str, DataFrame], None]) -> None:
+    """Hand every name and report, in one partition, to ``publish``. The writes run side by side."""
+    if reports:
+        spark = next(iter(reports.values())).sparkSession
+        side_by_side(spark, lambda name: publish(name, reports[name].coalesce(1)), reports)
+
+
 def write_parquet(reports: Mapping[str, DataFrame], output: str) -> None:
     """Replace ``<output>/<report>/parquet`` for each report."""
-    for name, report in reports.items():
-        report.coalesce(1).write.mode("overwrite").parquet(report_folder(output, name, "parquet"))
+
+    def write(name: str, report: DataFrame) -> None:
+        report.write.mode("overwrite").parquet(report_folder(output, name, "parquet"))
+
+    publish_each(reports, write)
 
 
 def write_csv(reports: Mapping[str, DataFrame], output: str) -> None:
     """Replace ``<output>/<report>/csv`` for each report."""
-    for name, report in reports.items():
-        report.coalesce(1).write.mode("overwrite").options(**_CSV_DIALECT).csv(report_folder(output, name, "csv"))
-
-
-def write_spreadsheet(table: DataFrame, path: str) -> None:
-    """Replace the plain CSV file ``path``. It starts with a byte order mark, so spreadsheets read UTF-8."""
-    spark, first_header = table.sparkSession, table.columns[0]
-    staging = scratch_path(spark)
-    marked = table.withColumnRenamed(first_header, BYTE_ORDER_MARK + first_header)
-    marked.coalesce(1).write.options(**_CSV_DIALECT, compression="none").csv(staging)
-    (part,) = storage.glob(spark, f"{staging}/part-*")
-    storage.copy_file(spark, part, path)
+
+    def write(name: str, report: DataFrame) -> None:
+        report.write.mode("overwrite").options(**_CSV_DIALECT).csv(report_folder(output, name, "csv"))
+
+    publish_each(reports, write)
+
+
+def write_spreadsheets(tables: Mapping[str, DataFrame], output: str) -> None:
+    """Replace the plain file ``<output>/<table>.csv`` for each table.
+
+    Each starts with a byte order mark, without which spreadsheets do not read it as UTF-8.
+    """
+
+    def write(name: str, table: DataFrame) -> None:
+        spark, first_header = table.sparkSession, table.columns[0]
+        staging = scratch_path(spark)
+        marked = table.withColumnRenamed(first_header, BYTE_ORDER_MARK + first_header)
+        marked.write.options(**_CSV_DIALECT, compression="none").csv(staging)
+        (part,) = storage.glob(spark, f"{staging}/part-*")
+        storage.copy_file(spark, part, spreadsheet_path(output, name))
+
+    publish_each(tables, write)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

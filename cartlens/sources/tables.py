@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartlens.functions.measures import is_behavior
 from cartlens.operators.cleaning import clean
 from cartlens.schema import DELIVERY_SCHEMA, EVENT_FIELDS, LISTING_SCHEMA
 
@@ -21,9 +22,13 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "user_behavior", DELIVERY_SCHEMA)
 
 
-def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned behaviour log, with ``received_at``."""
-    return clean(load_log(spark, data_dir))
+def load_events(spark: SparkSession, data_dir: str, *behaviors: str) -> DataFrame:
+    """The cleaned behaviour log, with ``received_at``.
+
+    Naming the only ``behaviors`` needed spares all other rows the costly check of their time.
+    """
+    log = load_log(spark, data_dir)
+    return clean(log.where(is_behavior(*behaviors)) if behaviors else log)
 
 
 def load_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -19,12 +21,32 @@ from cartlens.operators.cleaning import clean
 from cartlens.schema import DELIVERY_SCHEMA
 
 START = datetime(2025, 3, 3)
+HOUR = 3600
+DAY = 24 * HOUR
 
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def at(second: float) -> datetime:
     """The time ``second`` seconds after the Monday midnight on which test logs start."""
     return START + timedelta(seconds=second)
