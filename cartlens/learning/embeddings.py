@@ -10,11 +10,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import is_behavior, summed
-from cartlens.operators.graph import both_ways
-from cartlens.operators.ordered import row_number, scan_in_order
+from cartlens.functions.measures import summed
+from cartlens.operators.graph import Graph, both_ways
 from cartlens.operators.skew import Salt
-from cartlens.plans.browsing import browsing_edges
+from cartlens.plans.browsing import browsing_graph
 from cartlens.schema import VIEW
 from cartlens.scratch import materialize
 from cartlens.session import shuffle_partitions
@@ -31,32 +30,28 @@ def _unit_length(vector: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(length, F.size(vector)), F.try_divide)
 
 
-def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> DataFrame:
-    """A unit-length ``embedding`` of every viewed item, so that a dot product is a cosine.
-
-    A move counts relative to the traffic of its two items, or best sellers would be close to everything.
-    """
-    viewed = events.where(is_behavior(VIEW)).select("item_id").distinct()
+def _ratings(graph: Graph) -> DataFrame:
+    """The moves between two items relative to their traffic, or best sellers would be close to everything."""
     # Each item is its own neighbour once, which gives a vector also to items that were only viewed alone.
-    moves = materialize(
-        both_ways(browsing_edges(events))
-        .union(viewed.select("item_id", "item_id", F.lit(1)))
-        .groupBy("source", "target")
-        .agg(*summed("weight"))
-    )
-    traffic = moves.groupBy(F.col("source").alias("item_id")).agg(F.sum("weight").alias("traffic"))
-    items = materialize(scan_in_order(traffic, [], ["item_id"], id=row_number()))
-    if items.isEmpty():
-        return items.select("item_id", F.lit(None).cast("array<double>").alias("embedding"))
-
+    moves = materialize(both_ways(graph.edges).union(graph.loops(1)).groupBy("source", "target").agg(*summed("weight")))
+    traffic = materialize(moves.groupBy("source").agg(F.sum("weight").cast("double").alias("traffic")))
     by_source = Salt.for_lookups(moves, ["source"])
-    with_source = by_source.join(moves, items.toDF("source", "source_traffic", "user"))
-    strength = F.col("weight") / F.sqrt(F.col("source_traffic").cast("double") * F.col("target_traffic"))
-    ratings = (
+    with_source = by_source.join(moves, traffic.toDF("source", "source_traffic"))
+    strength = F.col("weight") / F.sqrt(F.col("source_traffic") * F.col("target_traffic"))
+    return materialize(
         by_source.on("target")
-        .join(with_source, items.toDF("target", "target_traffic", "item"))
-        .select("user", "item", strength.alias("rating"))
+        .join(with_source, traffic.toDF("target", "target_traffic"))
+        .select("source", "target", strength)
+        .toDF("user", "item", "rating")
     )
+
+
+def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> DataFrame:
+    """A unit-length ``embedding`` of every viewed item, so that a dot product is a cosine."""
+    graph = browsing_graph(events)
+    if graph.nodes.isEmpty():
+        return graph.nodes.select("node", F.lit(None).cast("array<double>")).toDF("item_id", "embedding")
+
     blocks = shuffle_partitions(events.sparkSession)
     model = ALS(
         rank=dimensions,
@@ -67,8 +62,9 @@ def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0)
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(materialize(ratings))
-    return materialize(model.itemFactors.join(items, "id").select("item_id", _unit_length(F.col("features")).alias("embedding")))
+    ).fit(_ratings(graph))
+    vectors = graph.named(model.itemFactors).select("node", _unit_length(F.col("features")))
+    return materialize(vectors.toDF("item_id", "embedding"))
 
 
 def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

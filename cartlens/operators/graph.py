@@ -6,14 +6,45 @@ Joins on a node are salted, since a hub can touch most edges.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import row_count, summed
-from cartlens.operators.skew import Salt, skew_join
-from cartlens.scratch import materialize
+from cartlens.operators.ordered import row_number, scan_in_order
+from cartlens.operators.skew import Salt, repeated_join, skew_join
+from cartlens.scratch import materialize, materialize_with
+
+
+@dataclass(frozen=True)
+class Graph:
+    """Stored ``nodes`` (``node``, ``id``) and ``edges`` (``source``, ``target``, ``weight``) between the ids.
+
+    Ids count from 1 in the order of the nodes. They are much cheaper to shuffle and compare than text.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def numbered(cls, links: DataFrame) -> Graph:
+        """From a stored table of named edges in which every node is a ``source``, if need be of no ``target``."""
+        names = links.select(F.col("source").alias("node")).distinct()
+        nodes = materialize(scan_in_order(names, [], ["node"], id=row_number()))
+        edges = links.where(F.col("target").isNotNull())
+        from_id = Salt.for_lookups(edges, ["source"]).join(edges, nodes.toDF("source", "source_id"))
+        to_id = Salt.for_lookups(edges, ["target"]).join(from_id, nodes.toDF("target", "target_id"))
+        return cls(nodes, materialize(to_id.select("source_id", "target_id", "weight").toDF(*edges.columns)))
+
+    def loops(self, weight: float) -> DataFrame:
+        """An edge from every node to itself."""
+        return self.nodes.select("id", "id", F.lit(weight)).toDF(*self.edges.columns)
+
+    def named(self, per_id: DataFrame) -> DataFrame:
+        """A table with one row per ``id``, with the ``node`` in its place."""
+        return self.nodes.join(per_id, "id").drop("id")
 
 
 def both_ways(pairs: DataFrame, first: str = "source", second: str = "target") -> DataFrame:
@@ -23,31 +54,29 @@ def both_ways(pairs: DataFrame, first: str = "source", second: str = "target") -
     return pairs.select(F.inline(F.array(F.struct(first, second), back)), *rest)
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after ``iterations`` simultaneous steps from equal scores.
 
-    ``nodes`` and ``edges`` (``source``, ``target``, ``weight``) are stored tables. A node without
-    outgoing edges spreads its score over all nodes.
+    A node without outgoing edges spreads its score over all nodes.
     """
-    by_source = Salt.for_lookups(edges, ["source"])
-    shares = by_source.join(edges, edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))).select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
+    outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = (F.col("weight") / F.col("outgoing")).alias("share")
+    shares = skew_join(graph.edges, outgoing, ["source"]).select("source", "target", share)
+    node_count = max(graph.nodes.count(), 1)
+
+    scores = graph.nodes.select("id", F.lit(1 / node_count).alias("score"))
     # A loop without share keeps the nodes that nothing flows into.
-    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    node_count = max(nodes.count(), 1)
-
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        inflows = materialize(
-            by_source.join(links, scores.withColumnRenamed("node", "source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
-        )
-        # Scores add up to 1, so whatever did not flow along an edge is what all nodes share equally.
-        remainder = 1 - inflows.agg(F.sum("inflow")).scalar()
-        scores = inflows.select("node", (F.col("inflow") + remainder / node_count).alias("score"))
-    return scores
+    with repeated_join(materialize(shares.union(graph.loops(0))), ["source"]) as links_with:
+        for _ in range(iterations):
+            inflows, flowed = materialize_with(
+                links_with(scores.toDF("source", "score"))
+                .groupBy(F.col("target").alias("id"))
+                .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")),
+                F.sum("inflow"),
+            )
+            # Scores add up to 1, so whatever did not flow along an edge is what all nodes share equally.
+            scores = inflows.select("id", (F.col("inflow") + (1 - (flowed or 0)) / node_count).alias("score"))
+    return graph.named(scores)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,8 +97,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             by_source.join(edges, labels.toDF("source", "new_source")), labels.toDF("target", "new_target")
         )
         merged = relabelled.select("new_source", "new_target").toDF("source", "target")
-        edges = materialize(merged.where(F.col("source") != F.col("target")).distinct())
-        if edges.isEmpty():
+        edges, remaining = materialize_with(merged.where(F.col("source") != F.col("target")).distinct(), row_count())
+        if not remaining:
             break
 
     labels = steps.pop()
@@ -84,50 +113,47 @@ def _lottery(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
 
 
-def communities(edges: DataFrame, passes: int) -> DataFrame:
-    """A ``label`` for each ``node`` with an edge, found by moving nodes to where modularity gains most.
+def communities(graph: Graph, passes: int) -> DataFrame:
+    """A ``label`` for each ``node``, found by moving nodes to where modularity gains most.
 
     This is the local moving of the Louvain method (Blondel et al., 2008) for all nodes at once. To keep
     neighbours from swapping places, one pass only allows moves down a random order of the labels and the
     next only moves up.
     """
-    edges = materialize(both_ways(edges).groupBy("source", "target").agg(*summed("weight")))
-    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
-    total = degrees.agg(F.sum("degree")).first()[0]
-    by_source = Salt.for_lookups(edges, ["source"])
     # A loop without weight tells each node its own label.
-    links = materialize(by_source.join(edges.union(degrees.select("source", "source", F.lit(0))), degrees))
-
-    nodes = degrees.select(F.col("source").alias("node"), F.col("source").alias("label"), "degree")
-    for number in range(passes):
-        volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-        targets = skew_join(nodes, volumes, ["label"]).select(F.col("node").alias("target"), "label", "volume")
-        others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-        gain = F.col("weight") - F.col("degree") * others / total
-        goes_down = _lottery("best", number // 2) < _lottery("own", number // 2)
-        label = F.when(goes_down == (number % 2 == 0), F.col("best")).otherwise(F.col("own"))
-        nodes = materialize(
-            by_source.on("target")
-            .join(links, targets)
-            .groupBy(F.col("source").alias("node"), "degree", "label", "volume")
-            .agg(*summed("weight"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
-            .groupBy("node", "degree")
-            .agg(
-                F.max(F.struct(gain, "is_own", "label"))["label"].alias("best"),
-                F.max(F.when(F.col("is_own"), F.col("label"))).alias("own"),
-            )
-            .select("node", label.alias("label"), "degree")
-        )
-    return nodes.drop("degree")
+    edges, total = materialize_with(
+        both_ways(graph.edges).union(graph.loops(0)).groupBy("source", "target").agg(*summed("weight")), F.sum("weight")
+    )
+    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
 
+    nodes = degrees.select("source", "source", "degree").toDF("id", "label", "degree")
+    with repeated_join(materialize(skew_join(edges, degrees, ["source"])), ["target"]) as links_with:
+        for number in range(passes):
+            volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+            targets = skew_join(nodes, volumes, ["label"]).select(F.col("id").alias("target"), "label", "volume")
+            goes_down = _lottery("best", number // 2) < _lottery("own", number // 2)
+            label = F.when(goes_down == (number % 2 == 0), F.col("best")).otherwise(F.col("own")).alias("label")
+            nodes = materialize(_best_labels(links_with(targets), total or 1).select("id", label, "degree"))
+    return graph.named(nodes.drop("degree"))
+
+
+def _best_labels(neighbors: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's ``own`` label, and the ``best`` one for modularity among its own and its neighbours'."""
+    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * others / total_weight
+    return (
+        neighbors.groupBy(F.col("source").alias("id"), "degree", "label", "volume")
+        .agg(*summed("weight"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
+        .groupBy("id", "degree")
+        .agg(
+            F.max(F.struct(gain, "is_own", "label"))["label"].alias("best"),
+            F.max(F.when(F.col("is_own"), F.col("label"))).alias("own"),
+        )
+    )
 
-def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each ``node``, the smallest node with the same label (``group``) and their number (``size``).
 
-    A node without a label is a group of its own.
-    """
-    own = F.col("label").isNull()
-    tag = F.struct(own.alias("alone"), F.coalesce("label", "node").alias("label"))
-    tagged = materialize(nodes.join(labels, "node", "left").select("node", tag.alias("tag")))
-    groups = tagged.groupBy("tag").agg(F.min("node").alias("group"), row_count().alias("size"))
-    return skew_join(tagged, groups, ["tag"]).drop("tag")
+def name_groups(labels: DataFrame) -> DataFrame:
+    """For each ``node``, the smallest node with the same ``label`` (``group``) and their number (``size``)."""
+    stored = materialize(labels)
+    groups = stored.groupBy("label").agg(F.min("node").alias("group"), row_count().alias("size"))
+    return skew_join(stored, groups, ["label"]).drop("label")

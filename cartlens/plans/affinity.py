@@ -50,7 +50,8 @@ def basket_groups(events: DataFrame) -> DataFrame:
     baskets = _baskets(events)
     links = repeated_pairs(baskets).withColumnsRenamed({"item": "source", "other": "target"})
     items = baskets.select(F.col("item").alias("node")).distinct()
-    return name_groups(items, connected_components(links)).toDF("item_id", "group_id", "group_size")
+    labels = items.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    return name_groups(labels).toDF("item_id", "group_id", "group_size")
 
 
 def also_bought(events: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_behavior, row_count
 from cartlens.functions.times import event_second
-from cartlens.operators.graph import communities, name_groups, pagerank
+from cartlens.operators.graph import Graph, communities, name_groups, pagerank
 from cartlens.operators.ordered import following, scan_in_order
 from cartlens.operators.ranking import most_common
 from cartlens.operators.skew import skew_join
@@ -21,25 +21,25 @@ DAMPING = 0.85
 COMMUNITY_PASSES = 8
 
 
-def browsing_edges(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Stored edges: how often (``weight``) a user's view of ``source`` was followed by one of ``target``.
+def browsing_graph(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Graph:
+    """All viewed items, and how often (``weight``) a user's view of one was followed by a view of another.
 
     Views within one second are taken in item order, and a pause of more than ``gap`` seconds ends a path.
     """
     views = events.where(is_behavior(VIEW)).select("user_id", event_second().alias("second"), "item_id").distinct()
     order = ["second", "item_id"]
-    return materialize(
+    moves_on = (F.col("next.item_id") != F.col("item_id")) & (F.col("next.second") - F.col("second") <= gap)
+    links = (
         scan_in_order(views, ["user_id"], order, next=following(F.struct(*order)))
-        .where((F.col("next.item_id") != F.col("item_id")) & (F.col("next.second") - F.col("second") <= gap))
-        .groupBy(F.col("item_id").alias("source"), F.col("next.item_id").alias("target"))
+        .groupBy(F.col("item_id").alias("source"), F.when(moves_on, F.col("next.item_id")).alias("target"))
         .agg(row_count().alias("weight"))
     )
+    return Graph.numbered(materialize(links))
 
 
 def hub_scores(events: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """The weighted PageRank of every viewed item."""
-    items = materialize(events.where(is_behavior(VIEW)).select(F.col("item_id").alias("node")).distinct())
-    return pagerank(items, browsing_edges(events), iterations, damping).toDF("item_id", "score")
+    return pagerank(browsing_graph(events), iterations, damping).toDF("item_id", "score")
 
 
 def browsed_together(events: DataFrame, passes: int = COMMUNITY_PASSES) -> DataFrame:
@@ -48,8 +48,8 @@ def browsed_together(events: DataFrame, passes: int = COMMUNITY_PASSES) -> DataF
     Communities are finer than categories and so suggest subcategories. Where an item's own ``category``
     is not its ``community_category``, the one most members have, the item may be misfiled.
     """
-    items = materialize(most_common(events.where(is_behavior(VIEW)), "item_id", "category"))
-    groups = name_groups(items.select(F.col("item_id").alias("node")), communities(browsing_edges(events), passes))
+    items = most_common(events.where(is_behavior(VIEW)), "item_id", "category")
+    groups = name_groups(communities(browsing_graph(events), passes))
     members = materialize(groups.toDF("item_id", "community_id", "community_size").join(items, "item_id"))
     leading = most_common(members, "community_id", "category").toDF("community_id", "community_category")
     return skew_join(members, leading, ["community_id"]).select(

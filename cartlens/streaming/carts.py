@@ -26,6 +26,8 @@ class CartToBuy(WatermarkedJob):
     bounds the state of a key. The price is that matches, like reminders, wait for the watermark.
     """
 
+    waits_for_watermark = True
+
     def _moments(self, behavior: str, *details: str) -> DataFrame:
         # Spark filters null join keys at the source, which would cost the watermark its heartbeats.
         counted = (

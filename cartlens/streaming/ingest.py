@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from cartlens.functions.measures import gmv, orders, views
 from cartlens.operators.cleaning import clean
 from cartlens.schema import EVENT_SCHEMA, LOG_FIELDS, LOG_SCHEMA
 from cartlens.sources.csv_log import stream_csv_log
@@ -24,6 +25,14 @@ class CsvIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.stored("events", StructType([*EVENT_SCHEMA]).add("file_name", "string"))
 
+    def loaded_per_file(self) -> DataFrame:
+        """What each file has contributed to each date, to check against the sender's own figures."""
+        return (
+            self.result()
+            .groupBy("file_name", "event_date")
+            .agg(event_count(), views().alias("pv"), orders().alias("orders"), gmv().alias("gmv"))
+        )
+
 
 class Dedupe(WatermarkedJob):
     """Pass each event on once, in the batch that first brings it, however often it is resent.

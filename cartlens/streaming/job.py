@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy account's rows are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -38,6 +41,9 @@ class StreamJob(ABC):
     output: str
     files_per_batch: int | None = None
 
+    # Whether results wait for the watermark, so that a batch without new rows can have something to write.
+    waits_for_watermark: ClassVar[bool] = False
+
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, not yet started."""
@@ -49,7 +55,8 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until the inbox is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, _SETTINGS):
+        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark)}
+        with default_settings(self.spark, _SETTINGS | idle_batches):
             return [
                 writer.option("checkpointLocation", f"{self.output}/_checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers().items()

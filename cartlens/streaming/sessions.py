@@ -14,6 +14,8 @@ from cartlens.streaming.lateness import WatermarkedJob, event_count
 class LiveSessions(WatermarkedJob):
     """Write each visit once, when no row that is on time can extend it or join it to another any more."""
 
+    waits_for_watermark = True
+
     def _sessions(self) -> DataFrame:
         return (
             self.timely_events()
