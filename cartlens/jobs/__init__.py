@@ -1 +1 @@
-"""Whole jobs and their command lines."""
+"""Whole jobs. A module with ``add_options`` and ``execute`` is a subcommand of ``cartlens``."""

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans.charts import chart_feeds
 from cartlens.plans.localized import build_tables, for_readers
-from cartlens.session import job_session
 from cartlens.sinks.files import write_spreadsheets
 from cartlens.sources.csv_log import read_csv_log
 
@@ -23,15 +21,11 @@ def run(log: DataFrame, output: str, chart_output: str | None = None) -> dict[st
     return tables
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="cartlens localized-tables", description=__doc__)
+def add_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input", default="data/user_behavior.csv", help="CSV file or folder, as a path or URI")
     parser.add_argument("--output", default="output/chinese_tables", help="folder for the seven tables")
     parser.add_argument("--chart-output", help="folder for the data of the six charts")
-    options = parser.parse_args(argv)
-    with job_session("cartlens localized tables", spark) as session:
-        run(read_csv_log(session, options.input), options.output, options.chart_output)
 
 
-if __name__ == "__main__":
-    main()
+def execute(spark: SparkSession, options: Namespace) -> None:
+    run(read_csv_log(spark, options.input), options.output, options.chart_output)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import argparse
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators.cleaning import clean
 from cartlens.plans.reports import DEFAULT_TOP_N, build_standard_reports
-from cartlens.session import job_session
 from cartlens.sinks import files
 from cartlens.sinks.catalog import DEFAULT_DATABASE, write_catalog
 from cartlens.sinks.console import PREVIEW_ROWS, preview
@@ -47,37 +45,29 @@ def run(
     return reports
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cartlens statistics", description=__doc__)
+def add_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--input", default="data/user_behavior.csv", help="CSV file or folder, as a path or URI")
     add("--output", default="output/statistics", help="folder for the reports, as a path or URI")
     add("--top-n", type=int, default=DEFAULT_TOP_N, help="length of the top items report")
     add("--preview-rows", type=int, default=PREVIEW_ROWS, help="rows to print per report")
     add("--no-save", action="store_true", help="do not publish Parquet and CSV folders")
-    add("--no-hive", action="store_true", help="do not publish catalog tables")
+    add("--no-hive", dest="hive", action="store_false", help="do not publish catalog tables")
     add("--catalog-database", default=DEFAULT_DATABASE, help="catalog database for the tables")
     add("--database-url", "--sqlserver-url", default="", help="JDBC URL; without one nothing is exported")
     add("--database-user", "--sqlserver-user", default="")
     add("--database-password", "--sqlserver-password", help=f"safer in the variable {PASSWORD_VARIABLE}")
     add("--database-driver", default="", help="JDBC driver class, if the URL is not enough to find it")
-    return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = _parser().parse_args(argv)
+def execute(spark: SparkSession, options: Namespace) -> None:
     password = options.database_password or os.environ.get(PASSWORD_VARIABLE, "")
-    with job_session("cartlens statistics", spark, hive=not options.no_hive) as session:
-        run(
-            read_csv_log(session, options.input),
-            options.output,
-            top_n=options.top_n,
-            save=not options.no_save,
-            catalog=None if options.no_hive else options.catalog_database,
-            database=Database(options.database_url, options.database_user, password, options.database_driver),
-            preview_rows=options.preview_rows,
-        )
-
-
-if __name__ == "__main__":
-    main()
+    run(
+        read_csv_log(spark, options.input),
+        options.output,
+        top_n=options.top_n,
+        save=not options.no_save,
+        catalog=options.catalog_database if options.hive else None,
+        database=Database(options.database_url, options.database_user, password, options.database_driver),
+        preview_rows=options.preview_rows,
+    )

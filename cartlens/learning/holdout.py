@@ -12,3 +12,9 @@ def first_test_date(dated: DataFrame) -> Column:
     """The first date of the test week as a constant, from any table that has all of the log's dates."""
     last_day = dated.agg(F.unix_date(F.max("event_date"))).first()[0]
     return F.date_from_unix_date(F.lit(last_day).cast("int") - (TEST_DAYS - 1))
+
+
+def split_off_test_week(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events before the test week, and those in it."""
+    is_earlier = F.col("event_date") < first_test_date(events)
+    return events.where(is_earlier), events.where(~is_earlier)

@@ -11,12 +11,12 @@ user against every item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import row_count, summed
 from cartlens.functions.times import floor_div
-from cartlens.learning.holdout import first_test_date
+from cartlens.learning.holdout import split_off_test_week
 from cartlens.operators.ordered import group_sum, row_number, scan_in_order
 from cartlens.operators.ranking import top_per_group
 from cartlens.operators.skew import skew_join
@@ -99,7 +99,36 @@ def recommend(history: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     return ranked.select("user_id", "item_rank", "item_id", "score")
 
 
+def hits_by_rank(recommended: DataFrame, history: DataFrame, later: DataFrame) -> DataFrame:
+    """For each list length, the share of test users who turned to an item on their list in the ``later`` events.
+
+    Test users are the users of ``history`` who later act on one of its items that is new to them.
+    """
+    pair = ["user_id", "item_id"]
+    known = materialize(history.select(*pair).distinct())
+    new = materialize(later.select(*pair).distinct().join(known, pair, "left_anti"))
+    of_known_items = skew_join(new, known.select("item_id").distinct(), ["item_id"], "left_semi")
+    test_users = of_known_items.select("user_id").distinct().intersect(known.select("user_id").distinct()).count()
+
+    first_hits = recommended.join(new, pair).groupBy("user_id").agg(F.min("item_rank").alias("item_rank"))
+    # There is one row per rank, so a single window can add them up.
+    hits = F.coalesce(F.sum("count").over(Window.orderBy("item_rank")), F.lit(0))
+    return (
+        recommended.select("item_rank")
+        .distinct()
+        .join(first_hits.groupBy("item_rank").count(), "item_rank", "left")
+        .select("item_rank", F.lit(test_users).cast("long"), hits, F.try_divide(hits, F.lit(test_users)))
+        .toDF("list_length", "test_users", "hits", "hit_rate")
+    )
+
+
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new items per user, learned from before the log's last week so that this week can test them."""
-    events = load_events(spark, data_dir)
-    return recommend(events.where(F.col("event_date") < first_test_date(events)))
+    history, _ = split_off_test_week(load_events(spark, data_dir))
+    return recommend(history)
+
+
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the recommendations foresaw the log's last week, to choose a list length and watch for decay."""
+    history, test_week = split_off_test_week(load_events(spark, data_dir))
+    return hits_by_rank(materialize(recommend(history)), history, test_week)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import gmv_or_zero, is_behavior, orders, row_count, summed, views
-from cartlens.functions.times import event_second, floor_div
+from cartlens.functions.measures import is_behavior, money, row_count, summed
+from cartlens.functions.times import event_second, floor_div, utc_date
 from cartlens.operators.timeline import time_slices
-from cartlens.schema import BEHAVIORS, VIEW
+from cartlens.schema import BEHAVIORS, BUY, VIEW
 from cartlens.scratch import materialize
 from cartlens.sources.tables import load_events
 
@@ -21,40 +21,67 @@ BURST_SECONDS = 60
 BURST_VIEWS = 20
 EXIT = "exit"
 
+_SLOT = ["user_id", "slot"]
+_VISIT = ["user_id", "session_no"]
 
-def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per visit; a pause of more than ``gap`` seconds starts the user's next one.
 
-    No visit can break within a clock slot of ``gap`` seconds, so visits are cut between whole slots. A
-    user has at most 48 half-hour slots a day, whatever their traffic.
+def _slot_actions(events: DataFrame, gap: int) -> DataFrame:
+    """Each event as a visit of its own, in its clock ``slot`` of ``gap`` seconds.
+
+    No visit can break within a slot, so visits are cut between whole slots. A user has at most 48
+    half-hour slots a day, whatever their traffic.
     """
-    slot = ["user_id", "slot"]
-    totals = ("events", "pv", "orders", "pay_amount")
-    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
-    slot_items = materialize(
-        events.groupBy("user_id", floor_div(event_second(), gap).alias("slot"), "item_id").agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("event_ts").alias("end_ts"),
-            row_count().alias("events"),
-            views().alias("pv"),
-            orders().alias("orders"),
-            *summed("pay_amount"),
-        )
+    return events.withColumns(
+        {
+            "slot": floor_div(event_second(), gap),
+            "start_ts": F.col("event_ts"),
+            "end_ts": F.col("event_ts"),
+            "events": F.lit(1),
+            "pv": is_behavior(VIEW).cast("int"),
+            "orders": is_behavior(BUY).cast("int"),
+        }
     )
 
+
+def _merged() -> list[Column]:
+    """Aggregates that merge parts of a visit."""
+    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
+    return [*span, *summed("events", "pv", "orders", "pay_amount")]
+
+
+def _numbered_slots(parts: DataFrame, gap: int) -> DataFrame:
+    """One row per user and slot, with the ``session_no`` of the visit that it belongs to."""
     timeline = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_seconds("start_ts") - F.unix_seconds(F.lag("end_ts").over(timeline))
-    slot_sessions = (
-        slot_items.groupBy(*slot)
-        .agg(*span)
+    return (
+        parts.groupBy(*_SLOT)
+        .agg(*_merged())
         .withColumn("starts_session", F.coalesce(pause > gap, F.lit(True)))
-        .select(*slot, F.count_if("starts_session").over(timeline).alias("session_no"))
+        .withColumn("session_no", F.count_if("starts_session").over(timeline))
     )
+
+
+def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per visit; a pause of more than ``gap`` seconds starts the user's next one."""
+    slot_items = materialize(_slot_actions(events, gap).groupBy(*_SLOT, "item_id").agg(*_merged()))
+    gmv = money(F.coalesce("pay_amount", F.lit(0.0))).alias("gmv")
     return (
-        slot_items.join(slot_sessions, slot)
-        .groupBy("user_id", "session_no")
-        .agg(*span, F.countDistinct("item_id").alias("item_count"), *summed(*totals[:-1]), gmv_or_zero().alias("gmv"))
-        .select("user_id", "session_no", "start_ts", "end_ts", "events", "item_count", "pv", "orders", "gmv")
+        slot_items.join(_numbered_slots(slot_items, gap).select(*_SLOT, "session_no"), _SLOT)
+        .groupBy(*_VISIT)
+        .agg(*_merged(), F.countDistinct("item_id").alias("item_count"))
+        .select(*_VISIT, "start_ts", "end_ts", "events", "item_count", "pv", "orders", gmv)
+    )
+
+
+def visits_per_day(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """By the date they start on: visits, the shares with a single action and with a purchase, depth and length."""
+    visits = _numbered_slots(_slot_actions(events, gap), gap).groupBy(*_VISIT).agg(*_merged())
+    return visits.groupBy(utc_date(F.col("start_ts")).alias("event_date")).agg(
+        row_count().alias("visits"),
+        (F.count_if(F.col("events") == 1) / row_count()).alias("bounce_rate"),
+        (F.count_if(F.col("orders") > 0) / row_count()).alias("purchase_rate"),
+        F.avg("pv").alias("mean_views"),
+        F.avg(F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("mean_seconds"),
     )
 
 
@@ -136,6 +163,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessionize(load_events(spark, data_dir))
 
 
+def daily_visit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each day's traffic was: bounces, purchases, depth and length of its visits."""
+    return visits_per_day(load_events(spark, data_dir))
+
+
 def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users do next after each kind of action, leaving included: the data of a flow diagram."""
     return transitions(load_events(spark, data_dir))

@@ -6,11 +6,13 @@ extra fields are ignored, and a number that cannot be read becomes null without
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cartlens.operators.skew import skew_join
 from cartlens.schema import LOG_FIELDS
+from cartlens.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -32,9 +34,34 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
 def stream_csv_log(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Read CSV files as they land in ``folder``, each row with its ``file_name``."""
     files = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_DIALECT, **options).csv(folder)
+    return _typed(files.withColumn("file_name", _file_name()))
+
+
+def _file_name() -> Column:
     # Spark gives the name as part of a URI, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return _typed(files.withColumn("file_name", file_name))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a file or folder as ``file_name``, ``line_no`` and ``line_text``.
+
+    A large file is read in splits by many tasks. Each split's lines are numbered on from the line counts
+    of the splits before it, so no file is ever sorted.
+    """
+    split = ["file_name", "split"]
+    lines = materialize(
+        spark.read.text(path)
+        .select(_file_name(), "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+        .toDF(*split, "position", "line_text")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    offsets = materialize(
+        lines.groupBy(*split)
+        .agg(F.count("position").alias("lines"), F.max("position").alias("last_position"))
+        .select(*split, (last_line_no - F.col("last_position")).alias("offset"))
+    )
+    line_no = (F.col("position") + F.col("offset")).alias("line_no")
+    return skew_join(lines, offsets, split).select("file_name", line_no, "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
