@@ -73,4 +73,5 @@ def write_spreadsheets(tables: Mapping[str, DataFrame], output: str) -> None:
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a published CSV copy back, with all columns as text."""
-    return spark.read.options(**_CSV_DIALECT, multiLine=True).csv(path)
+    # With the default null value, Spark would also take a quoted empty text for null.
+    return spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\N{NULL}").csv(path)

@@ -43,7 +43,7 @@ def _file_name() -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder as ``file_name``, ``line_no`` and ``line_text``.
+    """Every line of a file or folder as ``file_name``, ``line_no`` and ``line_text``, without byte order mark.
 
     A large file is read in splits by many tasks. Each split's lines are numbered on from the line counts
     of the splits before it, so no file is ever sorted.

@@ -36,7 +36,9 @@ class LatestRows:
         return self._table.read().where(self._kept).drop("batch")
 
     def _upsert(self, rows: DataFrame, batch: int) -> None:
-        self._table.upsert(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
+        if not self._table.upsert(rows.withColumn("batch", F.lit(batch).cast("long")), batch):
+            # A replayed batch is stored already, but Spark commits its state only if it is computed.
+            rows.write.format("noop").mode("overwrite").save()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in rows.columns if column not in self._keys))

@@ -30,13 +30,13 @@ class KeyedTable:
     fold: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 1
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Apply ``changes``, one row per key. Batch numbers must rise; a replayed batch changes nothing."""
+    def upsert(self, changes: DataFrame, batch: int) -> bool:
+        """Apply ``changes``, one row per key, and tell whether the ``batch`` was new. Batch numbers must rise."""
         ledger = Ledger(self.spark, self.path)
         entries = ledger.entries()
         applied = [int(entry.split("-")[0]) for entry in entries]
         if batch in applied:
-            return
+            return False
         if applied and batch < applied[-1]:
             raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {applied[-1]}")
 
@@ -49,6 +49,7 @@ class KeyedTable:
         entry = f"{batch:012d}-{kind}"
         rows.write.mode("overwrite").parquet(f"{self.path}/{entry}")
         ledger.record(entry)
+        return True
 
     def read(self) -> DataFrame:
         current = self._current(Ledger(self.spark, self.path).entries())

@@ -91,6 +91,13 @@ def csv_files() -> dict[str, list[str]]:
     }
 
 
+def write_csv_files(folder: Path, files: dict[str, list[str]]) -> Path:
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return folder
+
+
 def _listings() -> list[tuple]:
     pick = random.Random(4)
     rows = []

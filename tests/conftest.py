@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartlens.operators import skew
-from tests import awkward
+from tests import awkward, worked_example
 from tests.support import data_dir, settings
 
 
@@ -56,3 +56,10 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(scope="session")
+def example_log(tmp_path_factory) -> str:
+    file = tmp_path_factory.mktemp("example") / "log.csv"
+    file.write_text(worked_example.LOG, encoding="utf-8")
+    return str(file)

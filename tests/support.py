@@ -9,16 +9,20 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlens.operators.cleaning import clean
 from cartlens.schema import DELIVERY_SCHEMA
+from cartlens.sql_specs import sql_spec
+from cartlens.warehouse.ledger import Ledger
 
 START = datetime(2025, 3, 3)
 HOUR = 3600
@@ -41,6 +45,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_recording() -> Iterator[None]:
+    """The block dies when it has written its data but has not yet recorded it as complete."""
+    with patch.object(Ledger, "record", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
@@ -127,6 +138,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def select_from_events(sql: str, folder: str) -> list[tuple]:
+    """The rows of a DuckDB query over ``clean_log``."""
+    return _plain_rows(run_sql(f"WITH clean_log AS ({sql_spec('clean_log')}) {sql}", folder))
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_timestamp(data_type):
         return "timestamp"
