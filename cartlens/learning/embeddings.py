@@ -10,8 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import summed
-from cartlens.operators.graph import Graph, both_ways
+from cartlens.operators.graph import Graph
 from cartlens.operators.skew import Salt
 from cartlens.plans.browsing import browsing_graph
 from cartlens.schema import VIEW
@@ -33,8 +32,7 @@ def _unit_length(vector: Column) -> Column:
 def _ratings(graph: Graph) -> DataFrame:
     """The moves between two items relative to their traffic, or best sellers would be close to everything."""
     # Each item is its own neighbour once, which gives a vector also to items that were only viewed alone.
-    moves = materialize(both_ways(graph.edges).union(graph.loops(1)).groupBy("source", "target").agg(*summed("weight")))
-    traffic = materialize(moves.groupBy("source").agg(F.sum("weight").cast("double").alias("traffic")))
+    moves, traffic = graph.undirected(loop_weight=1)
     by_source = Salt.for_lookups(moves, ["source"])
     with_source = by_source.join(moves, traffic.toDF("source", "source_traffic"))
     strength = F.col("weight") / F.sqrt(F.col("source_traffic") * F.col("target_traffic"))

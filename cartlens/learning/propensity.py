@@ -7,7 +7,7 @@ bought in the seven days from it. All training snapshots end before the test wee
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,26 +50,25 @@ def _own_pace() -> Column:
     return 1 - F.exp(-TEST_DAYS * daily_rate)
 
 
+def _learned_chance(training: DataFrame) -> Column:
+    """Fit the regression and state it as a plain expression, so that no model object travels with the tasks."""
+    features = [F.log1p(name) for name in FEATURES]
+    examples = training.select(array_to_vector(F.array(*features)), F.col("bought").cast("double"))
+    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples.toDF("features", "label"))
+    log_odds = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-log_odds - model.intercept))
+
+
 def buying_chances(events: DataFrame) -> DataFrame:
     """Per user known before the test week: the learned ``probability`` to buy in it, and if they did.
 
     A log too short to show both outcomes has nothing to train on; each user's own pace stands in then.
     """
     user_days = materialize(events.groupBy("user_id", "event_date").agg(*action_counts()))
-    snapshots = materialize(_snapshots(user_days)).withColumn(
-        "features", array_to_vector(F.array(*map(F.log1p, FEATURES)))
-    )
-    training = snapshots.where(F.col("weeks_back") > 0).select("features", F.col("bought").cast("double").alias("label"))
-    current = snapshots.where(F.col("weeks_back") == 0)
-
-    if training.select("label").distinct().count() < 2:
-        scored = current.withColumn("chance", _own_pace())
-    else:
-        model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
-        scored = model.transform(current).withColumn("chance", vector_to_array("probability")[1])
-    return scored.select(
-        "user_id", F.col("orders").alias("earlier_orders"), "bought", F.col("chance").alias("probability")
-    )
+    snapshots = materialize(_snapshots(user_days))
+    training, current = snapshots.where(F.col("weeks_back") > 0), snapshots.where(F.col("weeks_back") == 0)
+    chance = _learned_chance(training) if training.select("bought").distinct().count() == 2 else _own_pace()
+    return current.select("user_id", F.col("orders").alias("earlier_orders"), "bought", chance.alias("probability"))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

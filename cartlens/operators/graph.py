@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import row_count, summed
 from cartlens.operators.ordered import row_number, scan_in_order
 from cartlens.operators.skew import Salt, repeated_join, skew_join
-from cartlens.scratch import materialize, materialize_with
+from cartlens.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,12 @@ class Graph:
         """An edge from every node to itself."""
         return self.nodes.select("id", "id", F.lit(weight)).toDF(*self.edges.columns)
 
+    def undirected(self, loop_weight: float) -> tuple[DataFrame, DataFrame]:
+        """The stored edges in both directions with a loop on every node, and the ``degree`` of each ``source``."""
+        links = both_ways(self.edges).union(self.loops(loop_weight))
+        edges = materialize(links.groupBy("source", "target").agg(*summed("weight")))
+        return edges, materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
+
     def named(self, per_id: DataFrame) -> DataFrame:
         """A table with one row per ``id``, with the ``node`` in its place."""
         return self.nodes.join(per_id, "id").drop("id")
@@ -68,14 +74,14 @@ def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     # A loop without share keeps the nodes that nothing flows into.
     with repeated_join(materialize(shares.union(graph.loops(0))), ["source"]) as links_with:
         for _ in range(iterations):
-            inflows, flowed = materialize_with(
+            inflows = materialize(
                 links_with(scores.toDF("source", "score"))
                 .groupBy(F.col("target").alias("id"))
-                .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")),
-                F.sum("inflow"),
+                .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
             )
             # Scores add up to 1, so whatever did not flow along an edge is what all nodes share equally.
-            scores = inflows.select("id", (F.col("inflow") + (1 - (flowed or 0)) / node_count).alias("score"))
+            rest = 1 - inflows.agg(F.sum("inflow")).scalar()
+            scores = inflows.select("id", (F.col("inflow") + rest / node_count).alias("score"))
     return graph.named(scores)
 
 
@@ -97,8 +103,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             by_source.join(edges, labels.toDF("source", "new_source")), labels.toDF("target", "new_target")
         )
         merged = relabelled.select("new_source", "new_target").toDF("source", "target")
-        edges, remaining = materialize_with(merged.where(F.col("source") != F.col("target")).distinct(), row_count())
-        if not remaining:
+        edges = materialize(merged.where(F.col("source") != F.col("target")).distinct())
+        if edges.isEmpty():
             break
 
     labels = steps.pop()
@@ -121,10 +127,8 @@ def communities(graph: Graph, passes: int) -> DataFrame:
     next only moves up.
     """
     # A loop without weight tells each node its own label.
-    edges, total = materialize_with(
-        both_ways(graph.edges).union(graph.loops(0)).groupBy("source", "target").agg(*summed("weight")), F.sum("weight")
-    )
-    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
+    edges, degrees = graph.undirected(loop_weight=0)
+    (total,) = degrees.agg(F.sum("degree")).first()
 
     nodes = degrees.select("source", "source", "degree").toDF("id", "label", "degree")
     with repeated_join(materialize(skew_join(edges, degrees, ["source"])), ["target"]) as links_with:

@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cartlens.learning import demand, embeddings, propensity, recommendations, segments
 from cartlens.learning.holdout import split_off_test_week
@@ -95,6 +97,14 @@ def test_propensity_falls_back_on_each_users_pace_in_a_short_log(spark):
     assert 0 < chance["browser"] < chance["buyer"] < 1
 
 
+def test_propensity_runs_in_a_session_that_has_observed_metrics(spark):
+    # After an observation, Spark can no longer send a fitted model of that session to its tasks.
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("id")).collect()
+    events = events_of(session, awkward.log_rows(600, seed=6, days=list(range(46))))
+    assert all(0 < chance < 1 for *_, chance in rows_of(propensity.buying_chances(events)))
+
+
 def test_forecast_beats_repeating_the_week_before(spark):
     days = demand.category_gmv_forecast(spark, data_dir("sf0.1")).toPandas()
     assert (days.groupby("category").size() == 7).all() and (days.forecast_gmv >= 0).all()
