@@ -1,6 +1,6 @@
 """Iterative graph algorithms on DataFrames.
 
-Every step is stored before the next begins, so plans stay short and a lost executor costs one step.
+The state is stored after every step or every few, so plans stay short and a lost executor costs little.
 Joins on a node are salted, since a hub can touch most edges.
 """
 
@@ -17,6 +17,10 @@ from cartlens.operators.ordered import row_number, scan_in_order
 from cartlens.operators.skew import Salt, repeated_join, skew_join
 from cartlens.scratch import materialize
 
+# The id, which no real node has, under which PageRank keeps the part of the score that all nodes get alike.
+_BASE = 0
+_STEPS_PER_TABLE = 5
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -60,29 +64,39 @@ def both_ways(pairs: DataFrame, first: str = "source", second: str = "target") -
     return pairs.select(F.inline(F.array(F.struct(first, second), back)), *rest)
 
 
+def _score_flows(graph: Graph, damping: float, node_count: int) -> DataFrame:
+    """One step of PageRank as a stored table: the ``share`` of each ``source`` that goes to each ``target``."""
+    outgoing = materialize(graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+    along_edges = skew_join(graph.edges, outgoing, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    spread = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping) / node_count
+    to_base = graph.nodes.join(outgoing.toDF("id", "outgoing"), "id", "left").select("id", F.lit(_BASE), spread)
+    from_nodes = along_edges.union(to_base)
+    # Every node holds the base score, so it flows wherever any node's score does.
+    from_base = from_nodes.groupBy("target").agg(*summed("share")).select(F.lit(_BASE), "target", "share")
+    return materialize(from_nodes.union(from_base))
+
+
 def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after ``iterations`` simultaneous steps from equal scores.
 
-    A node without outgoing edges spreads its score over all nodes.
+    A node without outgoing edges spreads its score over all nodes. A score is kept in two parts: the
+    node's own inflow, and a base that is the same for all. With the base as one more node, a step is a
+    single join and sum that waits for no grand total.
     """
-    outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    shares = skew_join(graph.edges, outgoing, ["source"]).select("source", "target", share)
     node_count = max(graph.nodes.count(), 1)
-
-    scores = graph.nodes.select("id", F.lit(1 / node_count).alias("score"))
-    # A loop without share keeps the nodes that nothing flows into.
-    with repeated_join(materialize(shares.union(graph.loops(0))), ["source"]) as links_with:
-        for _ in range(iterations):
-            inflows = materialize(
-                links_with(scores.toDF("source", "score"))
-                .groupBy(F.col("target").alias("id"))
-                .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
-            )
-            # Scores add up to 1, so whatever did not flow along an edge is what all nodes share equally.
-            rest = 1 - inflows.agg(F.sum("inflow")).scalar()
-            scores = inflows.select("id", (F.col("inflow") + rest / node_count).alias("score"))
-    return graph.named(scores)
+    parts = graph.nodes.sparkSession.range(_BASE, _BASE + 1, numPartitions=1).select("id", F.lit(1 / node_count))
+    with repeated_join(_score_flows(graph, damping, node_count), ["source"]) as flows_with:
+        for step in range(1, iterations + 1):
+            flows = flows_with(parts.toDF("source", "part"))
+            parts = flows.groupBy("target").agg(F.sum(F.col("part") * F.col("share")).alias("part"))
+            if step % _STEPS_PER_TABLE == 0 or step == iterations:
+                parts = materialize(parts)
+
+    parts = parts.toDF("id", "part")
+    base = parts.where(F.col("id") == _BASE).select("part").scalar()
+    return graph.nodes.join(parts, "id", "left").select("node", (F.coalesce("part", F.lit(0.0)) + base).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Window functions over groups of any size.
 
-An ordinary window sorts each group in one task. Here the rows are cut into slices of equal size along
-(keys, order), the window runs within each slice, and a group that spans slices is stitched together
-from one summary row per slice.
+An ordinary window sorts each group in one task, which suits small groups. Large ones are cut into slices
+of equal size along (keys, order), the window runs within each slice, and a group that spans slices is
+stitched together from one summary row per slice.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartlens.operators.skew import by_key_size
 from cartlens.scratch import materialize
 from cartlens.session import shuffle_partitions
 
@@ -88,6 +89,24 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 
     Keys and order together must identify a row. Without keys, the whole table is one group.
     """
+    if not keys:
+        return scan_large_groups(rows, keys, order, **scans)
+    return by_key_size(
+        materialize(rows),
+        keys,
+        ordinary=lambda groups: scan_small_groups(groups, keys, order, **scans),
+        hot=lambda groups: scan_large_groups(groups, keys, order, **scans),
+    )
+
+
+def scan_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """``scan_in_order`` as an ordinary window, for groups that are known to fit a task."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: scan.within(group) for name, scan in scans.items()})
+
+
+def scan_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """``scan_in_order`` slice by slice, at the price of a second shuffle."""
     # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     task_per_slice = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
@@ -105,10 +124,9 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
         .where(F.col("_slices") > 1)
     )
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     # Only the first and the last group of a slice can leave it, so there are at most two carries per slice.
     return (
-        task_per_slice.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+        scan_small_groups(task_per_slice, [*keys, "_slice"], order, **scans)
         .join(F.broadcast(carries), F.struct(*keys, "_slice") == F.col("_part"), "left")
         .select(
             *rows.columns,

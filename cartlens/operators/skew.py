@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from cartlens.session import shuffle_partitions, will_be_broadcast
 
+Transform = Callable[[DataFrame], DataFrame]
+
 ROWS_PER_LANE = 20_000
 ROWS_PER_TILE = 500
 NUMBERS_PER_CHUNK = 10_000
@@ -69,10 +71,13 @@ class Salt:
         """The same hot values in other columns, as at the two ends of symmetric pairs."""
         return Salt(keys, self.lanes)
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones; never null."""
+        return F.xxhash64(*self.keys).isin(*self.lanes())
+
     def _lane_count(self) -> Column:
-        key_hash, lanes = F.xxhash64(*self.keys), self.lanes()
-        counts = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in lanes.items())))
-        return F.when(key_hash.isin(*lanes), counts[key_hash]).otherwise(1)
+        counts = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in self.lanes().items())))
+        return F.when(self.is_hot(), counts[F.xxhash64(*self.keys)]).otherwise(1)
 
     def spread(self, rows: DataFrame, lane: str) -> DataFrame:
         """Put each row into one lane of its key. Copies of a row part by the partition they come from."""
@@ -104,8 +109,20 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return Salt.for_lookups(rows, keys).join(rows, table, how)
 
 
+def by_key_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Do the same work per key in two ways, so that only hot keys pay for the shuffles that split a key.
+
+    ``ordinary`` may give all rows of a key to one task, and ``hot`` must not. ``rows`` is read once more
+    to find the hot keys, so it should be a scan or a materialized table.
+    """
+    salt = Salt.for_lookups(rows, keys)
+    if not salt.lanes():
+        return ordinary(rows)
+    return ordinary(rows.where(~salt.is_hot())).unionByName(hot(rows.where(salt.is_hot())))
+
+
 @contextmanager
-def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Transform]:
     """A ``skew_join`` of materialized ``rows`` with one table after another, which shuffles them only once.
 
     The shuffled rows are cached, and a lost part of the cache is rebuilt from the stored table.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import is_behavior, row_count
 from cartlens.functions.times import event_second
 from cartlens.operators.graph import Graph, communities, name_groups, pagerank
-from cartlens.operators.ordered import following, scan_in_order
+from cartlens.operators.ordered import following, scan_large_groups, scan_small_groups
 from cartlens.operators.ranking import most_common
-from cartlens.operators.skew import skew_join
+from cartlens.operators.skew import by_key_size, skew_join
 from cartlens.plans.visits import SESSION_GAP_SECONDS
 from cartlens.schema import VIEW
 from cartlens.scratch import materialize
@@ -26,14 +26,18 @@ def browsing_graph(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Graph:
 
     Views within one second are taken in item order, and a pause of more than ``gap`` seconds ends a path.
     """
-    views = events.where(is_behavior(VIEW)).select("user_id", event_second().alias("second"), "item_id").distinct()
-    order = ["second", "item_id"]
-    moves_on = (F.col("next.item_id") != F.col("item_id")) & (F.col("next.second") - F.col("second") <= gap)
-    links = (
-        scan_in_order(views, ["user_id"], order, next=following(F.struct(*order)))
-        .groupBy(F.col("item_id").alias("source"), F.when(moves_on, F.col("next.item_id")).alias("target"))
-        .agg(row_count().alias("weight"))
+    user, order = ["user_id"], ["second", "item_id"]
+    next_view = following(F.struct(*order))
+    # A step between copies of a view stays on its item and makes no edge, so only hot users need shed them.
+    steps = by_key_size(
+        events.where(is_behavior(VIEW)).select("user_id", event_second().alias("second"), "item_id"),
+        user,
+        ordinary=lambda views: scan_small_groups(views, user, order, next=next_view),
+        hot=lambda views: scan_large_groups(views.distinct(), user, order, next=next_view),
     )
+    moves_on = (F.col("next.item_id") != F.col("item_id")) & (F.col("next.second") - F.col("second") <= gap)
+    target = F.when(moves_on, F.col("next.item_id")).alias("target")
+    links = steps.groupBy(F.col("item_id").alias("source"), target).agg(row_count().alias("weight"))
     return Graph.numbered(materialize(links))
 
 

@@ -6,13 +6,23 @@ greatest ``changed_at``, and among those the greatest ``change_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_behavior
 from cartlens.functions.times import MICROS, event_second, floor_div
-from cartlens.operators.ordered import following, last_known, previous, row_number, scan_in_order
-from cartlens.operators.skew import skew_join
+from cartlens.operators.ordered import (
+    following,
+    last_known,
+    previous,
+    row_number,
+    scan_in_order,
+    scan_large_groups,
+    scan_small_groups,
+)
+from cartlens.operators.skew import by_key_size, skew_join
 from cartlens.schema import BUY, CART, VIEW
 from cartlens.sources.tables import load_events, load_listings
 
@@ -31,23 +41,29 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return current.select("item_id", "state.*").select(*listings.columns)
 
 
-def versions(listings: DataFrame) -> DataFrame:
-    """Back-to-back validity intervals of each item's availability, category and price."""
-    state = F.struct("on_sale", "category", "price")
-    changes = listings.groupBy("item_id", F.col("changed_at").alias("valid_from")).agg(
-        _deciding(state).alias("state")
-    )
+def _versions(listings: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+    item, order = ["item_id"], ["valid_from"]
+    state = _deciding(F.struct("on_sale", "category", "price")).alias("state")
+    changes = listings.groupBy("item_id", F.col("changed_at").alias("valid_from")).agg(state)
     starts = (
-        scan_in_order(changes, ["item_id"], ["valid_from"], before=previous(F.col("state")))
+        scan(changes, item, order, before=previous(F.col("state")))
         .where(~F.col("state").eqNullSafe(F.col("before")))
         .drop("before")
     )
-    numbered = scan_in_order(
-        starts, ["item_id"], ["valid_from"], version_no=row_number(), valid_to=following(F.col("valid_from"))
-    )
+    numbered = scan(starts, item, order, version_no=row_number(), valid_to=following(F.col("valid_from")))
     return numbered.select("item_id", F.col("version_no").cast("int"), "valid_from", "valid_to", "state.*")
 
 
+def versions(listings: DataFrame) -> DataFrame:
+    """Back-to-back validity intervals of each item's availability, category and price."""
+    return by_key_size(
+        listings,
+        ["item_id"],
+        ordinary=lambda changes: _versions(changes.repartition("item_id"), scan_small_groups),
+        hot=lambda changes: _versions(changes, scan_large_groups),
+    )
+
+
 def audit_prices(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Each purchase with the list price in force at that moment, and how the two compare.
 

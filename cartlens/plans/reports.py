@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import ADDITIVE, additive_totals, is_behavior, money, rate, summed
-from cartlens.operators.cleaning import clean
 from cartlens.schema import BUY
 from cartlens.scratch import materialize
 from cartlens.session import side_by_side
-from cartlens.sources.star_schema import as_log, star_schema_events
+from cartlens.sources.star_schema import as_events, star_schema_events
 from cartlens.sources.tables import load_events
 
 DEFAULT_TOP_N = 10
@@ -199,4 +198,4 @@ def top_items_report(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TO
 
 def star_schema_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category report of a shop that keeps its events in a warehouse's star schema instead of a log."""
-    return CATEGORY.build(clean(as_log(star_schema_events(spark, data_dir))))
+    return CATEGORY.build(as_events(star_schema_events(spark, data_dir)))

@@ -1,7 +1,7 @@
 """Each user's actions in time order: visits, what follows what, and bursts of views.
 
-One account can hold much of the log, so no window here sees a user's raw rows: they are aggregated per
-second or half hour first.
+One account can hold much of the log, so no window here sees such an account's raw rows: they are
+aggregated per second or half hour first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_behavior, money, row_count, summed
 from cartlens.functions.times import event_second, floor_div, utc_date
+from cartlens.operators.skew import by_key_size, skew_join
 from cartlens.operators.timeline import time_slices
 from cartlens.schema import BEHAVIORS, BUY, VIEW
 from cartlens.scratch import materialize
@@ -49,30 +50,43 @@ def _merged() -> list[Column]:
     return [*span, *summed("events", "pv", "orders", "pay_amount")]
 
 
-def _numbered_slots(parts: DataFrame, gap: int) -> DataFrame:
-    """One row per user and slot, with the ``session_no`` of the visit that it belongs to."""
-    timeline = Window.partitionBy("user_id").orderBy("slot")
+def _numbered(parts: DataFrame, gap: int) -> DataFrame:
+    """Add the ``session_no`` of the visit that each part belongs to. A user's parts must fit one task."""
+    timeline = Window.partitionBy("user_id").orderBy("start_ts")
     pause = F.unix_seconds("start_ts") - F.unix_seconds(F.lag("end_ts").over(timeline))
-    return (
-        parts.groupBy(*_SLOT)
-        .agg(*_merged())
-        .withColumn("starts_session", F.coalesce(pause > gap, F.lit(True)))
-        .withColumn("session_no", F.count_if("starts_session").over(timeline))
-    )
+    marked = parts.withColumn("starts_session", F.coalesce(pause > gap, F.lit(True)))
+    return marked.withColumn("session_no", F.count_if("starts_session").over(timeline))
 
 
-def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per visit; a pause of more than ``gap`` seconds starts the user's next one."""
-    slot_items = materialize(_slot_actions(events, gap).groupBy(*_SLOT, "item_id").agg(*_merged()))
+def _numbered_slots(parts: DataFrame, gap: int) -> DataFrame:
+    return _numbered(parts.groupBy(*_SLOT).agg(*_merged()), gap)
+
+
+def _numbered_through_slots(actions: DataFrame, gap: int) -> DataFrame:
+    """``_numbered`` for users of any size: only their slots are sorted, and their items look the number up."""
+    slot_items = materialize(actions.groupBy(*_SLOT, "item_id").agg(*_merged()))
+    return skew_join(slot_items, _numbered_slots(slot_items, gap).select(*_SLOT, "session_no"), _SLOT)
+
+
+def _summarized(numbered: DataFrame) -> DataFrame:
     gmv = money(F.coalesce("pay_amount", F.lit(0.0))).alias("gmv")
     return (
-        slot_items.join(_numbered_slots(slot_items, gap).select(*_SLOT, "session_no"), _SLOT)
-        .groupBy(*_VISIT)
+        numbered.groupBy(*_VISIT)
         .agg(*_merged(), F.countDistinct("item_id").alias("item_count"))
         .select(*_VISIT, "start_ts", "end_ts", "events", "item_count", "pv", "orders", gmv)
     )
 
 
+def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per visit; a pause of more than ``gap`` seconds starts the user's next one."""
+    return by_key_size(
+        _slot_actions(events, gap),
+        ["user_id"],
+        ordinary=lambda actions: _summarized(_numbered(actions, gap)),
+        hot=lambda actions: _summarized(_numbered_through_slots(actions, gap)),
+    )
+
+
 def visits_per_day(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """By the date they start on: visits, the shares with a single action and with a purchase, depth and length."""
     visits = _numbered_slots(_slot_actions(events, gap), gap).groupBy(*_VISIT).agg(*_merged())

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import ordered
 from cartlens.operators.cooccurrence import nearest_neighbors, repeated_pairs
-from cartlens.operators.graph import connected_components, name_groups
+from cartlens.operators.graph import Graph, connected_components, name_groups, pagerank
 from cartlens.operators.ranking import top_per_group
 from cartlens.operators.set_similarity import similar_sets
-from cartlens.operators.skew import count_up, skew_join, tiled_join
+from cartlens.operators.skew import by_key_size, count_up, skew_join, tiled_join
 from cartlens.scratch import materialize
 from tests.support import frame, plan_of, rows_of, sorted_rows
 
@@ -75,6 +75,17 @@ def test_salted_join_spreads_the_hot_key(lopsided):
     assert largest_task_share(skew_join(lopsided, lopsided.groupBy("key").count(), ["key"])) < 0.3
 
 
+def test_each_row_takes_exactly_the_way_that_suits_its_key(spark):
+    rows = frame(spark, [("hot",), (None,)] * 50 + [("calm",)] * 3, "key string")
+    routed = by_key_size(
+        rows,
+        ["key"],
+        ordinary=lambda part: part.withColumn("way", F.lit("ordinary")),
+        hot=lambda part: part.withColumn("way", F.lit("hot")),
+    )
+    assert Counter(rows_of(routed)) == {("hot", "hot"): 50, (None, "hot"): 50, ("calm", "ordinary"): 3}
+
+
 def test_tiled_join_finds_each_match_once_and_spreads_them(lopsided):
     left, right = lopsided.select("key", "place"), lopsided.where("value = 0").select("key", "place").toDF("key", "to")
     tiled = tiled_join(left, right, ["key"])
@@ -130,6 +141,23 @@ def test_similar_sets_equal_brute_force(spark, threshold):
     assert expected and sorted_rows(found.drop("shared")) == expected
 
 
+@pytest.mark.parametrize("iterations", [0, 1, 7])
+def test_pagerank_equals_the_textbook_iteration(spark, iterations):
+    links = [("a", "b", 3), ("a", "dead end", 1), ("b", "a", 1), ("entrance", "a", 2)]
+    without_links = ["dead end", "island"]
+    outgoing = {"a": 4, "b": 1, "entrance": 2}
+    scores = dict.fromkeys([*outgoing, *without_links], 1 / 5)
+    for _ in range(iterations):
+        inflows = dict.fromkeys(scores, sum(scores[node] for node in without_links) / 5)
+        for source, target, weight in links:
+            inflows[target] += scores[source] * weight / outgoing[source]
+        scores = {node: 0.2 / 5 + 0.8 * inflow for node, inflow in inflows.items()}
+
+    rows = links + [(node, None, 1) for node in without_links]
+    graph = Graph.numbered(frame(spark, rows, "source string, target string, weight long"))
+    assert dict(rows_of(pagerank(graph, iterations, damping=0.8))) == pytest.approx(scores)
+
+
 def test_components_follow_long_chains(spark):
     edges = frame(spark, [(node, node + 1) for node in range(400) if node != 299], "source long, target long")
     groups = name_groups(connected_components(edges))
