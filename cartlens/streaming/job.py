@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cartlens.schema import DELIVERY_SCHEMA
 from cartlens.session import default_settings
-from cartlens.storage import read_table
+from cartlens.storage import qualified, read_table
 
 _SETTINGS = {
     # State can outgrow the heap; RocksDB keeps it on disk and uploads only each batch's changes.
@@ -27,6 +27,13 @@ _SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk, the default way to commit a checkpoint file starts several shell commands.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -55,8 +62,10 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until the inbox is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark)}
-        with default_settings(self.spark, _SETTINGS | idle_batches):
+        settings = _SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark)}
+        if qualified(self.spark, self.output).startswith("file:"):
+            settings |= _MOUNTED_DISK_SETTINGS
+        with default_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.output}/_checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers().items()

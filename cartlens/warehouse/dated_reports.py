@@ -18,7 +18,7 @@ from cartlens.schema import BUY, EVENT_SCHEMA
 from cartlens.scratch import output_folder
 from cartlens.sources.tables import load_events, load_next_delivery
 from cartlens.warehouse.ledger import Ledger
-from cartlens.warehouse.partitions import replace_partitions
+from cartlens.warehouse.partitions import read_dates, replace_partitions, stored_dates
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,9 @@ class DatedReport(ABC):
         folder = f"{self.path}/parts"
         new_parts = self._parts(events, delivery)
         replace_partitions(new_parts, folder, "delivery")
-        written = storage.glob(self.spark, f"{folder}/event_date=*/delivery={delivery}")
-        if written:
-            dates = [path.rsplit("/", 1)[0] for path in written]
-            parts = self.spark.read.schema(new_parts.schema).option("basePath", folder).parquet(*dates)
+        touched = stored_dates(self.spark, folder, holding=f"delivery={delivery}")
+        if touched:
+            parts = read_dates(self.spark, folder, new_parts.schema, touched)
             replace_partitions(self.finish(parts), f"{self.path}/report")
         ledger.record(str(delivery))
 

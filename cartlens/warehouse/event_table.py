@@ -13,7 +13,7 @@ from cartlens.scratch import output_folder
 from cartlens.sources.tables import load_events, load_next_delivery
 from cartlens.storage import read_table
 from cartlens.warehouse.ledger import Ledger
-from cartlens.warehouse.partitions import dates_in, replace_partitions
+from cartlens.warehouse.partitions import dates_in, read_dates, replace_partitions
 
 DATES_PER_STEP = 31
 
@@ -57,8 +57,8 @@ def merge_delivery(events: DataFrame, path: str, delivery: int) -> None:
         return
     unseen = events.select(*LOG_FIELDS).distinct().alias("new")
     if ledger.entries():
-        stored = read_table(spark, path, MERGED_SCHEMA)
-        stored = stored.where(_on_dates(dates_in(events)) & (F.col("delivery") != delivery)).alias("old")
+        stored = read_dates(spark, path, MERGED_SCHEMA, dates_in(events))
+        stored = stored.where(F.col("delivery") != delivery).alias("old")
         same_event = [F.col(f"new.{field}").eqNullSafe(F.col(f"old.{field}")) for field in LOG_FIELDS]
         unseen = unseen.join(stored, same_event, "left_anti")
     replace_partitions(with_event_columns(unseen).withColumn("delivery", F.lit(delivery)), path, "delivery")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cartlens import storage
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -14,6 +19,20 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def stored_dates(spark: SparkSession, path: str, holding: str = "") -> list[str]:
+    """The dates that have a folder in the table, or only those ``holding`` a certain subfolder."""
+    folders = storage.glob(spark, f"{path}/event_date=*/{holding}")
+    return [folder.rpartition("/event_date=")[2].split("/")[0] for folder in folders]
+
+
+def read_dates(spark: SparkSession, path: str, schema: StructType, dates: Collection[str]) -> DataFrame:
+    """The stored rows of some ``dates``. Unlike a filter, this does not even list the files of other dates."""
+    folders = [f"{path}/event_date={date}" for date in stored_dates(spark, path) if date in dates]
+    if not folders:
+        return storage.empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def dates_in(rows: DataFrame) -> list[str]:
     """The distinct event dates as ``yyyy-MM-dd``, in order; the calendar bounds their number."""
     dates = rows.select("event_date").distinct()
