@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,7 @@ ANALYSES = {
         affinity.items_bought_together,
         affinity.similar_items,
         audience.category_audience_overlap,
+        audience.first_purchase_curve,
         audience.repurchase_report,
         audience.retention_cohorts,
         audience.rfm_scores,
@@ -68,6 +70,7 @@ ANALYSES = {
         growth.cohort_value,
         growth.trending_items,
         growth.weekly_sales_bridge,
+        growth.weekly_user_lifecycle,
         item_dimension.item_dimension_upsert,
         journeys.cart_abandonment,
         journeys.conversion_funnel,
@@ -120,10 +123,14 @@ def add_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of the analyses below")
     parser.add_argument("--data", required=True, help="folder that holds user_behavior.parquet and the other tables")
     parser.add_argument("--output", help="new Parquet folder for the whole result; without it the first rows print")
+    parser.add_argument("--store", help="folder for the tables that the analysis keeps; name it again to resume")
 
 
 def execute(spark: SparkSession, options: Namespace) -> None:
-    result = ANALYSES[options.name](spark, options.data)
+    analysis = ANALYSES[options.name]
+    if options.store and "output" not in inspect.signature(analysis).parameters:
+        raise SystemExit(f"{options.name} keeps no tables, so it takes no --store")
+    result = analysis(spark, options.data, output=options.store) if options.store else analysis(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -72,6 +72,34 @@ def retention(events: DataFrame) -> DataFrame:
     )
 
 
+def first_purchases(events: DataFrame) -> DataFrame:
+    """The share of users who have bought by each number of days after their first visit (Kaplan-Meier).
+
+    A plain share would count recent arrivals as failures. Here a user is among the ``waiting_users`` only
+    until they buy or the log ends. There is a row for each day on which some user does either.
+    """
+    users = events.groupBy("user_id").agg(
+        F.min("event_date").alias("first_date"),
+        F.min(F.when(is_behavior(BUY), F.col("event_date"))).alias("buy_date"),
+        F.max("event_date").alias("last_date"),
+    )
+    cells = materialize(
+        users.groupBy("first_date", "buy_date").agg(
+            row_count().alias("users"), F.count("buy_date").alias("first_buyers"), F.max("last_date").alias("last_date")
+        )
+    )
+    end_of_wait = F.coalesce("buy_date", cells.agg(F.max("last_date")).scalar())
+    # The calendar bounds the rows, so single windows can run over them.
+    not_yet = F.product(1 - F.col("first_buyers") / F.col("waiting_users")).over(Window.orderBy("day_offset"))
+    return (
+        cells.withColumn("day_offset", F.datediff(end_of_wait, "first_date"))
+        .groupBy("day_offset")
+        .agg(*summed("users", "first_buyers"))
+        .withColumn("waiting_users", F.sum("users").over(Window.orderBy(F.desc("day_offset"))))
+        .select("day_offset", "waiting_users", "first_buyers", (1 - not_yet).alias("share_bought"))
+    )
+
+
 def repurchases(events: DataFrame) -> DataFrame:
     """Per category, the buyers who buy on more than one date and the mean gap between their dates.
 
@@ -166,9 +194,14 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention(load_events(spark, data_dir))
 
 
+def first_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly new users become buyers, to time welcome offers."""
+    return first_purchases(load_events(spark, data_dir))
+
+
 def repurchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many buyers buy again on a later day, and after how long."""
-    return repurchases(load_events(spark, data_dir))
+    return repurchases(load_events(spark, data_dir, BUY))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

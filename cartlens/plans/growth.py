@@ -38,6 +38,37 @@ def spend_by_cohort(events: DataFrame) -> DataFrame:
     )
 
 
+def user_lifecycle(events: DataFrame) -> DataFrame:
+    """Each week's users as new, retained from the week before or revived after a pause, and those lost.
+
+    ``lost_users`` were active in the week before but not in this one, so ``uv`` changes from week to week
+    by the new and the revived users minus the lost ones.
+    """
+    week_before = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    gap = F.col("gap")
+    weeks = materialize(
+        _with_week(events)
+        .select("user_id", "week_start")
+        .distinct()
+        .withColumn("gap", F.datediff("week_start", week_before))
+        .groupBy("week_start")
+        .agg(
+            row_count().alias("uv"),
+            F.count_if(gap.isNull()).alias("new_users"),
+            F.count_if(gap == 7).alias("retained_users"),
+            F.count_if(gap > 7).alias("revived_users"),
+        )
+    )
+    before = weeks.select(F.date_add("week_start", 7), "uv").toDF("week_start", "previous_uv")
+    return (
+        weeks.join(before, "week_start", "full")
+        .where(F.col("week_start") <= weeks.agg(F.max("week_start")).scalar())
+        .fillna(0)
+        .withColumn("lost_users", F.col("previous_uv") - F.col("retained_users"))
+        .drop("previous_uv")
+    )
+
+
 def sales_bridge(events: DataFrame) -> DataFrame:
     """Each category's change in sales from week to week, split into three effects that add up to it.
 
@@ -102,6 +133,11 @@ def cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_by_cohort(load_events(spark, data_dir))
 
 
+def weekly_user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the audience grew or shrank each week: users won, kept, won back and lost."""
+    return user_lifecycle(load_events(spark, data_dir))
+
+
 def weekly_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each category's sales moved from one week to the next: audience, conversion or spend."""
     return sales_bridge(load_events(spark, data_dir))

@@ -7,6 +7,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+
 import cartlens
 from cartlens.__main__ import main
 from cartlens.sinks.database import Database
@@ -24,8 +26,9 @@ def test_statistics_publishes_the_same_rows_everywhere_and_can_be_rerun(spark, e
     leftover.parent.mkdir(parents=True)
     leftover.write_text("half a file")
 
+    command = ["statistics", "--input", example_log, "--output", tmp_path.as_uri(), "--database-url", database.url]
     for _ in range(2):
-        main(["statistics", "--input", example_log, "--output", tmp_path.as_uri(), "--database-url", database.url], spark)
+        main(command, spark)
 
     for name, expected in REPORTS.items():
         as_text = [tuple(None if value is None else str(value) for value in row) for row in expected]
@@ -38,7 +41,8 @@ def test_statistics_publishes_the_same_rows_everywhere_and_can_be_rerun(spark, e
 
 
 def test_statistics_can_just_print(spark, example_log, tmp_path, capsys):
-    main(["statistics", "--input", example_log, "--output", str(tmp_path), "--no-save", "--no-hive", "--top-n=1"], spark)
+    options = ["--no-save", "--no-hive", "--top-n=1"]
+    main(["statistics", "--input", example_log, "--output", str(tmp_path), *options], spark)
     top_items = capsys.readouterr().out.split("# top_items")[1]
     assert "i2" in top_items and "i1" not in top_items
     assert list(tmp_path.iterdir()) == []
@@ -46,7 +50,8 @@ def test_statistics_can_just_print(spark, example_log, tmp_path, capsys):
 
 def test_statistics_reruns_in_a_new_process_over_a_persistent_catalog(example_log, tmp_path):
     settings = f"--master local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={tmp_path}/shared"
-    variables = {"PYTHONPATH": str(Path(cartlens.__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"}
+    root = Path(cartlens.__file__).parents[1]
+    variables = {"PYTHONPATH": str(root), "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"}
     for _ in range(2):
         command = [sys.executable, "-m", "cartlens", "statistics", "--input", example_log, "--output", "reports"]
         subprocess.run(command, cwd=tmp_path, env=os.environ | variables, check=True, timeout=300)
@@ -85,6 +90,16 @@ def test_analyze_stores_the_whole_result(spark, awkward_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "grid")).count() == 168
 
 
+def test_analyze_goes_on_from_the_tables_in_its_store(spark, awkward_tables, tmp_path):
+    command = ["analyze", "user_summary_upsert", "--data", awkward_tables, "--store", str(tmp_path)]
+    main(command, spark)
+    files = set(tmp_path.rglob("part-*"))
+    main(command, spark)
+    assert files and set(tmp_path.rglob("part-*")) == files
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        main(["analyze", "daily_report", *command[2:]], spark)
+
+
 def test_stream_drains_its_inbox_and_stops(spark, example_log, tmp_path):
     inbox = str(Path(example_log).parent)
     main(["stream", "csv-ingest", "--inbox", inbox, "--output", str(tmp_path)], spark)

@@ -16,9 +16,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(
-        **{"conf.get.return_value": None, "sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None}
-    )
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    cluster = Mock(sparkContext=context, **{"conf.get.return_value": None})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
