@@ -17,22 +17,16 @@ from cartlens.sources.tables import load_events
 
 DEFAULT_TOP_N = 10
 
-
-def _measure(name: str) -> Column:
-    """A report column in terms of a group's additive totals and ``uv``.
-
-    The two conversion rates differ on purpose: the shop's counts purchases per view, a category's counts
-    units per view and can exceed 1.
-    """
-    derived = {
-        "total_events": F.coalesce("events", F.lit(0)),
-        "uv": F.coalesce("uv", F.lit(0)),
-        "buy_events": F.col("orders"),
-        "gmv": money("pay_amount"),
-        "buy_conversion_rate": rate("orders", "pv"),
-        "category_conversion_rate": rate("sales_volume", "pv"),
-    }
-    return derived.get(name, F.col(name))
+# Report columns in terms of a group's additive totals and ``uv``. The two conversion rates differ on purpose:
+# the shop's counts purchases per view, a category's counts units per view and can exceed 1.
+_DERIVED_MEASURES = {
+    "total_events": lambda: F.coalesce("events", F.lit(0)),
+    "uv": lambda: F.coalesce("uv", F.lit(0)),
+    "buy_events": lambda: F.col("orders"),
+    "gmv": lambda: money("pay_amount"),
+    "buy_conversion_rate": lambda: rate("orders", "pv"),
+    "category_conversion_rate": lambda: rate("sales_volume", "pv"),
+}
 
 
 @dataclass(frozen=True)
@@ -81,7 +75,8 @@ class Report:
         return rows.orderBy(*self.order) if self.keys else rows
 
     def _column(self, name: str) -> Column:
-        return (F.coalesce(_measure(name), F.lit(0)) if self.nulls_as_zero else _measure(name)).alias(name)
+        measure = _DERIVED_MEASURES[name]() if name in _DERIVED_MEASURES else F.col(name)
+        return (F.coalesce(measure, F.lit(0)) if self.nulls_as_zero else measure).alias(name)
 
 
 OVERALL = Report(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from collections.abc import Container
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlens.learning import demand, embeddings, propensity, recommendations, segments
 from cartlens.learning.holdout import split_off_test_week
 from cartlens.plans.browsing import browsed_together
+from cartlens.sources.tables import load_events
 from tests import awkward
 from tests.support import DAY, action, data_dir, events_of, rows_of, select_from_events, sorted_rows
 
@@ -169,6 +171,39 @@ def test_communities_recover_the_aisles_and_expose_a_misfiled_item(spark, as_if_
     assert [item for item, *_, category, leading in items if category != leading] == ["a3"]
 
 
+def moves_in_test_week(folder: str, items: Container[str]) -> list[tuple]:
+    """The pairs of different ``items`` that a user viewed in a row in the test week."""
+    query = """
+        SELECT item_id, lead(item_id) OVER visit AS next_item FROM clean_log
+        WHERE behavior = 'pv' AND event_date > (SELECT max(event_date) FROM clean_log) - 7
+        WINDOW visit AS (PARTITION BY user_id ORDER BY event_ts, item_id)
+        QUALIFY next_item <> item_id AND epoch(lead(event_ts) OVER visit) - epoch(event_ts) <= 1800
+        ORDER BY ALL"""
+    return [move for move in select_from_events(query, folder) if all(item in items for item in move)]
+
+
+def test_communities_explain_the_test_weeks_browsing_better_than_categories(spark, shop_tables):
+    history, _ = split_off_test_week(load_events(spark, shop_tables))
+    items = browsed_together(history).toPandas().set_index("item_id")
+    moves = moves_in_test_week(shop_tables, items.index)
+
+    def modularity(group_of: pd.Series) -> float:
+        ends = Counter(group_of[item] for move in moves for item in move)
+        inside = np.mean([group_of[item] == group_of[other] for item, other in moves])
+        return inside - sum((count / ends.total()) ** 2 for count in ends.values())
+
+    assert modularity(items.community_id) > modularity(items.category)
+
+
+def test_embeddings_tell_the_test_weeks_next_item_from_an_equally_popular_one(spark, shop_tables):
+    history, _ = split_off_test_week(load_events(spark, shop_tables))
+    vectors = dict(rows_of(embeddings.embed_items(history)))
+    moves = moves_in_test_week(shop_tables, vectors)
+    current, following = (np.array([vectors[item] for item in side]) for side in zip(*moves))
+    decoys = np.random.default_rng(0).permutation(following)
+    assert ((current * following).sum(axis=1) > (current * decoys).sum(axis=1)).mean() > 0.75
+
+
 def test_each_items_nearest_embedding_is_in_its_own_aisle(spark):
     names, vectors = zip(*sorted_rows(embeddings.embed_items(events_of(spark, aisle_walks()), dimensions=4)))
     cosines = np.array(vectors) @ np.array(vectors).T

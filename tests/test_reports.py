@@ -8,12 +8,13 @@ import pytest
 
 from cartlens.operators.cleaning import clean
 from cartlens.plans import charts, localized, reports
-from cartlens.plans.growth import sales_bridge
+from cartlens.plans.audience import first_purchases
+from cartlens.plans.growth import sales_bridge, user_lifecycle
 from cartlens.plans.quality import reconcile
 from cartlens.schema import DELIVERY_SCHEMA
 from cartlens.sources.csv_log import read_csv_log
 from tests import worked_example
-from tests.support import DAY, action, at, events_of, frame, plan_of, rows_of
+from tests.support import DAY, action, at, events_of, frame, plan_of, rows_of, sorted_rows
 
 
 @pytest.mark.parametrize("name", worked_example.REPORTS)
@@ -58,6 +59,21 @@ def test_sales_bridge_names_the_factor_that_moved(spark):
     assert rows_of(bridge) == [("toys", at(7 * DAY).date(), 10.0, 10.0, 10.0, 6.0, 36.0)]
 
 
+def test_users_are_lost_in_a_silent_week_and_revived_after_it(spark):
+    events = events_of(spark, [action(0), action(0, "u2"), action(7 * DAY), action(21 * DAY, "u2")])
+    assert [row[1:] for row in sorted_rows(user_lifecycle(events))] == [
+        (2, 2, 0, 0, 0),
+        (1, 0, 1, 0, 1),
+        (0, 0, 0, 0, 1),
+        (1, 0, 0, 1, 0),
+    ]
+
+
+def test_a_recent_arrival_does_not_count_against_later_days_of_the_purchase_curve(spark):
+    rows = [action(0), action(2 * DAY, behavior="buy"), action(0, "browser"), action(5 * DAY, "newcomer")]
+    assert sorted_rows(first_purchases(events_of(spark, rows))) == [(0, 3, 0, 0.0), (2, 2, 1, 0.5), (5, 1, 0, 0.5)]
+
+
 def test_top_items_reads_only_purchases_and_avoids_a_full_sort(spark, shop_tables):
     plan = plan_of(reports.top_items_report(spark, shop_tables))
     assert "EqualTo(behavior,buy)" in plan
