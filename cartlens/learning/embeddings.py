@@ -23,6 +23,9 @@ ITERATIONS = 6
 CONFIDENCE = 200.0
 REGULARIZATION = 0.1
 
+# Every ALS task keeps a buffer for each pair of blocks, so blocks cannot follow the partitions without end.
+_MOST_BLOCKS = 500
+
 
 def _unit_length(vector: Column) -> Column:
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
@@ -50,7 +53,7 @@ def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0)
     if graph.nodes.isEmpty():
         return graph.nodes.select("node", F.lit(None).cast("array<double>")).toDF("item_id", "embedding")
 
-    blocks = shuffle_partitions(events.sparkSession)
+    blocks = min(shuffle_partitions(events.sparkSession), _MOST_BLOCKS)
     model = ALS(
         rank=dimensions,
         maxIter=ITERATIONS,
