@@ -32,7 +32,8 @@ def near_misses(valid: str) -> set[str]:
 
 
 def test_times_agree_with_a_strict_parser(spark):
-    calendar = [f"{year}-{day} 02:30:00" for year in ("0000", "0001", "1582", "1900", "2024") for day in ("02-29", "10-10")]
+    years = ("0000", "0001", "1582", "1900", "2024")
+    calendar = [f"{year}-{day} 02:30:00" for year in years for day in ("02-29", "10-10")]
     short_with_zone = ["2025-3-4 1:2:3+1:00", "2025-03-04 1:2:3+01", "2025-03-04 1:2:3.45", "+2025-3-04 01:02:03"]
     clock_change = ["2025-03-09 02:30:00", "2025-11-02 01:30:00"]
     texts = [None, "9999-12-31 23:59:59", *BAD_TIMES, *calendar, *short_with_zone, *clock_change]

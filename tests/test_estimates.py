@@ -27,9 +27,10 @@ def assert_close(estimated: dict[tuple, int], exact: dict[tuple, int]) -> None:
 
 
 def test_distinct_users(spark, tables):
-    keys = {"overall": "'all'", "daily": "event_date", "category": "category", "province": "province", "item": "item_id"}
+    keys = dict(overall="'all'", daily="event_date", category="category", province="province", item="item_id")
     exact = " UNION ALL ".join(
-        f"SELECT '{name}', {key}::VARCHAR, count(DISTINCT user_id) FROM clean_log GROUP BY 2" for name, key in keys.items()
+        f"SELECT '{name}', {key}::VARCHAR, count(DISTINCT user_id) FROM clean_log GROUP BY 2"
+        for name, key in keys.items()
     )
     assert_close(by_key(rows_of(estimates.approx_uv_reports(spark, tables))), by_key(select_from_events(exact, tables)))
 

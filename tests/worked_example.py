@@ -23,8 +23,20 @@ REPORTS = {
     "daily": [(date(2024, 5, 1), 4, 2, 2, 1, 200.0), (date(2024, 5, 2), 6, 1, 4, 3, 222.25)],
     "category": [("phone", 2, 2, 6, 402.0, 3.0), ("book", 0, 1, 1, 20.25, None), ("toy", 1, 2, 2, 0.0, 2.0)],
     "province": [("P1", 2, 1, 2, 220.25), ("P2", 1, 1, 1, 202.0), ("P3", 2, 1, 1, 0.0)],
-    "hourly": [(0, 0, 1, 20.25), (9, 1, 1, 200.0), (10, 1, 0, 0.0), (12, 1, 1, 0.0), (13, 0, 0, 0.0), (23, 0, 1, 202.0)],
-    "top_items": [("i2", "phone", 4, 202.0), ("i1", "phone", 2, 200.0), ("i3", "book", 1, 20.25), ("i5", "toy", 2, None)],
+    "hourly": [
+        (0, 0, 1, 20.25),
+        (9, 1, 1, 200.0),
+        (10, 1, 0, 0.0),
+        (12, 1, 1, 0.0),
+        (13, 0, 0, 0.0),
+        (23, 0, 1, 202.0),
+    ],
+    "top_items": [
+        ("i2", "phone", 4, 202.0),
+        ("i1", "phone", 2, 200.0),
+        ("i3", "book", 1, 20.25),
+        ("i5", "toy", 2, None),
+    ],
 }
 
 # The tables for business readers also count the two incomplete lines.
