@@ -20,6 +20,7 @@ from cartlens.scratch import materialize
 # The id, which no real node has, under which PageRank keeps the part of the score that all nodes get alike.
 _BASE = 0
 _STEPS_PER_TABLE = 5
+_ORDERED_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -104,12 +105,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into its neighbour with the least hash. The graph shrinks by a constant
     factor on average, so even a long chain takes a logarithmic number of steps (Bögeholz et al.,
-    "In-database Connected Component Analysis", 2020).
+    "In-database Connected Component Analysis", 2020). The first steps go by the nodes themselves instead,
+    which finishes at once where edges already point to the smallest node of a group.
     """
     edges = materialize(both_ways(edges.select("source", "target")))
     steps = []
     for step in count():
-        winner = F.min(F.least(_lottery("source", step), _lottery("target", step)))["node"]
+        winner = F.min(F.least("source", "target"))
+        if step >= _ORDERED_STEPS:
+            winner = F.min(F.least(_lottery("source", step), _lottery("target", step)))["node"]
         labels = materialize(edges.groupBy(F.col("source").alias("node")).agg(winner.alias("label")))
         steps.append(labels)
         by_source = Salt.for_lookups(edges, ["source"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,9 +41,11 @@ def make_folder(spark: SparkSession, path: str, *, temporary: bool = False) -> N
         file_system.deleteOnExit(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create or replace one small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, True).close()
+    with closing(file_system.create(location, True)) as file:
+        file.write(content)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:

@@ -27,7 +27,7 @@ class Ledger:
         return storage.exists(self.spark, self._marker(entry))
 
     def record(self, entry: str) -> None:
-        storage.touch(self.spark, self._marker(entry))
+        storage.write_file(self.spark, self._marker(entry))
 
     def _marker(self, entry: str) -> str:
         return f"{self.table}/_complete/{entry}"

@@ -30,6 +30,8 @@ DAY = 24 * HOUR
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -58,6 +60,22 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the plan of every action in the block, stored steps included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    plans, before = [], latest()
+    yield plans
+    executions = (store.execution(number) for number in range(before + 1, latest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def at(second: float) -> datetime:
     """The time ``second`` seconds after the Monday midnight on which test logs start."""
     return START + timedelta(seconds=second)
