@@ -5,6 +5,9 @@ The operators take ``members``: a stored table of distinct ``group`` and ``item`
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from cartlens.operators.ranking import top_per_group
 from cartlens.operators.skew import Salt, skew_join, tiled_join
 from cartlens.scratch import materialize
 
+# A group of more items than this is large: where the result allows it, its items are never paired up.
+LARGE_GROUP = 64
+
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """The pairs ``item``, ``other`` that have two or more groups in common, once each, with ``shared``.
@@ -57,30 +63,89 @@ def counted_pairs(members: DataFrame) -> DataFrame:
     return by_item.on("other").join(with_item, counts.toDF("other", "other_groups"))
 
 
+@dataclass(frozen=True)
+class _Kinds:
+    """Items that are in just the same large groups are of one kind, and stand in for each other there.
+
+    ``items`` has the ``kind``, named after its smallest item, and the number of ``large_groups`` of each
+    ``item`` that is in any. ``large`` has the kinds as the members of the large groups, and ``small`` the
+    members of the other groups. All three are stored.
+    """
+
+    items: DataFrame
+    large: DataFrame
+    small: DataFrame
+
+    @classmethod
+    def of(cls, members: DataFrame) -> _Kinds:
+        sizes = members.groupBy("group").agg(row_count().alias("size")).where(F.col("size") > 1)
+        sized, is_large = materialize(skew_join(members, sizes, ["group"])), F.col("size") > LARGE_GROUP
+        # Sums of hashes name a set of groups without gathering it.
+        keys = ["sum_1", "sum_2"]
+        sums = (F.sum(F.xxhash64(F.lit(key), "group").cast("decimal(20)")).alias(key) for key in keys)
+        sets = materialize(sized.where(is_large).groupBy("item").agg(row_count().alias("large_groups"), *sums))
+        items = materialize(skew_join(sets, sets.groupBy(*keys).agg(F.min("item").alias("kind")), keys).drop(*keys))
+        large = skew_join(sized.where(is_large), items.where(F.col("item") == F.col("kind")), ["item"], "left_semi")
+        return cls(items, materialize(large.select("group", "item")), sized.where(~is_large).select("group", "item"))
+
+    def pairs_of_small_groups(self) -> DataFrame:
+        """Those of the ``repeated_pairs`` of items that have a small group in common."""
+        met = tiled_join(self.small, self.small.toDF("group", "other"), ["group"]).where(F.col("item") < F.col("other"))
+        pairs = counted = materialize(met.groupBy("item", "other").agg(row_count().alias("in_small")))
+        for end, kind in (("item", "kind"), ("other", "other_kind")):
+            kinds = self.items.select("item", F.struct("large_groups", "kind")).toDF(end, kind)
+            pairs = Salt.for_lookups(counted, [end]).join(pairs, kinds, "left")
+        # The groups of the kind that has fewer are looked up for the other.
+        both = F.when(F.col("kind").isNotNull() & F.col("other_kind").isNotNull(), F.array("kind", "other_kind"))
+        pairs = materialize(pairs.select("item", "other", "in_small", F.sort_array(both)["kind"].alias("kinds")))
+
+        wanted = pairs.select("kinds").dropna().distinct().withColumn("item", F.col("kinds")[0])
+        tried = tiled_join(wanted, self.large, ["item"]).withColumn("item", F.col("kinds")[1])
+        found = skew_join(materialize(tried), self.large, ["group", "item"], "left_semi")
+        in_large = materialize(found.groupBy("kinds").agg(row_count().alias("in_large")))
+        shared = (F.col("in_small") + F.coalesce("in_large", F.lit(0))).alias("shared")
+        return skew_join(pairs, in_large, ["kinds"], "left").select("item", "other", shared).where(F.col("shared") > 1)
+
+
+def spanning_pairs(members: DataFrame) -> DataFrame:
+    """Enough of the ``repeated_pairs`` to connect the same items, without pairing items of the same kind."""
+    kinds = _Kinds.of(members)
+    to_kind = kinds.items.where((F.col("large_groups") > 1) & (F.col("item") != F.col("kind"))).select("item", "kind")
+    return kinds.pairs_of_small_groups().union(repeated_pairs(kinds.large)).drop("shared").union(to_kind)
+
+
 def nearest_neighbors(members: DataFrame, limit: int) -> DataFrame:
     """Each item's ``limit`` nearest others by cosine of their groups, exactly; ties go by ``other``.
 
-    Pairs with several common groups come from ``repeated_pairs``. Among the items that share just one
-    group with a given item, the rarer is always the nearer, so only each group's ``limit`` + 1 rarest
-    items can make anybody's list. The candidates thus grow with the members and not with their square.
+    Among items that share equally many groups with a given item, the rarer is always the nearer. So of those
+    that share just one group, only that group's ``limit`` + 1 rarest can make the list, and of those that
+    share only large groups, as few of each kind. Items are paired up in full only within small groups.
     """
-    counts = members.groupBy("item").agg(row_count().alias("item_groups"))
-    counted = materialize(skew_join(members, counts, ["item"]))
-    rarest = top_per_group(counted, ["group"], ["item_groups", "item"], limit + 1, "place").select(
-        "group", F.col("item").alias("other"), F.col("item_groups").alias("other_groups")
-    )
-    once = (
-        skew_join(counted, rarest, ["group"])
-        .where(F.col("item") != F.col("other"))
-        .select("item", "other", "item_groups", "other_groups", F.lit(1).alias("shared"))
-    )
-    candidates = (
-        once.unionByName(counted_pairs(members))
-        .groupBy("item", "other", "item_groups", "other_groups")
-        .agg(F.max("shared").alias("shared"))
-    )
+    counts = materialize(members.groupBy("item").agg(row_count().alias("item_groups")))
     # One division of whole numbers: equal cosines get the very same key, which a square root would spoil.
-    closeness = F.col("shared") * F.col("shared") / F.col("other_groups")
+    nearest_first = [(F.col("shared") * F.col("shared") / F.col("other_groups")).desc(), "other"]
+
+    def rarest(counted: DataFrame, key: str) -> DataFrame:
+        few = top_per_group(counted, [key], ["item_groups", "item"], limit + 1, "place")
+        return few.select(key, F.col("item").alias("other"), F.col("item_groups").alias("other_groups"))
+
+    in_groups = materialize(skew_join(members, counts, ["item"]))
+    by_one_group = skew_join(members, rarest(in_groups, "group"), ["group"]).withColumn("shared", F.lit(1))
+
+    kinds = _Kinds.of(members)
+    pairs = materialize(both_ways(kinds.pairs_of_small_groups(), "item", "other"))
+    by_small_groups = skew_join(pairs, counts.toDF("other", "other_groups"), ["other"])
+
+    own_kind = kinds.items.where((F.col("large_groups") > 1) & (F.col("item") == F.col("kind")))
+    related = both_ways(repeated_pairs(kinds.large), "item", "other").toDF("seeker", "kind", "shared")
+    related = materialize(related.union(own_kind.select("item", "kind", "large_groups")))
+    offered = skew_join(related, rarest(kinds.items.join(counts, "item"), "kind"), ["kind"]).drop("kind")
+    best = top_per_group(offered, ["seeker"], nearest_first, limit + 1, "place").withColumnRenamed("seeker", "kind")
+    by_large_groups = skew_join(kinds.items, materialize(best), ["kind"])
+
+    keys = ["item", "other", "other_groups"]
+    ways = (way.select(*keys, "shared") for way in (by_one_group, by_small_groups, by_large_groups))
+    candidates = reduce(DataFrame.union, ways).groupBy(*keys).agg(F.max("shared").alias("shared"))
+    nearest = top_per_group(candidates.where(F.col("item") != F.col("other")), ["item"], nearest_first, limit, "rank")
     cosine = F.col("shared") / F.sqrt(F.col("item_groups").cast("double") * F.col("other_groups"))
-    nearest = top_per_group(candidates, ["item"], [closeness.desc(), "other"], limit, "rank")
-    return nearest.select("item", "rank", "other", "shared", cosine.alias("cosine"))
+    return nearest.join(counts, "item").select("item", "rank", "other", "shared", cosine.alias("cosine"))

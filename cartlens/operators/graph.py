@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import count
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class Graph:
         """The stored edges in both directions with a loop on every node, and the ``degree`` of each ``source``."""
         links = both_ways(self.edges).union(self.loops(loop_weight))
         edges = materialize(links.groupBy("source", "target").agg(*summed("weight")))
-        return edges, materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
+        return edges, _degrees(edges)
 
     def named(self, per_id: DataFrame) -> DataFrame:
         """A table with one row per ``id``, with the ``node`` in its place."""
@@ -65,6 +66,18 @@ def both_ways(pairs: DataFrame, first: str = "source", second: str = "target") -
     return pairs.select(F.inline(F.array(F.struct(first, second), back)), *rest)
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
+
+
+def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Stored ``edges`` in both directions, with each end replaced by its entry in a table of nodes and labels."""
+    by_source = Salt.for_lookups(edges, ["source"])
+    with_source = by_source.join(edges, labels.toDF("source", "new_source"))
+    with_both = by_source.on("target").join(with_source, labels.toDF("target", "new_target"))
+    return with_both.withColumns({"source": F.col("new_source"), "target": F.col("new_target")}).select(*edges.columns)
+
+
 def _score_flows(graph: Graph, damping: float, node_count: int) -> DataFrame:
     """One step of PageRank as a stored table: the ``share`` of each ``source`` that goes to each ``target``."""
     outgoing = materialize(graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
@@ -116,12 +129,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             winner = F.min(F.least(_lottery("source", step), _lottery("target", step)))["node"]
         labels = materialize(edges.groupBy(F.col("source").alias("node")).agg(winner.alias("label")))
         steps.append(labels)
-        by_source = Salt.for_lookups(edges, ["source"])
-        relabelled = by_source.on("target").join(
-            by_source.join(edges, labels.toDF("source", "new_source")), labels.toDF("target", "new_target")
-        )
-        merged = relabelled.select("new_source", "new_target").toDF("source", "target")
-        edges = materialize(merged.where(F.col("source") != F.col("target")).distinct())
+        edges = materialize(_relabelled(edges, labels).where(F.col("source") != F.col("target")).distinct())
         if edges.isEmpty():
             break
 
@@ -137,39 +145,66 @@ def _lottery(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
 
 
-def communities(graph: Graph, passes: int) -> DataFrame:
-    """A ``label`` for each ``node``, found by moving nodes to where modularity gains most.
+def communities(graph: Graph, least_gain: float) -> DataFrame:
+    """A ``label`` for each ``node`` by the Louvain method (Blondel et al., 2008).
 
-    This is the local moving of the Louvain method (Blondel et al., 2008) for all nodes at once. To keep
-    neighbours from swapping places, one pass only allows moves down a random order of the labels and the
-    next only moves up.
+    Nodes move to where modularity gains most, then each community becomes one node and these move in turn.
+    Both the moving and the merging go on until they add less than ``least_gain`` to the modularity.
     """
-    # A loop without weight tells each node its own label.
+    if least_gain <= 0:
+        raise ValueError("least_gain must be above 0")
+    # A loop tells each node its own label, and later holds the weight inside a merged node.
     edges, degrees = graph.undirected(loop_weight=0)
     (total,) = degrees.agg(F.sum("degree")).first()
-
+    labels = graph.nodes.select("id", F.col("id").alias("label"))
+    while True:
+        merged, gain = _move_nodes(edges, degrees, total or 1, least_gain)
+        labels = skew_join(labels, merged.toDF("label", "merged"), ["label"])
+        labels = materialize(labels.select("id", "merged").toDF("id", "label"))
+        if gain < least_gain:
+            return graph.named(labels)
+        edges = materialize(_relabelled(edges, merged).groupBy("source", "target").agg(*summed("weight")))
+        degrees = _degrees(edges)
+
+
+def _move_nodes(edges: DataFrame, degrees: DataFrame, total: float, least_gain: float) -> tuple[DataFrame, float]:
+    """The ``label`` of each ``id`` once moving no longer pays, and the modularity gained.
+
+    All nodes move at once. To keep neighbours from swapping places, one pass only allows moves down a random
+    order of the labels and the next only moves up, so progress is judged after every second pass.
+    """
     nodes = degrees.select("source", "source", "degree").toDF("id", "label", "degree")
+    reached: list[tuple[float, DataFrame]] = []
     with repeated_join(materialize(skew_join(edges, degrees, ["source"])), ["target"]) as links_with:
-        for number in range(passes):
+        for number in count():
             volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
             targets = skew_join(nodes, volumes, ["label"]).select(F.col("id").alias("target"), "label", "volume")
+            choices = materialize(_best_labels(links_with(targets), total))
+            if number % 2 == 0:
+                reached.append((choices.agg(F.sum("modularity")).first()[0] or 0.0, nodes))
+                if number and reached[-1][0] - reached[-2][0] < least_gain:
+                    break
             goes_down = _lottery("best", number // 2) < _lottery("own", number // 2)
             label = F.when(goes_down == (number % 2 == 0), F.col("best")).otherwise(F.col("own")).alias("label")
-            nodes = materialize(_best_labels(links_with(targets), total or 1).select("id", label, "degree"))
-    return graph.named(nodes.drop("degree"))
+            nodes = choices.select("id", label, "degree")
+    modularity, nodes = max(reached, key=itemgetter(0))
+    return nodes.drop("degree"), modularity - reached[0][0]
 
 
 def _best_labels(neighbors: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's ``own`` label, and the ``best`` one for modularity among its own and its neighbours'."""
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * others / total_weight
+    """Each node's ``own`` label, its part of the ``modularity``, and the ``best`` label around it."""
+    is_loop, is_own, degree = F.col("source") == F.col("target"), F.col("loop").isNotNull(), F.col("degree")
+    surplus = F.col("weight") - degree * F.col("volume") / total_weight
+    # A node takes its loop and its own volume along wherever it goes.
+    gain = surplus - F.coalesce(F.col("loop") - degree * degree / total_weight, F.lit(0))
     return (
         neighbors.groupBy(F.col("source").alias("id"), "degree", "label", "volume")
-        .agg(*summed("weight"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
+        .agg(*summed("weight"), F.max(F.when(is_loop, F.col("weight"))).alias("loop"))
         .groupBy("id", "degree")
         .agg(
-            F.max(F.struct(gain, "is_own", "label"))["label"].alias("best"),
-            F.max(F.when(F.col("is_own"), F.col("label"))).alias("own"),
+            F.max(F.struct(gain, is_own, "label"))["label"].alias("best"),
+            F.max(F.when(is_own, F.col("label"))).alias("own"),
+            F.max(F.when(is_own, surplus / total_weight)).alias("modularity"),
         )
     )
 

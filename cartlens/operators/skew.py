@@ -13,11 +13,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.scratch import materialize
 from cartlens.session import shuffle_partitions, will_be_broadcast
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -27,41 +28,55 @@ ROWS_PER_TILE = 500
 NUMBERS_PER_CHUNK = 10_000
 SAMPLED_SHARE = 0.01
 
-# Only this many keys are split. Any other key holds less than a thousandth of the rows.
-_SPLIT_KEYS = 1000
+# Up to this many hot keys are written into the plan. More are joined from a table, which is broadcast up to
+# the second length; beyond it, Spark's adaptive execution splits that join.
+LISTED_KEYS = 1000
+BROADCAST_KEYS = 1_000_000
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int, share: float) -> dict[int, float]:
-    """The hashes of the keys with ``more_than`` rows, and their rows as estimated from a ``share`` of all."""
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(share, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > more_than * share)
-        .orderBy(F.desc("count"))
-        .take(_SPLIT_KEYS)
-    )
-    return {key_hash: count / share for key_hash, count in hottest}
+@dataclass(frozen=True)
+class _HotKeys:
+    """The number of lanes by the hash of each hot key: ``listed`` if they are few, and else in a ``table``."""
+
+    listed: dict[int, int]
+    table: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_lane: int, most_lanes: int, share: float) -> _HotKeys:
+        """The keys that fill more than one lane, as estimated from a ``share`` of all rows."""
+        counts = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(share, seed=0).groupBy("_key_hash").count()
+        lanes = F.least(F.ceil(F.col("count") / (share * rows_per_lane)), F.lit(most_lanes)).cast("int")
+        hot = counts.select("_key_hash", lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+        first = hot.orderBy("_key_hash").take(LISTED_KEYS + 1)
+        if len(first) <= LISTED_KEYS:
+            return cls(dict(first))
+        table = materialize(hot)
+        return cls({}, F.broadcast(table) if table.count() <= BROADCAST_KEYS else table)
+
+    def __bool__(self) -> bool:
+        return bool(self.listed) or self.table is not None
+
+    def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the ``_lanes`` of each row's key, which are 1 unless it is hot."""
+        key_hash = F.xxhash64(*keys)
+        if self.table is not None:
+            marked = rows.withColumn("_key_hash", key_hash).join(self.table, "_key_hash", "left")
+            return marked.drop("_key_hash").fillna(1, ["_lanes"])
+        lanes = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in self.listed.items())))
+        return rows.withColumn("_lanes", F.when(key_hash.isin(*self.listed), lanes[key_hash]).otherwise(1))
 
 
 @dataclass(frozen=True)
 class Salt:
-    """Into how many ``lanes`` each hot key of a table is split. They affect speed, never results."""
+    """Into how many lanes each hot key of a table is split. They affect speed, never results."""
 
     keys: tuple[str, ...]
-    lanes: Callable[[], dict[int, int]]
+    hot_keys: Callable[[], _HotKeys]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_lane: int, most_lanes: int, share: float) -> Salt:
-        """``rows`` is read to find the hot keys, but only once and only if a join turns out to need them."""
-
-        @cache
-        def lanes() -> dict[int, int]:
-            sizes = _hot_keys(rows, keys, rows_per_lane, share)
-            return {key: min(math.ceil(size / rows_per_lane), most_lanes) for key, size in sizes.items()}
-
-        return cls(tuple(keys), lanes)
+        """``rows`` is read to find the hot keys, but only if a join turns out to need them."""
+        return cls(tuple(keys), cache(partial(_HotKeys.of, rows, keys, rows_per_lane, most_lanes, share)))
 
     @classmethod
     def for_lookups(cls, rows: DataFrame, keys: Sequence[str]) -> Salt:
@@ -69,32 +84,30 @@ class Salt:
 
     def on(self, *keys: str) -> Salt:
         """The same hot values in other columns, as at the two ends of symmetric pairs."""
-        return Salt(keys, self.lanes)
-
-    def is_hot(self) -> Column:
-        """Whether a row's key is one of the hot ones; never null."""
-        return F.xxhash64(*self.keys).isin(*self.lanes())
+        return Salt(keys, self.hot_keys)
 
-    def _lane_count(self) -> Column:
-        counts = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in self.lanes().items())))
-        return F.when(self.is_hot(), counts[F.xxhash64(*self.keys)]).otherwise(1)
+    def part(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        marked, is_hot = self.hot_keys().mark(rows, self.keys), F.col("_lanes") > 1
+        return marked.where(~is_hot).drop("_lanes"), marked.where(is_hot).drop("_lanes")
 
     def spread(self, rows: DataFrame, lane: str) -> DataFrame:
         """Put each row into one lane of its key. Copies of a row part by the partition they come from."""
-        if not self.lanes():
+        if not self.hot_keys():
             return rows.withColumn(lane, F.lit(0))
-        row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(lane, F.pmod(row_hash, self._lane_count()).cast("int"))
+        own_lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_lanes").cast("int")
+        return self.hot_keys().mark(rows, self.keys).withColumn(lane, own_lane).drop("_lanes")
 
     def replicate(self, rows: DataFrame, lane: str) -> DataFrame:
         """Put each row into every lane of its key."""
-        if not self.lanes():
+        if not self.hot_keys():
             return rows.withColumn(lane, F.explode(F.lit([0])))
-        return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
+        each_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+        return self.hot_keys().mark(rows, self.keys).withColumn(lane, each_lane).drop("_lanes")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured ``rows`` to ``table``, as an inner, left, left_semi or left_anti join."""
-        if will_be_broadcast(table) or not self.lanes():
+        if will_be_broadcast(table) or not self.hot_keys():
             return rows.join(table, list(self.keys), how)
         spread, replicated = self.spread(rows, "_lane"), self.replicate(table, "_lane")
         return spread.join(replicated, [*self.keys, "_lane"], how).drop("_lane")
@@ -116,9 +129,10 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, ho
     to find the hot keys, so it should be a scan or a materialized table.
     """
     salt = Salt.for_lookups(rows, keys)
-    if not salt.lanes():
+    if not salt.hot_keys():
         return ordinary(rows)
-    return ordinary(rows.where(~salt.is_hot())).unionByName(hot(rows.where(salt.is_hot())))
+    ordinary_rows, hot_rows = salt.part(rows)
+    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
 
 @contextmanager
@@ -146,7 +160,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     partitions = shuffle_partitions(left.sparkSession)
     salt = Salt.of(right, keys, ROWS_PER_TILE, math.isqrt(16 * partitions), share=1.0)
-    if salt.lanes():
+    if salt.hot_keys():
         left = salt.replicate(salt.spread(left, "_tile_row"), "_tile_column")
         right = salt.replicate(salt.spread(right, "_tile_column"), "_tile_row")
         keys = [*keys, "_tile_row", "_tile_column"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_behavior
-from cartlens.operators.cooccurrence import counted_pairs, nearest_neighbors, repeated_pairs
+from cartlens.operators.cooccurrence import counted_pairs, nearest_neighbors, spanning_pairs
 from cartlens.operators.graph import connected_components, name_groups
 from cartlens.operators.set_similarity import similar_sets
 from cartlens.schema import BUY, VIEW
@@ -48,7 +48,7 @@ def basket_pairs(events: DataFrame) -> DataFrame:
 def basket_groups(events: DataFrame) -> DataFrame:
     """Every bought item with its group: all items that chains of twice-shared baskets connect it to."""
     baskets = _baskets(events)
-    links = repeated_pairs(baskets).withColumnsRenamed({"item": "source", "other": "target"})
+    links = spanning_pairs(baskets).toDF("source", "target")
     items = baskets.select(F.col("item").alias("node")).distinct()
     labels = items.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     return name_groups(labels).toDF("item_id", "group_id", "group_size")

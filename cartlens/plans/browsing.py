@@ -18,7 +18,7 @@ from cartlens.sources.tables import load_events
 
 PAGERANK_ITERATIONS = 20
 DAMPING = 0.85
-COMMUNITY_PASSES = 8
+LEAST_MODULARITY_GAIN = 0.002
 
 
 def browsing_graph(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Graph:
@@ -46,14 +46,14 @@ def hub_scores(events: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping
     return pagerank(browsing_graph(events), iterations, damping).toDF("item_id", "score")
 
 
-def browsed_together(events: DataFrame, passes: int = COMMUNITY_PASSES) -> DataFrame:
+def browsed_together(events: DataFrame, least_gain: float = LEAST_MODULARITY_GAIN) -> DataFrame:
     """Every viewed item with its community, named after the community's smallest item.
 
-    Communities are finer than categories and so suggest subcategories. Where an item's own ``category``
+    A category that falls into several communities may want subcategories. Where an item's own ``category``
     is not its ``community_category``, the one most members have, the item may be misfiled.
     """
     items = most_common(events.where(is_behavior(VIEW)), "item_id", "category")
-    groups = name_groups(communities(browsing_graph(events), passes))
+    groups = name_groups(communities(browsing_graph(events), least_gain))
     members = materialize(groups.toDF("item_id", "community_id", "community_size").join(items, "item_id"))
     leading = most_common(members, "community_id", "category").toDF("community_id", "community_category")
     return skew_join(members, leading, ["community_id"]).select(

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartlens.operators import ordered
-from cartlens.operators.cooccurrence import nearest_neighbors, repeated_pairs
-from cartlens.operators.graph import Graph, connected_components, name_groups, pagerank
+from cartlens.operators import cooccurrence, ordered, skew
+from cartlens.operators.cooccurrence import nearest_neighbors, repeated_pairs, spanning_pairs
+from cartlens.operators.graph import Graph, communities, connected_components, name_groups, pagerank
 from cartlens.operators.ranking import top_per_group
 from cartlens.operators.set_similarity import similar_sets
 from cartlens.operators.skew import by_key_size, count_up, skew_join, tiled_join
@@ -75,6 +75,18 @@ def test_salted_join_spreads_the_hot_key(lopsided):
     assert largest_task_share(skew_join(lopsided, lopsided.groupBy("key").count(), ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    key = F.when(F.col("id") < 1500 * 60, F.col("id") % 1500).otherwise(F.col("id")).alias("key")
+    rows = materialize(spark.range(1500 * 60 + 10).select(key, "id"))
+    salt = skew.Salt.for_lookups(rows, ["key"])
+    lanes = salt.spread(rows, "lane").groupBy("key").agg(F.countDistinct("lane").alias("lanes"))
+    assert sorted_rows(lanes.groupBy("lanes").count()) == [(1, 10), (3, 1500)]
+    assert [part.count() for part in salt.part(rows)] == [10, 1500 * 60]
+    assert salt.join(rows, rows.groupBy("key").count()).count() == 1500 * 60 + 10
+
+
 def test_each_row_takes_exactly_the_way_that_suits_its_key(spark):
     rows = frame(spark, [("hot",), (None,)] * 50 + [("calm",)] * 3, "key string")
     routed = by_key_size(
@@ -104,7 +116,9 @@ def test_top_rows_are_trimmed_before_the_shuffle(lopsided):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_repeated_pairs_and_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("large_group", [1, 14, 100])
+def test_repeated_pairs_and_neighbours_equal_brute_force(spark, monkeypatch, large_group):
+    monkeypatch.setattr(cooccurrence, "LARGE_GROUP", large_group)
     groups_of = {item: groups | {"giant"} for item, groups in random_sets(60, 30, seed=1).items()}
     members = stored_sets(spark, groups_of, "item string, group string").select("group", "item")
 
@@ -129,6 +143,28 @@ def test_a_giant_group_is_not_expanded_into_pairs(spark):
     assert rows_of(repeated_pairs(members)) == [("1", "2", 2)]
 
 
+def test_spanning_pairs_connect_what_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "LARGE_GROUP", 14)
+    pick = random.Random(3)
+    groups_of = {f"i{number}": {f"g{pick.randrange(45)}" for _ in range(pick.randint(1, 4))} for number in range(250)}
+    members = stored_sets(spark, groups_of, "item string, group string").select("group", "item")
+    spanning, full = (
+        sorted_rows(name_groups(connected_components(pairs.select("item", "other").toDF("source", "target"))))
+        for pairs in (spanning_pairs(members), repeated_pairs(members))
+    )
+    assert spanning == full and len({group for _, group, _ in full}) > 10
+
+
+def test_two_giant_groups_of_the_same_items_are_not_expanded_into_pairs(spark):
+    members = materialize(spark.range(100_000).select(F.explode(F.lit(["a", "b"])), "id").toDF("group", "item"))
+    assert sorted_rows(spanning_pairs(members)) == [(item, 0) for item in range(1, 100_000)]
+    assert sorted_rows(nearest_neighbors(members, 2)) == [
+        (item, rank, other, 2, 1.0)
+        for item in range(100_000)
+        for rank, other in zip((1, 2), (other for other in range(3) if other != item))
+    ]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5)])
 def test_similar_sets_equal_brute_force(spark, threshold):
     sets = random_sets(120, 25, seed=2)
@@ -162,3 +198,14 @@ def test_components_follow_long_chains(spark):
     edges = frame(spark, [(node, node + 1) for node in range(400) if node != 299], "source long, target long")
     groups = name_groups(connected_components(edges))
     assert sorted_rows(groups) == [(node, 0, 300) if node < 300 else (node, 300, 101) for node in range(401)]
+
+
+def test_communities_merge_beyond_what_moving_single_nodes_reaches(spark):
+    """In a ring of 40 triangles no node gains by leaving its own, yet neighbouring triangles gain by merging."""
+    links = [(node, (node + 1) % 120, 1) for node in range(120)] + [(node, node + 2, 1) for node in range(0, 120, 3)]
+    graph = Graph.numbered(frame(spark, links, "source long, target long, weight long"))
+    label_of = dict(rows_of(communities(graph, least_gain=0.01)))
+    volumes = Counter(label_of[node] for link in links for node in link[:2])
+    inside = sum(label_of[source] == label_of[target] for source, target, _ in links) / len(links)
+    of_triangles = 3 / 4 - 1 / 40
+    assert inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) > of_triangles + 0.08
