@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import is_behavior, is_finite, row_count
+from cartlens.functions.measures import is_behavior, is_finite, money, row_count
 from cartlens.functions.times import dates_between
 from cartlens.learning.holdout import TEST_DAYS, first_test_date
 from cartlens.plans.trends import category_days, fill_dates
@@ -13,60 +13,76 @@ from cartlens.schema import BUY
 from cartlens.scratch import materialize
 from cartlens.sources.tables import load_events
 
-FITTED_DAYS = 56
-MIN_TREND_DAYS = 21
-MAX_DAILY_GROWTH = 0.02
+# A day counts half as much as one this much later.
+HALF_LIFE_DAYS = 28
+# The trend is shrunk as if this many squared days of evidence spoke for none: about five weeks' worth.
+TREND_PRIOR = 2000.0
 MIN_PRICE_POINTS = 10
 
 
-def _shop_rhythm(history: DataFrame) -> tuple[list[float], float]:
-    """The whole shop's typical log sales per weekday, around 0, and its daily growth in log sales."""
-    log_sales = F.log("gmv")
-    weekday_level = F.median(log_sales).over(Window.partitionBy("weekday"))
-    weekdays = (
-        history.groupBy("day", "weekday")
-        .agg(F.sum("gmv").alias("gmv"))
-        .where(F.col("gmv") > 0)
-        .withColumn("level", weekday_level)
-    )
-    levels, growth, days = weekdays.agg(
-        F.collect_set(F.struct("weekday", "level")), F.regr_slope(log_sales - F.col("level"), "day"), row_count()
-    ).first()
-    if days < MIN_TREND_DAYS:
-        return [0.0] * 7, 0.0
-    typical = sum(level for _, level in levels) / len(levels)
-    effects = {weekday: level - typical for weekday, level in levels}
-    return [effects.get(weekday, 0.0) for weekday in range(7)], max(-MAX_DAILY_GROWTH, min(growth, MAX_DAILY_GROWTH))
+def _recency() -> Column:
+    """The weight of a day of the history; null for any other."""
+    return F.when(F.col("is_history"), F.pow(2.0, F.col("day") / HALF_LIFE_DAYS))
+
+
+def _typical(value: Column) -> Column:
+    """Aggregate: the median over the history by recency, which sale days do not inflate."""
+    return F.percentile(value, 0.5, F.greatest(F.ceil(1e9 * _recency()), F.col("is_history").cast("int")))
+
+
+def _shop_rhythm(history: DataFrame) -> Column:
+    """The whole shop's expected sales on a ``day`` and ``weekday``."""
+    days = history.groupBy("day", "weekday", "is_history").agg(F.sum("gmv").alias("gmv"))
+    weekday = Window.partitionBy("weekday")
+    # Growth is read from days of the same weekday, so that where the weekends fall cannot pass for a trend.
+    middle = F.try_divide(F.sum(_recency() * F.col("day")).over(weekday), F.sum(_recency()).over(weekday))
+    offset, weighted = F.col("day") - middle, _recency() * F.col("offset")
+    slope = F.sum(weighted * F.log("gmv")) / (F.sum(weighted * F.col("offset")) + TREND_PRIOR)
+    (growth,) = days.where(F.col("gmv") > 0).withColumn("offset", offset).agg(slope).first()
+
+    trend = F.exp((growth or 0.0) * F.col("day"))
+    levels = dict(days.groupBy("weekday").agg(_typical(F.try_divide("gmv", trend)).alias("level")).dropna().collect())
+    usual = sum(levels.values()) / max(len(levels), 1)
+    return F.lit([max(levels.get(day, usual), 0.0) for day in range(7)])[F.col("weekday")] * trend
 
 
 def forecast_sales(events: DataFrame) -> DataFrame:
     """Per category and date of the test week: actual, previous week's and forecast sales value.
 
-    The forecast is the category's level times the shop's weekday factor and growth, fitted on the eight
-    weeks before. Levels and factors are medians, so that sale days do not inflate ordinary ones.
+    A category is expected to take its typical share of the shop's weekly rhythm and growth. To that comes as
+    much of last week's surprise as the category's surprises have tended to repeat a week later, or all of it
+    while nothing speaks against that. The one model is fitted on all earlier dates, however many or few.
     """
     days = category_days(events)
     start, date = first_test_date(days), F.col("event_date")
     known = days.where(date < start)
     first_date = known.agg(F.min("event_date")).scalar()
+    calendar = known.agg(dates_between(F.date_sub(F.min(date), TEST_DAYS), F.date_add(start, TEST_DAYS - 1))).scalar()
     grid = materialize(
-        fill_dates(days, dates_between(F.date_sub(start, FITTED_DAYS), F.date_add(start, TEST_DAYS - 1)))
+        fill_dates(days, calendar)
         .join(known, "category", "left_semi")
         .withColumns({"day": F.datediff(date, start), "weekday": F.weekday(date)})
         .withColumn("is_history", (date < start) & (date >= first_date) & is_finite(F.col("gmv")))
     )
 
-    weekday_effects, growth = _shop_rhythm(grid.where("is_history"))
-    rhythm = F.exp(F.lit(weekday_effects)[F.col("weekday")] + growth * F.col("day"))
-    category = Window.partitionBy("category")
-    level = F.median(F.when(F.col("is_history"), F.col("gmv") / rhythm)).over(category)
-    return grid.select(
-        "category",
-        "event_date",
-        "gmv",
-        F.lag("gmv", TEST_DAYS).over(category.orderBy("day")).alias("previous_gmv"),
-        F.greatest(level * rhythm, F.lit(0.0)).alias("forecast_gmv"),
-    ).where(date >= start)
+    rhythm, category = _shop_rhythm(grid.where("is_history")), Window.partitionBy("category")
+    share = F.coalesce(_typical(F.try_divide("gmv", rhythm)).over(category), F.lit(0.0))
+    surprise, earlier = F.when(F.col("is_history"), F.col("gmv") - F.col("expected")), F.col("earlier_surprise")
+    evidence = F.when(earlier.isNotNull(), _recency() * earlier)
+    repeats = F.try_divide(F.sum(evidence * surprise).over(category), F.sum(evidence * earlier).over(category))
+    carried = F.least(F.greatest(F.coalesce(repeats, F.lit(1.0)), F.lit(0.0)), F.lit(1.0)) * earlier
+    return (
+        grid.withColumn("expected", share * rhythm)
+        .withColumn("earlier_surprise", F.lag(surprise, TEST_DAYS).over(category.orderBy("day")))
+        .select(
+            "category",
+            "event_date",
+            "gmv",
+            F.lag("gmv", TEST_DAYS).over(category.orderBy("day")).alias("previous_gmv"),
+            money(F.greatest(F.col("expected") + F.coalesce(carried, F.lit(0.0)), F.lit(0.0))).alias("forecast_gmv"),
+        )
+        .where(date >= start)
+    )
 
 
 def price_response(events: DataFrame, min_points: int = MIN_PRICE_POINTS) -> DataFrame:

@@ -1,30 +1,24 @@
 """A vector for each item, such that items viewed in the same stretches of browsing lie close together.
 
-The matrix of moves between items is factorized with implicit-feedback ALS. Unlike Spark's Word2Vec, which
-copies the whole vocabulary to every executor, ALS keeps the vectors distributed.
+Every item starts with a random vector, which is then replaced several times by the mean of its neighbours'.
+That is a random projection of where a short walk from the item may end (Chen et al., "Fast and Accurate
+Network Embeddings via Very Sparse Random Projection", 2019). A step is one salted join and one sum, so the
+neighbours of a hub are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.graph import Graph
-from cartlens.operators.skew import Salt
+from cartlens.operators.skew import repeated_join
 from cartlens.plans.browsing import browsing_graph
 from cartlens.schema import VIEW
 from cartlens.scratch import materialize
-from cartlens.session import shuffle_partitions
 from cartlens.sources.tables import load_events
 
 DIMENSIONS = 32
-ITERATIONS = 6
-CONFIDENCE = 200.0
-REGULARIZATION = 0.1
-
-# Every ALS task keeps a buffer for each pair of blocks, so blocks cannot follow the partitions without end.
-_MOST_BLOCKS = 500
+WALK_STEPS = 4
 
 
 def _unit_length(vector: Column) -> Column:
@@ -32,40 +26,24 @@ def _unit_length(vector: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(length, F.size(vector)), F.try_divide)
 
 
-def _ratings(graph: Graph) -> DataFrame:
-    """The moves between two items relative to their traffic, or best sellers would be close to everything."""
+def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, steps: int = WALK_STEPS, seed: int = 0) -> DataFrame:
+    """A unit-length ``embedding`` of every viewed item, so that a dot product is a cosine."""
+    graph, axes = browsing_graph(events), [f"axis_{number}" for number in range(dimensions)]
     # Each item is its own neighbour once, which gives a vector also to items that were only viewed alone.
     moves, traffic = graph.undirected(loop_weight=1)
-    by_source = Salt.for_lookups(moves, ["source"])
-    with_source = by_source.join(moves, traffic.toDF("source", "source_traffic"))
-    strength = F.col("weight") / F.sqrt(F.col("source_traffic") * F.col("target_traffic"))
-    return materialize(
-        by_source.on("target")
-        .join(with_source, traffic.toDF("target", "target_traffic"))
-        .select("source", "target", strength)
-        .toDF("user", "item", "rating")
-    )
-
-
-def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> DataFrame:
-    """A unit-length ``embedding`` of every viewed item, so that a dot product is a cosine."""
-    graph = browsing_graph(events)
-    if graph.nodes.isEmpty():
-        return graph.nodes.select("node", F.lit(None).cast("array<double>")).toDF("item_id", "embedding")
 
-    blocks = min(shuffle_partitions(events.sparkSession), _MOST_BLOCKS)
-    model = ALS(
-        rank=dimensions,
-        maxIter=ITERATIONS,
-        implicitPrefs=True,
-        alpha=CONFIDENCE,
-        regParam=REGULARIZATION,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(_ratings(graph))
-    vectors = graph.named(model.itemFactors).select("node", _unit_length(F.col("features")))
-    return materialize(vectors.toDF("item_id", "embedding"))
+    # Busy items start short, and most of the mean is taken off, or every walk would end in the same vector.
+    noise = ((F.xxhash64("source", F.lit(f"{seed} {axis}")) / 2.0**63 / F.sqrt("degree")).alias(axis) for axis in axes)
+    start = traffic.select("source", "degree", *noise)
+    means = start.agg(*(F.sum(F.col(axis) * F.col("degree")) / (F.sum("degree") + 1) for axis in axes)).first()
+    vectors = start.select("source", *((F.col(axis) - (mean or 0.0)).alias(axis) for axis, mean in zip(axes, means)))
+
+    averaged = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in axes]
+    with repeated_join(moves, ["source"]) as moves_with:
+        for _ in range(steps):
+            vectors = moves_with(vectors).groupBy("target").agg(*averaged).withColumnRenamed("target", "source")
+        ends = graph.named(vectors.select(F.col("source").alias("id"), F.array(*axes).alias("vector")))
+        return materialize(ends.select("node", _unit_length(F.col("vector"))).toDF("item_id", "embedding"))
 
 
 def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """How likely each user is to buy in the coming week.
 
 A logistic regression learns from snapshots: what users had done before some date, and whether they
-bought in the seven days from it. All training snapshots end before the test week begins.
+bought in the days from it. All training snapshots end before the test week begins.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +23,16 @@ RECENT_DAYS = 14
 FEATURES = (*ACTION_COUNTS, "active_days", "buying_days", "recent_days", "days_since_last", "days_since_first")
 
 
-def _snapshots(user_days: DataFrame) -> DataFrame:
-    """Features and outcome of each known user, ``weeks_back`` weeks before the test week starts."""
-    cut = F.date_sub(first_test_date(user_days), F.col("weeks_back") * TEST_DAYS)
+def _snapshots(user_days: DataFrame, horizon: int, periods: int) -> DataFrame:
+    """Features and outcome of each known user at the start of the test week, and ``periods_back`` horizons before."""
+    cut = F.date_sub(first_test_date(user_days), F.col("periods_back") * horizon)
     age = F.col("age")
     past, bought = age > 0, F.col("orders") > 0
     return (
-        user_days.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
+        user_days.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(periods))))
         .withColumn("age", F.datediff(cut, "event_date"))
-        .where(age > -TEST_DAYS)
-        .groupBy("user_id", "weeks_back")
+        .where((age > -horizon) | (F.col("periods_back") == 0))
+        .groupBy("user_id", "periods_back")
         .agg(
             *(F.sum(F.when(past, F.col(name))).alias(name) for name in ACTION_COUNTS),
             F.count_if(past).alias("active_days"),
@@ -59,15 +61,29 @@ def _learned_chance(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds - model.intercept))
 
 
-def buying_chances(events: DataFrame) -> DataFrame:
+def buying_chances(events: DataFrame, training_weeks: int | None = TRAINING_WEEKS) -> DataFrame:
     """Per user known before the test week: the learned ``probability`` to buy in it, and if they did.
 
-    A log too short to show both outcomes has nothing to train on; each user's own pace stands in then.
+    Features always cover a user's whole history. ``training_weeks`` bounds the labelled examples to the
+    outcomes of that many weeks before the test week, one per user and week; ``None`` takes all weeks.
+
+    A history of under two weeks is learned from outcomes over half its length, scaled up to a week. If the
+    examples do not show both outcomes, nothing can be learned: a warning says so, and each user's own pace
+    stands in.
     """
     user_days = materialize(events.groupBy("user_id", "event_date").agg(*action_counts()))
-    snapshots = materialize(_snapshots(user_days))
-    training, current = snapshots.where(F.col("weeks_back") > 0), snapshots.where(F.col("weeks_back") == 0)
-    chance = _learned_chance(training) if training.select("bought").distinct().count() == 2 else _own_pace()
+    (dates,) = user_days.agg(F.datediff(F.max("event_date"), F.min("event_date")) + 1).first()
+    history = max((dates or 0) - TEST_DAYS, 0)
+    horizon = min(max(history // 2, 1), TEST_DAYS)
+    labelled_days = history if training_weeks is None else min(history, training_weeks * TEST_DAYS)
+
+    snapshots = materialize(_snapshots(user_days, horizon, labelled_days // horizon))
+    training, current = snapshots.where(F.col("periods_back") > 0), snapshots.where(F.col("periods_back") == 0)
+    if training.select("bought").distinct().count() == 2:
+        chance = 1 - F.pow(1 - _learned_chance(training), TEST_DAYS / horizon)
+    else:
+        warnings.warn("the history does not show both outcomes; using each user's own pace, not a model", stacklevel=2)
+        chance = _own_pace()
     return current.select("user_id", F.col("orders").alias("earlier_orders"), "bought", chance.alias("probability"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from collections.abc import Container
@@ -93,9 +94,22 @@ def test_propensity_is_calibrated_and_beats_counting_orders(spark):
     assert area_under_curve(users.probability, users.bought) > area_under_curve(users.earlier_orders, users.bought)
 
 
-def test_propensity_falls_back_on_each_users_pace_in_a_short_log(spark):
+@pytest.mark.parametrize("dates, training_weeks", [(13, 3), (40, None)])
+def test_propensity_is_learned_from_a_short_log_and_from_all_weeks(spark, recwarn, dates, training_weeks):
+    """Here it is the users with a favourite who go on to buy, which no fixed formula would know."""
+    pick = random.Random(0)
+    rows = [action(0, f"u{user}", behavior="fav" if user % 2 else "pv") for user in range(300)]
+    days = (day for day in range(1, dates) for _ in range(30))
+    rows += [action(day * DAY, f"u{pick.randrange(1, 300, 2)}", behavior="buy") for day in days]
+    users = propensity.buying_chances(events_of(spark, rows), training_weeks).toPandas()
+    assert not [warning for warning in recwarn if "own pace" in str(warning.message)]
+    assert area_under_curve(users.probability, users.bought) > 0.85
+
+
+def test_propensity_warns_when_it_has_nothing_to_learn_from(spark):
     events = events_of(spark, [action(0, "buyer", behavior="buy"), action(0, "browser"), action(7 * DAY)])
-    chance = dict(rows_of(propensity.buying_chances(events).select("user_id", "probability")))
+    with pytest.warns(UserWarning, match="own pace"):
+        chance = dict(rows_of(propensity.buying_chances(events).select("user_id", "probability")))
     assert 0 < chance["browser"] < chance["buyer"] < 1
 
 
@@ -113,6 +127,30 @@ def test_forecast_beats_repeating_the_week_before(spark):
     assert (days.gmv - days.forecast_gmv).abs().sum() < (days.gmv - days.previous_gmv).abs().sum()
 
 
+def weekly_sales(dates: int, noise: float, growth: float = 0.0) -> list[tuple]:
+    """Three categories that peak at the weekend, and one that peaks on Mondays."""
+    pick, peaks = random.Random(dates), {"a": (5, 6), "b": (5, 6), "c": (5, 6), "d": (0,)}
+
+    def price(day: int, category: str) -> float:
+        return (1000 if day % 7 in peaks[category] else 100) * math.exp(growth * day + pick.gauss(0, noise))
+
+    sales = ((day, category) for day in range(dates) for category in peaks)
+    return [action(day * DAY, behavior="buy", category=category, price=price(day, category)) for day, category in sales]
+
+
+@pytest.mark.parametrize("dates", [15, 27, 63, 200])
+@pytest.mark.parametrize("noise, growth", [(0, 0), (0.2, 0), (0.05, 0.04)])
+def test_forecast_holds_up_on_any_length_of_history(spark, dates, noise, growth):
+    days = demand.forecast_sales(events_of(spark, weekly_sales(dates, noise, growth))).toPandas()
+    assert (days.gmv - days.forecast_gmv).abs().sum() <= 1.25 * (days.gmv - days.previous_gmv).abs().sum()
+
+
+def test_forecast_learns_from_the_oldest_dates_too(spark):
+    log = weekly_sales(100, noise=0.2)
+    whole, without_first_week = (demand.forecast_sales(events_of(spark, rows)) for rows in (log, log[28:]))
+    assert sorted_rows(whole) != sorted_rows(without_first_week)
+
+
 @pytest.mark.parametrize(
     "predict",
     [
