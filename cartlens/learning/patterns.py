@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_behavior, row_count
+from cartlens.operators.skew import skew_join
 from cartlens.schema import BUY
 from cartlens.scratch import materialize
 from cartlens.session import shuffle_partitions
@@ -23,16 +25,13 @@ SET_SUPPORT = Fraction(1, 200)
 SEQUENCE_SUPPORT = Fraction(1, 100)
 MIN_BUYERS = 3
 
-# A prefix whose followers hold more purchases than this is mined by all tasks together, not by one.
-_PURCHASES_PER_TASK = 2_000_000
-
 
 def _needed_buyers(support: Fraction, buyers: int) -> int:
     return max(math.ceil(support * buyers), MIN_BUYERS)
 
 
 def _as_share(needed: int, buyers: int) -> float:
-    """The share that Spark's miners, which round up, turn back into exactly ``needed`` buyers."""
+    """The share that Spark's miner, which rounds up, turns back into exactly ``needed`` buyers."""
     return min((needed - 0.5) / max(buyers, 1), 1.0)
 
 
@@ -59,36 +58,43 @@ def category_sets(events: DataFrame, support: Fraction = SET_SUPPORT) -> DataFra
     )
 
 
-def category_sequences(events: DataFrame, support: Fraction = SEQUENCE_SUPPORT) -> DataFrame:
-    """Every list of two or more categories that ``support`` of the buyers follow on increasing dates."""
-    histories = materialize(
-        events.where(is_behavior(BUY))
-        .groupBy("user_id", "event_date")
-        .agg(F.collect_set("category").alias("categories"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("event_date", "categories")))["categories"].alias("sequence"))
-        .select("sequence")
-    )
-    buyers, most_dates = histories.agg(row_count(), F.max(F.size("sequence"))).first()
-    needed = _needed_buyers(support, buyers)
-    miner = PrefixSpan(
-        minSupport=_as_share(needed, buyers),
-        # No list can be longer than the longest history, so this bound loses nothing.
-        maxPatternLength=most_dates or 1,
-        maxLocalProjDBSize=_PURCHASES_PER_TASK,
-    )
-    one_per_date = F.forall("sequence", lambda same_day: F.size(same_day) == 1)
+def _extended(followers: DataFrame) -> DataFrame:
+    """Each list of ``categories`` grown by each category that its buyer bought ``later``, at its earliest date."""
+    later = F.col("later")
     return (
-        miner.findFrequentSequentialPatterns(histories)
-        .where(one_per_date & (F.size("sequence") > 1) & (F.col("freq") >= needed))
+        followers.withColumn("next", F.explode(F.array_distinct("later.category")))
+        .withColumn("reached", later[F.array_position("later.category", F.col("next")) - 1]["event_date"])
         .select(
-            F.flatten("sequence").alias("categories"),
-            F.col("freq").alias("buyers"),
-            (F.col("freq") / buyers).alias("support"),
+            F.array_append("categories", F.col("next")).alias("categories"),
+            F.filter(later, lambda purchase: purchase["event_date"] > F.col("reached")).alias("later"),
         )
     )
 
 
+def category_sequences(events: DataFrame, support: Fraction = SEQUENCE_SUPPORT) -> DataFrame:
+    """Every list of two or more categories that ``support`` of the buyers follow on increasing dates.
+
+    Lists grow by one category at a time, and only the frequent ones grow further. A follower carries the rest
+    of their purchases along, so nothing but the counts is shuffled while the frequent lists are few.
+    """
+    followers = materialize(
+        events.where(is_behavior(BUY))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(F.struct("event_date", "category"))).alias("later"))
+        .select(F.array().cast("array<string>").alias("categories"), "later")
+    )
+    buyers, levels = followers.count(), []
+    while True:
+        longer = _extended(followers)
+        counts = longer.groupBy("categories").agg(row_count().alias("buyers"))
+        levels.append(materialize(counts.where(F.col("buyers") >= _needed_buyers(support, buyers))))
+        if levels[-1].isEmpty():
+            break
+        followers = materialize(skew_join(longer.where(F.size("later") > 0), levels[-1], ["categories"], "left_semi"))
+    lists = reduce(DataFrame.union, levels).where(F.size("categories") > 1)
+    return lists.withColumn("support", F.col("buyers") / buyers)
+
+
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of categories that many buyers have in common."""
     return category_sets(load_events(spark, data_dir, BUY))
