@@ -69,3 +69,8 @@ def additive_totals() -> list[Column]:
 def summed(*columns: str) -> list[Column]:
     """Sums that keep their columns' names, for the next stage of an aggregation."""
     return [F.sum(column).alias(column) for column in columns]
+
+
+def zero_if_missing(*columns: str) -> dict[str, Column]:
+    """For ``withColumns`` after an outer join. Unlike ``fillna``, it leaves an amount that is not a number."""
+    return {column: F.coalesce(column, F.lit(0)) for column in columns}

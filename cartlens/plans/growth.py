@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import gmv_or_zero, is_behavior, money, row_count
+from cartlens.functions.measures import gmv_or_zero, is_behavior, money, orders, row_count, summed, zero_if_missing
 from cartlens.operators.ranking import top_per_group
 from cartlens.operators.subtotals import per_user
 from cartlens.plans.reports import DEFAULT_TOP_N
@@ -24,6 +24,20 @@ def _buyers() -> Column:
     return F.count_if(F.col("orders") > 0).alias("buyers")
 
 
+def _date_span(first: str = "event_date", last: str = "event_date") -> list[Column]:
+    return [F.min(first).alias("first_date"), F.max(last).alias("last_date")]
+
+
+def _coverage(weeks: DataFrame) -> dict[str, Column]:
+    """How many days of a week the log spans, and whether it spans all of both that week and the one before."""
+    first, last = weeks.agg(F.min("first_date")).scalar(), weeks.agg(F.max("last_date")).scalar()
+    start, end = F.col("week_start"), F.date_add("week_start", 6)
+    return {
+        "days_covered": F.datediff(F.least(end, last), F.greatest(start, first)) + 1,
+        "is_complete": (first <= F.date_sub(start, 7)) & (end <= last),
+    }
+
+
 def spend_by_cohort(events: DataFrame) -> DataFrame:
     """For the users first seen in each week, their spend in each week of activity and per head up to it."""
     cohort = Window.partitionBy("cohort_week")
@@ -42,14 +56,15 @@ def user_lifecycle(events: DataFrame) -> DataFrame:
     """Each week's users as new, retained from the week before or revived after a pause, and those lost.
 
     ``lost_users`` were active in the week before but not in this one, so ``uv`` changes from week to week
-    by the new and the revived users minus the lost ones.
+    by the new and the revived users minus the lost ones. Where the log starts or ends within the two weeks,
+    the row is not ``is_complete``, and its changes may be due to the missing days alone.
     """
     week_before = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
     gap = F.col("gap")
     weeks = materialize(
         _with_week(events)
-        .select("user_id", "week_start")
-        .distinct()
+        .groupBy("user_id", "week_start")
+        .agg(*_date_span())
         .withColumn("gap", F.datediff("week_start", week_before))
         .groupBy("week_start")
         .agg(
@@ -57,6 +72,7 @@ def user_lifecycle(events: DataFrame) -> DataFrame:
             F.count_if(gap.isNull()).alias("new_users"),
             F.count_if(gap == 7).alias("retained_users"),
             F.count_if(gap > 7).alias("revived_users"),
+            *_date_span("first_date", "last_date"),
         )
     )
     before = weeks.select(F.date_add("week_start", 7), "uv").toDF("week_start", "previous_uv")
@@ -65,7 +81,8 @@ def user_lifecycle(events: DataFrame) -> DataFrame:
         .where(F.col("week_start") <= weeks.agg(F.max("week_start")).scalar())
         .fillna(0)
         .withColumn("lost_users", F.col("previous_uv") - F.col("retained_users"))
-        .drop("previous_uv")
+        .drop("previous_uv", "first_date", "last_date")
+        .withColumns(_coverage(weeks))
     )
 
 
@@ -74,26 +91,28 @@ def sales_bridge(events: DataFrame) -> DataFrame:
 
     Sales are users, times the share of them who buy, times spend per buyer. The factors move to their new
     values in that order, and each effect is what its move adds. After a week without buyers there is no
-    rate to hold fixed, so the whole change counts as spend.
+    rate to hold fixed, so the whole change counts as spend. Where the log starts or ends within the two
+    weeks, the row is not ``is_complete``, and its effects may be due to the missing days alone.
     """
     weeks = materialize(
-        per_user(_with_week(events), "category", "week_start")
+        _with_week(events)
+        .groupBy("category", "week_start", "user_id")
+        .agg(orders().alias("orders"), *summed("pay_amount"), *_date_span())
         .groupBy("category", "week_start")
-        .agg(row_count().alias("uv"), _buyers(), gmv_or_zero().alias("gmv"))
-    )
-    before = weeks.withColumn("week_start", F.date_add("week_start", 7)).withColumnsRenamed(
-        {name: f"previous_{name}" for name in ("uv", "buyers", "gmv")}
+        .agg(row_count().alias("uv"), _buyers(), gmv_or_zero().alias("gmv"), *_date_span("first_date", "last_date"))
     )
+    previous = {name: f"previous_{name}" for name in ("uv", "buyers", "gmv")}
+    before = weeks.select("category", F.date_add("week_start", 7).alias("week_start"), *previous)
 
     def previous_sales_at(factor: str) -> Column:
         """The previous week's sales, had it had this week's number of users or buyers."""
         return F.coalesce(F.try_divide(factor, f"previous_{factor}"), F.lit(0)) * F.col("previous_gmv")
 
     return (
-        weeks.join(before, ["category", "week_start"], "full")
+        weeks.join(before.withColumnsRenamed(previous), ["category", "week_start"], "full")
         .where(F.col("week_start") > weeks.agg(F.min("week_start")).scalar())
         .where(F.col("week_start") <= weeks.agg(F.max("week_start")).scalar())
-        .fillna(0)
+        .withColumns(zero_if_missing(*previous, *previous.values()))
         .select(
             "category",
             "week_start",
@@ -103,6 +122,7 @@ def sales_bridge(events: DataFrame) -> DataFrame:
             (F.col("gmv") - previous_sales_at("buyers")).alias("spend_effect"),
             "gmv",
         )
+        .withColumns(_coverage(weeks))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import gmv, gmv_or_zero, is_behavior, orders, rate, row_count, views
+from cartlens.functions.measures import gmv, gmv_or_zero, is_behavior, is_finite, orders, rate, row_count, views
 from cartlens.operators.ordered import group_sum, row_number, running_sum, scan_in_order
 from cartlens.operators.ranking import top_per_group
 from cartlens.plans.reports import DEFAULT_TOP_N, TOP_ITEMS
@@ -42,15 +42,16 @@ def abc_classes(events: DataFrame) -> DataFrame:
     """Items with positive sales, ranked and classed by cumulative share.
 
     Shares are summed as decimals, so that an item exactly on a class boundary falls on the right side.
+    Sales that are infinite or not a number have no share and are not ranked; sales of 1e34 or more are an error.
     """
     items = (
         events.where(is_behavior(BUY))
         .groupBy("item_id")
         .agg(gmv().alias("gmv"))
-        .where(F.col("gmv") > 0)
+        .where((F.col("gmv") > 0) & is_finite(F.col("gmv")))
         .withColumn("descending_gmv", -F.col("gmv"))
     )
-    exact_gmv = F.coalesce(F.col("gmv").try_cast("decimal(22,2)"), F.lit(0))
+    exact_gmv = F.coalesce(F.col("gmv").try_cast("decimal(36,2)"), F.raise_error("sales are too large to add up"))
     ranked = scan_in_order(
         items,
         keys=[],

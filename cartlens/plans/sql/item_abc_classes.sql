@@ -3,7 +3,7 @@ WITH items AS (
     SELECT item_id, round(sum(pay_amount), 2) AS gmv, round(100 * gmv)::HUGEINT AS cents
     FROM clean_log
     GROUP BY item_id
-    HAVING gmv > 0
+    HAVING gmv > 0 AND isfinite(gmv)
 ), ranked AS (
     SELECT *, row_number() OVER best_first AS item_rank, sum(cents) OVER best_first AS so_far, sum(cents) OVER () AS total
     FROM items

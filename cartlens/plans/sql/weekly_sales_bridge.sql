@@ -1,4 +1,4 @@
--- uses: clean_log
+-- uses: clean_log, week_coverage
 WITH compared AS (
     SELECT category,
            date_trunc('week', event_date)::DATE + shift AS week_start,
@@ -15,6 +15,6 @@ SELECT category, week_start, previous_gmv,
        previous_gmv * user_growth - previous_gmv AS audience_effect,
        previous_gmv * buyer_growth - previous_gmv * user_growth AS conversion_effect,
        gmv - previous_gmv * buyer_growth AS spend_effect,
-       gmv
-FROM compared
-QUALIFY week_start > min(week_start) OVER () AND week_start < max(week_start) OVER ()
+       gmv, days_covered, is_complete
+FROM compared JOIN week_coverage USING (week_start)
+QUALIFY week_start > min(week_start) OVER ()

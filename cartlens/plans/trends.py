@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import gmv_or_zero, money, orders, summed, views
+from cartlens.functions.measures import gmv_or_zero, money, orders, summed, views, zero_if_missing
 from cartlens.functions.times import dates_between, floor_div
 from cartlens.scratch import materialize
 from cartlens.sources.tables import load_events
@@ -30,7 +30,7 @@ def whole_calendar(dated: DataFrame) -> Column:
 def fill_dates(days: DataFrame, dates: Column) -> DataFrame:
     """``category_days`` with a row for each category on each of ``dates``; missing days hold 0."""
     grid = days.select("category").distinct().select("category", F.explode(dates).alias("event_date"))
-    return grid.join(days, ["category", "event_date"], "left").fillna(0, ["pv", "gmv"])
+    return grid.join(days, ["category", "event_date"], "left").withColumns(zero_if_missing("pv", "gmv"))
 
 
 def weekday_hours(events: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def weekday_hours(events: DataFrame) -> DataFrame:
     dates_of_weekday = floor_div(F.datediff(last, first) - days_until_weekday, 7) + 1
     return (
         grid.join(totals, ["weekday_no", "event_hour"], "left")
-        .fillna(0, list(measures))
+        .withColumns(zero_if_missing(*measures))
         .select(
             "weekday_no",
             "event_hour",

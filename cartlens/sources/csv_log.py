@@ -27,8 +27,15 @@ _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
 
 
 def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder, local or by URI. Each file's first non-blank line is its header."""
-    return _typed(spark.read.schema(_TEXT_SCHEMA).options(header=True, **_DIALECT).csv(path))
+    """Read a CSV file or folder, local or by URI. Each file's first line with anything visible is its header.
+
+    Only empty lines and lines of spaces are blank. Spark's reader also skips lines of tabs or other control
+    characters, so a scan as text brings those back. The optimizer drops that scan where rows are cleaned.
+    """
+    rows = spark.read.schema(_TEXT_SCHEMA).options(header=True, **_DIALECT).csv(path)
+    line = F.col("value")
+    unseen = spark.read.text(path).where((line < "!") & ~is_blank(line) & line.rlike(r"\A[\x00-\x20]+\z"))
+    return _typed(rows.unionByName(unseen.withColumnRenamed("value", LOG_FIELDS[0]), allowMissingColumns=True))
 
 
 def stream_csv_log(spark: SparkSession, folder: str, **options: str) -> DataFrame:

@@ -6,7 +6,9 @@ amounts are multiples of a quarter, so that sums are exact and ties are real.
 
 from __future__ import annotations
 
+import math
 import random
+from collections.abc import Sequence
 from datetime import timezone
 from pathlib import Path
 
@@ -79,7 +81,8 @@ def csv_files() -> dict[str, list[str]]:
     good = [csv_line(row) for row in log_rows(300, seed=3)]
     start = "2025-03-04 01:02:03,u1,i1,toys,buy,north"
     numbers = ["¥12.00,1", '"1,299.00",1', "1e2,2.0", ".5,4294967296", "12d,+3", "-4.,-2", '"",""', "1,1,extra,more"]
-    odd = ["", "   ", ",,,,,,,", ",", start, start[:22], HEADER, *(f"{start},{pair}" for pair in numbers)]
+    odd = ["", "   ", "\t", " \t ", ",,,,,,,", ",", start, start[:22], HEADER]
+    odd += [f"{start},{pair}" for pair in numbers]
     return {
         "plain.csv": [HEADER, *good[:200], *odd],
         "marked + spaced.csv": ["\N{BYTE ORDER MARK}" + HEADER.upper(), *good[200:250]],
@@ -113,16 +116,26 @@ def _listings() -> list[tuple]:
 def _warehouse_events() -> list[tuple]:
     pick = random.Random(5)
     props = ['{"k": 1}', '{"k": 2}', '{"k": -7}', '{"j": 1, "k": 3}', '{"k": 99}', '{"k": null}', '{"k": 1', "", None]
+    props += ['{"k": 1}}', '{"k": 1} junk }', '{"k": 1}{"k": 2}', '{"k": 1}, {"k": 3}]', '[{"k": 1}]', ' {"k": 3}\n']
     kinds = ["view", "click", "signup", "purchase", "error", "View", None]
     choices = ([at(0.25), at(DAY), at(DAY), None], [1, 1, 2, 3, 9, None], kinds, PRICES, props)
     return [(number // 2, *map(pick.choice, choices)) for number in range(400)]
 
 
-def write_tables(folder: Path, *, empty: bool = False) -> str:
+def non_finite_rows() -> list[tuple]:
+    """Prices that are infinite or not a number, on dates and in categories that have ordinary sales too."""
+    return [
+        action(day * DAY + 1, f"u{day}", f"i{day}", behavior, category=category, province=f"p{day}", price=price)
+        for day, category, price in [(1, "toys", math.nan), (6, " toys", math.inf), (8, "", -math.inf)]
+        for behavior in ("pv", "buy")
+    ]
+
+
+def write_tables(folder: Path, *, empty: bool = False, more_log: Sequence[tuple] = ()) -> str:
     """Write every table that the queries read, if ``empty`` without any rows, and return the folder."""
     lines = [(name, number, text) for name, texts in csv_files().items() for number, text in enumerate(texts, 1)]
     tables = {
-        "user_behavior": (_history(), DELIVERY_SCHEMA),
+        "user_behavior": ([*_history(), *more_log], DELIVERY_SCHEMA),
         "behavior_delta": (log_rows(300, seed=2, days=[3, 44, 45, 46, 47]) + _history()[-60:], DELIVERY_SCHEMA),
         "behavior_lines": (lines[::-1], "file_name string, line_no bigint, line_text string"),
         "item_listings": (_listings(), LISTING_SCHEMA),

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         # Far from UTC, with a clock change during the log: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(folder / "shared"))
@@ -54,6 +55,11 @@ def awkward_tables(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def non_finite_tables(tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("non-finite"), more_log=awkward.non_finite_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
