@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         file.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of one small file to ``target``, replacing its content."""
     source_system, source_location = _locate(spark, source)
@@ -57,6 +71,22 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+@contextmanager
+def staged(rows: DataFrame, table: str) -> Iterator[None]:
+    """Write ``rows`` to the ``staging_folder`` of a table, and remove that copy once the block has succeeded.
+
+    After a failure the copy stays, so that the next run can finish the work from it.
+    """
+    rows.write.mode("overwrite").parquet(staging_folder(table))
+    yield
+    file_system, location = _locate(rows.sparkSession, staging_folder(table))
+    file_system.delete(location, True)
+
+
+def staging_folder(table: str) -> str:
+    return f"{table}/_staged/rows"
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 

@@ -11,7 +11,7 @@ from cartlens.functions.measures import gmv, orders, views
 from cartlens.operators.cleaning import clean
 from cartlens.schema import EVENT_SCHEMA, LOG_FIELDS, LOG_SCHEMA
 from cartlens.sources.csv_log import stream_csv_log
-from cartlens.streaming.job import StreamJob, each_batch
+from cartlens.streaming.job import StreamJob, each_batch, is_first_batch_of_group, with_batch_time
 from cartlens.streaming.lateness import WatermarkedJob, event_count
 
 
@@ -43,10 +43,9 @@ class Dedupe(WatermarkedJob):
 
     def main_writer(self) -> DataStreamWriter:
         first_seen = (
-            self.timely_events()
-            .withColumn("batch_time", F.current_timestamp())
+            with_batch_time(self.timely_events())
             .groupBy("event_ts", *LOG_FIELDS)
-            .agg(event_count(), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(event_count(), is_first_batch_of_group().alias("is_new"))
             .where(F.col("is_new") & (F.col("events") > 0))
             .select(*LOG_FIELDS)
         )

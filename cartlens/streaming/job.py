@@ -7,7 +7,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,19 @@ _MOUNTED_DISK_SETTINGS = {
 }
 
 
+class ArrivalOrderError(RuntimeError):
+    """A file landed after the watermark had passed its rows, so results that are already final lack them."""
+
+
+def _check_arrival_order(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise ArrivalOrderError(
+                f"batch {progress.batchId} had rows behind the watermark, which are missing from the results; "
+                "rebuild them from the inbox into a new output"
+            )
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """Reads the files that land whole in ``inbox`` and keeps tables below ``output`` current.
@@ -72,11 +86,13 @@ class StreamJob(ABC):
             ]
 
     def run(self, interval: str | None = None) -> None:
-        """``start`` and wait. If one query fails, the others are stopped and the error is raised."""
-        queries = self.start(interval)
+        """``start`` and wait. If one query fails or loses rows, all are stopped and the error is raised."""
+        queries, is_drained = self.start(interval), False
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                pass
+            while not is_drained:
+                is_drained = all([query.awaitTermination(timeout=1) for query in queries])
+                for query in queries:
+                    _check_arrival_order(query)
         finally:
             for query in queries:
                 query.stop()
@@ -99,3 +115,17 @@ class StreamJob(ABC):
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the rows that each batch adds or changes to ``apply``, with the batch's number."""
     return rows.writeStream.outputMode("update").foreachBatch(apply)
+
+
+def compute_replayed(rows: DataFrame) -> None:
+    """A replayed batch is stored already, but Spark commits its state only if it is computed."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
+def is_first_batch_of_group() -> Column:
+    """Aggregate over rows ``with_batch_time``: whether no earlier batch had a row of the group."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_time", F.current_timestamp())

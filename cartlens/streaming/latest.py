@@ -9,38 +9,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartlens.streaming.job import each_batch
+from cartlens.streaming.job import compute_replayed, each_batch
 from cartlens.warehouse.keyed_table import KeyedTable
 
-SNAPSHOT_EVERY = 16
-
 
 class LatestRows:
     """The latest row of ``updates`` for each key, stored at ``path``.
 
-    A key whose latest row satisfies ``removed`` is not in the table, and leaves storage with a snapshot.
+    A key whose latest row satisfies ``removed`` is not in the table.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], removed: Column | None = None
     ) -> None:
         self._updates, self._keys = updates, list(keys)
-        self._kept = F.lit(True) if removed is None else ~removed
         schema = StructType([*updates.schema]).add("batch", "long")
-        self._table = KeyedTable(spark, path, schema, self._latest, SNAPSHOT_EVERY)
+        self._table = KeyedTable(spark, path, schema, self._latest, removed)
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self._updates, self._upsert)
+        return each_batch(self._updates, self._write)
 
     def read(self) -> DataFrame:
-        return self._table.read().where(self._kept).drop("batch")
+        return self._table.read().drop("batch")
+
+    def upsert(self, rows: DataFrame, batch: int) -> bool:
+        """Store the changed ``rows`` of a ``batch``, and tell whether it was new."""
+        return self._table.upsert(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
 
-    def _upsert(self, rows: DataFrame, batch: int) -> None:
-        if not self._table.upsert(rows.withColumn("batch", F.lit(batch).cast("long")), batch):
-            # A replayed batch is stored already, but Spark commits its state only if it is computed.
-            rows.write.format("noop").mode("overwrite").save()
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        if not self.upsert(rows, batch):
+            compute_replayed(rows)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in rows.columns if column not in self._keys))
         latest = rows.groupBy(*self._keys).agg(F.max_by(values, "batch").alias("latest"))
-        return latest.select(*self._keys, "latest.*").select(*rows.columns).where(self._kept)
+        return latest.select(*self._keys, "latest.*").select(*rows.columns)

@@ -2,39 +2,111 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from cartlens.functions.measures import gmv_or_zero, orders, views
+from cartlens.functions.measures import gmv, gmv_or_zero, is_behavior, orders, summed, units_sold, views
 from cartlens.operators.cleaning import clean
-from cartlens.streaming.job import StreamJob, each_batch
+from cartlens.operators.ranking import top_per_group
+from cartlens.plans.reports import DEFAULT_TOP_N, TOP_ITEMS
+from cartlens.schema import BUY
+from cartlens.streaming.job import StreamJob, compute_replayed, each_batch, is_first_batch_of_group, with_batch_time
 from cartlens.streaming.lateness import WatermarkedJob, event_count
 from cartlens.streaming.latest import LatestRows
-from cartlens.warehouse.dated_reports import DailyReport, Leaderboard
+from cartlens.warehouse.keyed_table import KeyedTable
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
 
+_DAYS = "event_date date, totals struct<events: bigint, pv: bigint, orders: bigint, gmv: double>, uv bigint"
+
 
 class LiveDailyReport(StreamJob):
-    """The daily report, in which a row corrects its own day however late it comes."""
+    """The daily report, in which a row corrects its own day however late it comes.
+
+    The state holds each date's running totals and the users seen on it, so a batch costs only its own rows.
+    """
+
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/report", StructType.fromDDL(_DAYS), self._fold)
+
+    @staticmethod
+    def _fold(changes: DataFrame) -> DataFrame:
+        """The latest totals are those with the most events, and new users add up."""
+        return changes.groupBy("event_date").agg(F.max("totals").alias("totals"), *summed("uv"))
+
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        if not self._table().upsert(self._fold(changes), batch):
+            compute_replayed(changes)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"main": each_batch(clean(self.deliveries()), DailyReport(self.spark, self.output).apply)}
+        is_whole_day = F.col("user_id").isNull()
+        totals = F.struct(event_count(), views().alias("pv"), orders().alias("orders"), gmv().alias("gmv"))
+        changes = (
+            with_batch_time(clean(self.deliveries()))
+            .withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
+            .groupBy("event_date", "user_id")
+            .agg(F.when(is_whole_day, totals).alias("totals"), is_first_batch_of_group().alias("is_new"))
+            .where(is_whole_day | F.col("is_new"))
+            .select("event_date", "totals", (~is_whole_day).cast("bigint").alias("uv"))
+        )
+        return {"main": each_batch(changes, self._store)}
 
     def result(self) -> DataFrame:
-        return DailyReport(self.spark, self.output).figures()
+        days = self._table().read()
+        return days.select("event_date", "totals.events", "totals.pv", "uv", "totals.orders", "totals.gmv")
 
 
+@dataclass(frozen=True)
 class LiveLeaderboard(StreamJob):
-    """Each day's ten best-selling items, refreshed after every batch."""
+    """Each day's ``top_n`` best-selling items, refreshed after every batch.
+
+    The state holds all items' running totals. A day's new board is the best of its old one and the items that
+    changed. Only if refunds leave a gap above its old last place are the day's other items read again.
+    """
+
+    top_n: int = DEFAULT_TOP_N
+
+    def _sales(self) -> DataFrame:
+        purchases = clean(self.deliveries().where(is_behavior(BUY))).groupBy("event_date", *TOP_ITEMS.keys)
+        return purchases.agg(units_sold().alias("sales_volume"), gmv().alias("gmv"))
+
+    def _totals(self) -> LatestRows:
+        return LatestRows(self.spark, f"{self.output}/totals", self._sales(), ["event_date", *TOP_ITEMS.keys])
+
+    def _board(self) -> LatestRows:
+        places = self._sales().select("event_date", F.lit(0).alias("item_rank"), *TOP_ITEMS.keys, *TOP_ITEMS.measures)
+        return LatestRows(self.spark, f"{self.output}/board", places, ["event_date", "item_rank"])
+
+    def _best(self, items: DataFrame, *tie_breakers: str) -> DataFrame:
+        return top_per_group(items, ["event_date"], [*TOP_ITEMS.order, *tie_breakers], self.top_n, "item_rank")
+
+    def _refresh(self, changed: DataFrame, batch: int) -> None:
+        totals, board = self._totals(), self._board()
+        changed.persist()
+        try:
+            dates = [date for (date,) in changed.select("event_date").distinct().collect()]
+            totals.upsert(changed, batch)
+            old = board.read().where(F.col("event_date").isin(dates))
+            unchanged = old.join(changed, ["event_date", *TOP_ITEMS.keys], "left_anti").drop("item_rank")
+            bars = old.where(F.col("item_rank") == self.top_n).drop("item_rank").withColumn("is_bar", F.lit(True))
+            new = self._best(changed.unionByName(unchanged).unionByName(bars, allowMissingColumns=True), "is_bar")
+            if gaps := [date for (date,) in new.where("is_bar").select("event_date").collect()]:
+                has_gap = F.col("event_date").isin(gaps)
+                new = new.where(~has_gap).drop("is_bar").unionByName(self._best(totals.read().where(has_gap)))
+            board.upsert(new, batch)
+        finally:
+            changed.unpersist()
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"main": each_batch(clean(self.deliveries()), Leaderboard(self.spark, self.output).apply)}
+        return {"main": each_batch(self._sales(), self._refresh)}
 
     def result(self) -> DataFrame:
-        return Leaderboard(self.spark, self.output).read()
+        return self._board().read()
 
 
 class CategoryWindows(WatermarkedJob):

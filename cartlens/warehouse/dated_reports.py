@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from cartlens import storage
 from cartlens.functions.measures import additive_totals, gmv, is_behavior, summed
-from cartlens.operators.cleaning import clean
 from cartlens.operators.ranking import top_per_group
 from cartlens.operators.subtotals import per_user
 from cartlens.plans.reports import DEFAULT_TOP_N, TOP_ITEMS
 from cartlens.schema import BUY, EVENT_SCHEMA
 from cartlens.scratch import output_folder
-from cartlens.sources.tables import load_events, load_next_delivery
+from cartlens.warehouse.deliveries import numbered_deliveries
 from cartlens.warehouse.ledger import Ledger
 from cartlens.warehouse.partitions import read_dates, replace_partitions, stored_dates
 
@@ -109,7 +108,9 @@ class Leaderboard(DatedReport):
 
 def daily_report_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the log's daily report, then rewrite only the days that the next delivery adds or corrects."""
-    report = DailyReport(spark, output or output_folder(spark, "daily-report"))
-    report.apply(load_events(spark, data_dir), delivery=0)
-    report.apply(clean(load_next_delivery(spark, data_dir)), delivery=1)
-    return report.changes(latest_delivery=1)
+    path = output or output_folder(spark, "daily-report")
+    history, arriving = numbered_deliveries(spark, data_dir, path)
+    report = DailyReport(spark, path)
+    report.apply(*history)
+    report.apply(*arriving)
+    return report.changes(arriving.number)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.measures import gmv, row_count
-from cartlens.operators.cleaning import clean, with_event_columns
+from cartlens.operators.cleaning import with_event_columns
 from cartlens.schema import EVENT_FIELDS, EVENT_SCHEMA, LOG_FIELDS
 from cartlens.scratch import output_folder
-from cartlens.sources.tables import load_events, load_next_delivery
+from cartlens.sources.tables import load_events
 from cartlens.storage import read_table
+from cartlens.warehouse.deliveries import numbered_deliveries
 from cartlens.warehouse.ledger import Ledger
 from cartlens.warehouse.partitions import dates_in, read_dates, replace_partitions
 
@@ -102,7 +103,7 @@ def event_table_backfill(spark: SparkSession, data_dir: str, output: str | None
 def event_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each event of the log once, merge in the next delivery, and tell per date what that changed."""
     path = output or output_folder(spark, "events")
-    arriving = clean(load_next_delivery(spark, data_dir))
-    merge_delivery(load_events(spark, data_dir), path, delivery=0)
-    merge_delivery(arriving, path, delivery=1)
-    return merge_outcome(arriving, path, delivery=1)
+    history, arriving = numbered_deliveries(spark, data_dir, path)
+    merge_delivery(history.events, path, history.number)
+    merge_delivery(arriving.events, path, arriving.number)
+    return merge_outcome(arriving.events, path, arriving.number)

@@ -9,6 +9,7 @@ from cartlens.plans.catalogue import current_listings
 from cartlens.schema import LISTING_SCHEMA
 from cartlens.scratch import output_folder
 from cartlens.sources.tables import load_listings
+from cartlens.warehouse.deliveries import fingerprint, number_for
 from cartlens.warehouse.keyed_table import KeyedTable
 
 FEED_BATCHES = 3
@@ -24,13 +25,17 @@ class ItemDimension:
         """Insert, update and withdraw items. Repeated changes and replayed batches change nothing."""
         self._table.upsert(current_listings(changes), batch)
 
-    def apply_feed(self, feed: DataFrame, batches: int = FEED_BATCHES) -> None:
-        """Load a whole feed into a new table, in ``batches`` equal ranges of ``change_id``."""
+    def apply_feed(self, feed: DataFrame) -> None:
+        """Apply a whole feed in equal ranges of ``change_id``, unless this table has had the very same feed.
+
+        A feed that has grown is applied anew, as its new changes need not have the highest ids.
+        """
         first, last = feed.agg(F.min("change_id"), F.max("change_id")).first()
         if first is None:
             return
-        width = (last - first) // batches + 1
-        for batch, start in enumerate(range(first, last + 1, width)):
+        width = (last - first) // FEED_BATCHES + 1
+        first_batch = FEED_BATCHES * number_for(feed.sparkSession, self._table.path, fingerprint(feed))
+        for batch, start in enumerate(range(first, last + 1, width), first_batch):
             self.apply(feed.where(F.col("change_id").between(start, min(start + width - 1, last))), batch)
 
     def read(self) -> DataFrame:

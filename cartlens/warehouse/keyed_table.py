@@ -1,66 +1,105 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost in proportion to the changes."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import count
+from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartlens.storage import empty_table
-from cartlens.warehouse.ledger import Ledger
+from cartlens import storage
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A run is merged with all newer ones once these hold this many times its bytes.
+MERGE_RATIO = 3
+
+
+@dataclass(frozen=True)
+class _Version:
+    """The table after a ``batch``: the folders of its ``runs`` from old to new, with their bytes."""
+
+    number: int = 0
+    batch: int | None = None
+    runs: dict[str, int] = field(default_factory=dict)
+    # The first and last of each stretch of batch numbers that was passed over.
+    skipped: list[list[int]] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as its latest snapshot plus the batches of changes since.
+    """A table with one row per key, stored as a few runs of changes that are folded when it is read.
+
+    ``fold`` reduces any mix of stored and changed rows to one row per key, and a key whose row satisfies
+    ``removed`` is not in the table. Each batch is written as a new run. Runs of similar size are merged, so
+    their number, and how often a row is written again, grow only with the logarithm of the table's size.
 
-    ``fold`` reduces any mix of stored and changed rows to one row per key. Every ``snapshot_every``-th
-    batch is folded into a new snapshot; the others cost only their own size. Readers see a batch once it
-    is in the ledger, so a stopped write is invisible. Folders before the latest snapshot are no longer
-    read and may be expired by the storage's retention rules.
+    Two small files take turns in naming the current runs, so a stopped write is invisible. A new run goes into
+    the first folder that neither names, which bounds the storage and leaves a reader one batch to finish in.
+    The table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     fold: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 1
+    removed: Column | None = None
 
     def upsert(self, changes: DataFrame, batch: int) -> bool:
-        """Apply ``changes``, one row per key, and tell whether the ``batch`` was new. Batch numbers must rise."""
-        ledger = Ledger(self.spark, self.path)
-        entries = ledger.entries()
-        applied = [int(entry.split("-")[0]) for entry in entries]
-        if batch in applied:
+        """Apply ``changes``, one row per key, and tell whether the ``batch`` was new. Batches rise from 0."""
+        versions = self._versions()
+        current = versions[-1]
+        if batch < 0 or any(first <= batch <= last for first, last in current.skipped):
+            raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {current.batch}")
+        expected = 0 if current.batch is None else current.batch + 1
+        if batch < expected:
             return False
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {applied[-1]}")
-
-        current = self._current(entries)
-        rows, kind = changes.select(*self.schema.names), _CHANGES
-        if not current:
-            kind = _SNAPSHOT
-        elif len(current) >= self.snapshot_every:
-            rows, kind = self.fold(self._load(current).union(rows)), _SNAPSHOT
-        entry = f"{batch:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{entry}")
-        ledger.record(entry)
+
+        in_use = {name for version in versions for name in version.runs}
+        free = (name for number in count() if (name := f"run-{number}") not in in_use)
+        runs = current.runs | self._write(changes, next(free))
+        if due := self._due_for_merging(runs):
+            # Rows that mark a removal must stay as long as an older run may hold their key.
+            merged = self._without_removed(self._load(due)) if len(due) == len(runs) else self._load(due)
+            runs = {name: size for name, size in runs.items() if name not in due} | self._write(merged, next(free))
+
+        skipped = current.skipped + [[expected, batch - 1]] * (batch > expected)
+        version = _Version(current.number + 1, batch, runs, skipped)
+        storage.write_file(self.spark, self._version_file(version.number % 2), json.dumps(asdict(version)).encode())
         return True
 
     def read(self) -> DataFrame:
-        current = self._current(Ledger(self.spark, self.path).entries())
-        if not current:
-            return empty_table(self.spark, self.schema)
-        return self._load(current) if len(current) == 1 else self.fold(self._load(current))
+        return self._without_removed(self._load(list(self._versions()[-1].runs)))
 
     @staticmethod
-    def _current(entries: list[str]) -> list[str]:
-        snapshots = [index for index, entry in enumerate(entries) if entry.endswith(_SNAPSHOT)]
-        return entries[snapshots[-1] :] if snapshots else []
+    def _due_for_merging(runs: dict[str, int]) -> list[str]:
+        names, sizes = list(runs), list(runs.values())
+        outgrown = (place for place, size in enumerate(sizes[:-1]) if MERGE_RATIO * size <= sum(sizes[place + 1 :]))
+        return names[next(outgrown, len(names)) :]
+
+    def _version_file(self, slot: int | str) -> str:
+        return f"{self.path}/_version-{slot}"
+
+    def _versions(self) -> list[_Version]:
+        """From old to new, starting with the empty table. A half-written file is passed over."""
+        versions = [_Version()]
+        for file in storage.glob(self.spark, self._version_file("?")):
+            with suppress(json.JSONDecodeError):
+                versions.append(_Version(**json.loads(storage.read_file(self.spark, file))))
+        return sorted(versions, key=attrgetter("number"))
+
+    def _write(self, rows: DataFrame, name: str) -> dict[str, int]:
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        return {name: storage.size_of(self.spark, f"{self.path}/{name}")}
+
+    def _load(self, runs: list[str]) -> DataFrame:
+        if not runs:
+            return storage.empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in runs))
+        return rows if len(runs) == 1 else self.fold(rows)
 
-    def _load(self, entries: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{entry}" for entry in entries))
+    def _without_removed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.removed is None else rows.where(~self.removed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,5 +30,11 @@ class Ledger:
     def record(self, entry: str) -> None:
         storage.write_file(self.spark, self._marker(entry))
 
+    def once(self, entry: str, step: Callable[[], None]) -> None:
+        """Run and record a ``step``, unless it is recorded already."""
+        if entry not in self:
+            step()
+            self.record(entry)
+
     def _marker(self, entry: str) -> str:
         return f"{self.table}/_complete/{entry}"

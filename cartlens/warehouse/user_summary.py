@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.measures import money, orders, row_count, summed
-from cartlens.operators.cleaning import clean
 from cartlens.scratch import output_folder
-from cartlens.sources.tables import load_events, load_next_delivery
+from cartlens.warehouse.deliveries import numbered_deliveries
 from cartlens.warehouse.keyed_table import KeyedTable
 
 # The amount is stored unrounded, so that rounding errors do not pile up over deliveries.
@@ -52,7 +51,8 @@ class UserSummary:
 
 def user_summary_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the summary of the log's users, upsert the next delivery into it, and return the table."""
-    summary = UserSummary(spark, output or output_folder(spark, "user-summary"))
-    summary.apply(load_events(spark, data_dir), delivery=0)
-    summary.apply(clean(load_next_delivery(spark, data_dir)), delivery=1)
+    path = output or output_folder(spark, "user-summary")
+    summary = UserSummary(spark, path)
+    for delivery in numbered_deliveries(spark, data_dir, path):
+        summary.apply(*delivery)
     return summary.read()

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlens import storage
 from cartlens.operators.cleaning import clean
 from cartlens.schema import DELIVERY_SCHEMA
 from cartlens.sql_specs import sql_spec
-from cartlens.warehouse.ledger import Ledger
 
 START = datetime(2025, 3, 3)
 HOUR = 3600
@@ -50,7 +50,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def stopped_before_recording() -> Iterator[None]:
     """The block dies when it has written its data but has not yet recorded it as complete."""
-    with patch.object(Ledger, "record", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with patch.object(storage, "write_file", side_effect=InterruptedError), pytest.raises(InterruptedError):
         yield
 
 
@@ -81,6 +81,11 @@ def at(second: float) -> datetime:
     return START + timedelta(seconds=second)
 
 
+def files_of(table: Path, day: int | None = None) -> set[Path]:
+    """Data files get new names whenever they are written."""
+    return set((table if day is None else table / f"event_date={at(day * DAY).date()}").rglob("part-*"))
+
+
 def action(
     second: int,
     user: str | None = "u1",

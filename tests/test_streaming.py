@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import timezone
+from functools import partial
 from pathlib import Path
 
+import pytest
+
 from cartlens.schema import DELIVERY_SCHEMA
 from cartlens.streaming.carts import CartToBuy, OpenCarts
 from cartlens.streaming.ingest import CsvIngest, Dedupe
-from cartlens.streaming.job import StreamJob
+from cartlens.streaming.job import ArrivalOrderError, StreamJob
 from cartlens.streaming.lateness import send_heartbeat
 from cartlens.streaming.reports import CategoryWindows, LiveDailyReport, LiveLeaderboard
 from cartlens.streaming.sessions import LiveSessions
 from tests import awkward
-from tests.support import DAY, HOUR, action, at, rows_of, sorted_rows, write_table
+from tests.support import DAY, HOUR, action, at, executed_plans, rows_of, sorted_rows, write_table
 
 
 def forget_last_commit(job: StreamJob) -> None:
@@ -70,6 +73,31 @@ def test_the_leaderboard_adds_up_purchases_of_different_batches(spark, tmp_path)
     assert sorted_rows(job.result().select("item_rank", "item_id", "gmv")) == [(1, "b", 20.0), (2, "a", 15.0)]
 
 
+def test_a_refund_brings_an_unchanged_item_onto_the_live_leaderboard(spark, tmp_path):
+    sales = [action(0, item=f"i{price}", behavior="buy", price=float(price)) for price in (1, 2, 3)]
+    refund = [action(1, item="i3", behavior="buy", price=-3.0), action(DAY, behavior="buy")]
+    job = feed(spark, tmp_path, partial(LiveLeaderboard, top_n=2), sales, refund)
+    assert [row[1:3] for row in sorted_rows(job.result())] == [(1, "i2"), (2, "i1"), (1, "i1")]
+
+
+@pytest.mark.parametrize("kind, stored", [(LiveDailyReport, "report"), (LiveLeaderboard, "totals")])
+def test_a_batch_does_not_read_its_days_earlier_totals(spark, tmp_path, kind, stored):
+    job = feed(spark, tmp_path, kind, [action(n, f"u{n}", f"i{n}", "buy", price=float(n)) for n in range(500)])
+    write_table(tmp_path / "inbox" / "next.parquet", [action(600, "u1", "i1", "buy", price=900.0)], DELIVERY_SCHEMA)
+    with executed_plans(spark) as plans:
+        job.run()
+    scanned = [line for plan in plans for line in plan.splitlines() if line.startswith("Location:")]
+    assert scanned and not any(f"output/{stored}" in line for line in scanned)
+    assert sorted_rows(job.result())[0][1:] in [(501, 0, 500, 501, 125650.0), (1, "i1", "toys", 2, 901.0)]
+
+
+@pytest.mark.parametrize("kind", [Dedupe, LiveSessions])
+def test_a_file_that_lands_behind_the_watermark_stops_the_job(spark, tmp_path, kind):
+    with pytest.raises(ArrivalOrderError):
+        feed(spark, tmp_path, kind, [action(2 * DAY)], [action(3 * DAY)], [action(0, "held back")])
+    assert spark.streams.active == []
+
+
 def test_a_row_counts_in_four_windows_that_exclude_their_end(spark, tmp_path):
     job = feed(spark, tmp_path, CategoryWindows, [action(900)], [action(899, behavior="buy", delay=HOUR)])
     assert sorted_rows(job.result().select("window_start", "pv", "orders")) == [
@@ -103,7 +131,7 @@ def test_carts_match_each_purchase_of_the_following_hour(spark, tmp_path):
 
 
 def test_event_time_and_not_arrival_decides_what_is_in_a_cart(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cartlens.streaming.latest.SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr("cartlens.warehouse.keyed_table.MERGE_RATIO", 0)
     first = [action(50, item=item, behavior="cart") for item in ("bought", "kept", "back")]
     second = [action(time, item=item, behavior="buy") for time, item in ((50, "bought"), (49, "kept"), (60, "back"))]
     third = [action(time, item=item, behavior="cart", quantity=3) for time, item in ((40, "bought"), (70, "back"))]

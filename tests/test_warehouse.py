@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 from datetime import timezone
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from cartlens.schema import LISTING_SCHEMA
-from cartlens.warehouse.dated_reports import DailyReport, Leaderboard
-from cartlens.warehouse.event_table import backfill, merge_delivery
+from cartlens.schema import DELIVERY_SCHEMA, LISTING_SCHEMA
+from cartlens.warehouse.dated_reports import DailyReport, Leaderboard, daily_report_refresh
+from cartlens.warehouse.dimensional_model import DimensionalModel
+from cartlens.warehouse.event_table import backfill, event_table_merge, merge_delivery
 from cartlens.warehouse.item_dimension import ItemDimension
-from cartlens.warehouse.user_summary import UserSummary
-from tests.support import DAY, action, at, events_of, frame, rows_of, sorted_rows, stopped_before_recording
-
-
-def files_of(table: Path, day: int | None = None) -> set[Path]:
-    """Data files get new names whenever they are written."""
-    return set((table if day is None else table / f"event_date={at(day * DAY).date()}").rglob("part-*"))
+from cartlens.warehouse.keyed_table import KeyedTable
+from cartlens.warehouse.user_summary import UserSummary, user_summary_upsert
+from tests.support import (
+    DAY,
+    action,
+    at,
+    events_of,
+    files_of,
+    frame,
+    rows_of,
+    sorted_rows,
+    stopped_before_recording,
+    write_table,
+)
 
 
 def test_backfill_keeps_complete_dates_and_replaces_half_written_ones(spark, tmp_path):
@@ -104,3 +112,64 @@ def test_a_back_dated_change_does_not_revive_a_withdrawn_item(spark, tmp_path):
         dimension.apply(frame(spark, [change], LISTING_SCHEMA), number)
         on_sale.append(rows_of(dimension.read().select("change_id")))
     assert on_sale == [[(0,)], [], [], [(3,)]]
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [(user_summary_upsert, "events"), (daily_report_refresh, "events"), (event_table_merge, "rows_after")],
+)
+def test_a_store_takes_a_new_delivery_knows_an_old_one_and_refuses_another_history(spark, tmp_path, job, column):
+    def events_after(history: list[int], delivery: list[int]) -> list[tuple]:
+        for table, seconds in (("user_behavior", history), ("behavior_delta", delivery)):
+            write_table(tmp_path / f"{table}.parquet", map(action, seconds), DELIVERY_SCHEMA)
+        return rows_of(job(spark, str(tmp_path), str(tmp_path / "store")).select(column))
+
+    assert [events_after([0], delivery) for delivery in ([1], [2, 3], [3, 2])] == [[(2,)], [(4,)], [(4,)]]
+    with pytest.raises(ValueError, match="another history"):
+        events_after([0, 9], [2, 3])
+
+
+def test_a_grown_feed_is_applied_also_below_its_highest_id(spark, tmp_path):
+    dimension, now = ItemDimension(spark, str(tmp_path)), at(0).replace(tzinfo=timezone.utc)
+    for numbers in (range(3, 9), range(9), range(9)):
+        changes = [(number, f"i{number}", now, True, "toys", 1.0, None) for number in numbers]
+        dimension.apply_feed(frame(spark, changes, LISTING_SCHEMA))
+        assert dimension.read().count() == len(numbers)
+
+
+def test_many_small_upserts_leave_a_large_table_alone_and_few_files(spark, tmp_path):
+    base = spark.range(200_000, numPartitions=1)
+    table = KeyedTable(spark, str(tmp_path), base.schema, lambda rows: rows.distinct())
+    table.upsert(base, 0)
+    first_files, written = files_of(tmp_path), {}
+    for batch in range(1, 41):
+        table.upsert(spark.range(-500 * batch, -500 * (batch - 1), numPartitions=1), batch)
+        written |= {file: pq.ParquetFile(file).metadata.num_rows for file in files_of(tmp_path) - first_files}
+    assert first_files < files_of(tmp_path) and sum(written.values()) <= 4 * 40 * 500
+    assert len(list(tmp_path.glob("[!.]*"))) <= 15
+    assert table.read().count() == 220_000
+
+
+def test_a_half_written_version_file_is_passed_over(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct())
+    table.upsert(spark.range(2), 0)
+    (tmp_path / "_version-0").write_text('{"number": 2, "ba')
+    assert table.read().count() == 2
+    assert table.upsert(spark.range(3), 1) and table.read().count() == 3
+
+
+def test_dimension_keys_last_and_a_stopped_load_doubles_nothing(spark, tmp_path):
+    model = DimensionalModel(spark, str(tmp_path))
+    model.load(events_of(spark, [action(0, "m"), action(0, "z")]), 1)
+    arriving = events_of(spark, [action(1, "a"), action(1, "z")])
+
+    with stopped_before_recording():
+        model.load(arriving, 3)
+    assert model.facts().count() == model.dimension("user").count() == 2
+    model.load(arriving, 3)
+    model.load(arriving, 3)
+
+    assert sorted_rows(model.dimension("user")) == [("a", 3, 3), ("m", 1, 1), ("z", 2, 1)]
+    assert sorted_rows(model.facts().select("user_key", "item_key")) == [(1, 1), (2, 1), (2, 1), (3, 1)]
+    with pytest.raises(ValueError, match="too late"):
+        model.load(arriving, 2)
