@@ -27,7 +27,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for name, job in COMMANDS.items():
         job.add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__))
     options = parser.parse_args(argv)
-    with job_session(f"cartlens {options.command}", spark, hive=getattr(options, "hive", False)) as session:
+    hive = options.command == "statistics" and statistics.needs_hive(options)
+    with job_session(f"cartlens {options.command}", spark, hive=hive) as session:
         COMMANDS[options.command].execute(session, options)
 
 

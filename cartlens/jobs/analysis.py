@@ -15,6 +15,7 @@ from cartlens.plans import (
     browsing,
     catalogue,
     charts,
+    drift,
     estimates,
     growth,
     journeys,
@@ -25,9 +26,9 @@ from cartlens.plans import (
     trends,
     visits,
 )
-from cartlens.sinks.console import preview
+from cartlens.sinks.console import PREVIEW_ROWS, preview
 from cartlens.sources import csv_checks, star_schema, tables
-from cartlens.warehouse import dated_reports, event_table, item_dimension, user_summary
+from cartlens.warehouse import dated_reports, dimensional_model, event_table, item_dimension, upkeep, user_summary
 
 # Each takes a session and the folder of the tables.
 ANALYSES = {
@@ -59,6 +60,8 @@ ANALYSES = {
         dated_reports.daily_report_refresh,
         demand.category_gmv_forecast,
         demand.price_demand_fit,
+        dimensional_model.dimensional_model_job,
+        drift.delivery_drift_check,
         embeddings.item_embeddings,
         estimates.approx_heavy_hitters,
         estimates.approx_order_value_quantiles,
@@ -108,10 +111,13 @@ ANALYSES = {
         trends.category_daily_trend,
         trends.category_traffic_anomalies,
         trends.weekday_hour_grid,
+        upkeep.dormant_user_erasure,
+        upkeep.event_table_compaction,
         user_summary.user_summary_upsert,
         visits.behavior_transitions,
         visits.burst_users,
         visits.daily_visit_report,
+        visits.peak_concurrency,
         visits.user_sessions,
     )
 }
@@ -123,6 +129,7 @@ def add_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of the analyses below")
     parser.add_argument("--data", required=True, help="folder that holds user_behavior.parquet and the other tables")
     parser.add_argument("--output", help="new Parquet folder for the whole result; without it the first rows print")
+    parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to print, or 0 for all")
     parser.add_argument("--store", help="folder for the tables that the analysis keeps; name it again to resume")
 
 
@@ -134,4 +141,4 @@ def execute(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        preview({options.name: result})
+        preview({options.name: result}, options.rows or None)

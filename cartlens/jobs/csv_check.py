@@ -5,20 +5,26 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from cartlens.sinks.console import preview
+from cartlens.scratch import materialize
+from cartlens.sinks.console import PREVIEW_ROWS, preview
 from cartlens.sources.csv_checks import audit_files, load_with_quarantine
 from cartlens.sources.csv_log import read_lines
 
 
 def add_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="CSV file or folder, as a path or URI")
-    parser.add_argument("--output", help="folder for the two tables; without it the files are only audited")
+    parser.add_argument("--output", help="folder for the audit and the two tables; without it the whole audit prints")
 
 
 def execute(spark: SparkSession, options: Namespace) -> None:
     lines = read_lines(spark, options.input)
-    findings = {"files": audit_files(lines).orderBy("header_ok", "file_name")}
-    if options.output:
-        findings["rejected"] = load_with_quarantine(lines, options.output).groupBy("reason").count().orderBy("reason")
-    preview(findings)
+    audit = materialize(audit_files(lines))
+    faulty_first = audit.orderBy("header_ok", (F.col("short_lines") + F.col("long_lines")).desc(), "file_name")
+    if not options.output:
+        preview({"files": faulty_first})
+        return
+    audit.write.mode("overwrite").parquet(f"{options.output}/audit")
+    rejected = load_with_quarantine(lines, options.output).groupBy("reason").count().orderBy("reason")
+    preview({"files": faulty_first, "rejected": rejected}, PREVIEW_ROWS)

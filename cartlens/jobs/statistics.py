@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.operators.cleaning import clean
 from cartlens.plans.reports import DEFAULT_TOP_N, build_standard_reports
 from cartlens.sinks import files
-from cartlens.sinks.catalog import DEFAULT_DATABASE, write_catalog
-from cartlens.sinks.console import PREVIEW_ROWS, preview
+from cartlens.sinks.catalog import DEFAULT_DATABASE, register_views, write_catalog
+from cartlens.sinks.console import preview
 from cartlens.sinks.database import Database
 from cartlens.sources.csv_log import read_csv_log
 
@@ -26,15 +26,17 @@ def run(
     save: bool = True,
     catalog: str | None = DEFAULT_DATABASE,
     database: Database = Database(),
-    preview_rows: int = PREVIEW_ROWS,
+    preview_rows: int | None = None,
 ) -> dict[str, DataFrame]:
     """Build the reports of a raw ``log`` in one scan, send them to the chosen sinks and return them.
 
     Every sink replaces what it finds, so the job can simply be run again after any stop. Catalog tables
     are backed by the Parquet folders, which are therefore written with ``catalog`` even without ``save``.
+    For the rest of the session, each report is also the temporary view ``tmp_<report>``.
     """
     reports = build_standard_reports(clean(log), top_n)
     preview(reports, preview_rows)
+    register_views(reports)
     if catalog:
         write_catalog(log.sparkSession, reports, output, catalog)
     elif save:
@@ -50,9 +52,10 @@ def add_options(parser: ArgumentParser) -> None:
     add("--input", default="data/user_behavior.csv", help="CSV file or folder, as a path or URI")
     add("--output", default="output/statistics", help="folder for the reports, as a path or URI")
     add("--top-n", type=int, default=DEFAULT_TOP_N, help="length of the top items report")
-    add("--preview-rows", type=int, default=PREVIEW_ROWS, help="rows to print per report")
+    add("--preview-rows", type=int, help="rows to print per report; all by default")
     add("--no-save", action="store_true", help="do not publish Parquet and CSV folders")
-    add("--no-hive", dest="hive", action="store_false", help="do not publish catalog tables")
+    add("--no-hive", action="store_true", help="neither use Hive nor publish catalog tables")
+    add("--session-catalog", action="store_true", help="publish catalog tables without Hive, for this session only")
     add("--catalog-database", default=DEFAULT_DATABASE, help="catalog database for the tables")
     add("--database-url", "--sqlserver-url", default="", help="JDBC URL; without one nothing is exported")
     add("--database-user", "--sqlserver-user", default="")
@@ -60,6 +63,10 @@ def add_options(parser: ArgumentParser) -> None:
     add("--database-driver", default="", help="JDBC driver class, if the URL is not enough to find it")
 
 
+def needs_hive(options: Namespace) -> bool:
+    return not (options.no_hive or options.session_catalog)
+
+
 def execute(spark: SparkSession, options: Namespace) -> None:
     password = options.database_password or os.environ.get(PASSWORD_VARIABLE, "")
     run(
@@ -67,7 +74,7 @@ def execute(spark: SparkSession, options: Namespace) -> None:
         options.output,
         top_n=options.top_n,
         save=not options.no_save,
-        catalog=options.catalog_database if options.hive else None,
+        catalog=options.catalog_database if options.session_catalog or not options.no_hive else None,
         database=Database(options.database_url, options.database_user, password, options.database_driver),
         preview_rows=options.preview_rows,
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_behavior, money, row_count, summed
-from cartlens.functions.times import event_second, floor_div, utc_date
+from cartlens.functions.times import HOUR, event_second, floor_div, utc_date
+from cartlens.operators.ordered import running_sum, scan_in_order
 from cartlens.operators.skew import by_key_size, skew_join
 from cartlens.operators.timeline import time_slices
 from cartlens.schema import BEHAVIORS, BUY, VIEW
@@ -87,10 +88,14 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     )
 
 
+def _visit_totals(events: DataFrame, gap: int) -> DataFrame:
+    """The span and the additive measures of each visit, for which its items need not be shuffled."""
+    return _numbered_slots(_slot_actions(events, gap), gap).groupBy(*_VISIT).agg(*_merged())
+
+
 def visits_per_day(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """By the date they start on: visits, the shares with a single action and with a purchase, depth and length."""
-    visits = _numbered_slots(_slot_actions(events, gap), gap).groupBy(*_VISIT).agg(*_merged())
-    return visits.groupBy(utc_date(F.col("start_ts")).alias("event_date")).agg(
+    return _visit_totals(events, gap).groupBy(utc_date(F.col("start_ts")).alias("event_date")).agg(
         row_count().alias("visits"),
         (F.count_if(F.col("events") == 1) / row_count()).alias("bounce_rate"),
         (F.count_if(F.col("orders") > 0) / row_count()).alias("purchase_rate"),
@@ -99,6 +104,38 @@ def visits_per_day(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFra
     )
 
 
+def open_visits(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """For each clock hour of the log: the visits open in it, the most at once and when, and the mean number.
+
+    Visits are reduced to how many open and close in each second, so the sweep is bounded by the clock.
+    """
+    start, end = F.unix_seconds("start_ts"), F.unix_seconds("end_ts")
+    edges = F.array(
+        F.struct(start.alias("second"), F.lit(1).alias("opened"), F.lit(1).alias("change")),
+        F.struct((end + 1).alias("second"), F.lit(0).alias("opened"), F.lit(-1).alias("change")),
+    )
+    totals = summed("opened", "change")
+    changes = materialize(_visit_totals(events, gap).select(F.inline(edges)).groupBy("second").agg(*totals))
+    first, last = changes.agg(F.min("second"), F.max("second") - 1).first()
+    span = (0, 0) if first is None else (first // HOUR * HOUR, (last // HOUR + 1) * HOUR)
+    hour_starts = events.sparkSession.range(*span, HOUR).select("id", F.lit(0), F.lit(0))
+    moments = materialize(changes.where(F.col("second") < span[1]).union(hour_starts).groupBy("second").agg(*totals))
+
+    into_hour, is_first = F.pmod("second", F.lit(HOUR)), F.col("second") % HOUR == 0
+    peak = F.max(F.struct("open", (-F.col("second")).alias("earliness")))
+    open_seconds = F.when(is_first, F.col("open")).otherwise(F.col("change")) * (HOUR - into_hour)
+    return (
+        scan_in_order(moments, [], ["second"], open=running_sum(F.col("change")))
+        .groupBy(F.timestamp_seconds(F.col("second") - into_hour).alias("hour_start"))
+        .agg(
+            F.sum(F.when(is_first, F.col("open")).otherwise(F.col("opened"))).alias("sessions"),
+            peak["open"].alias("peak_sessions"),
+            F.when(peak["open"] > 0, F.timestamp_seconds(-peak["earliness"])).alias("peak_ts"),
+            (F.sum(open_seconds) / HOUR).alias("mean_sessions"),
+        )
+    )
+
+
 def transitions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often each behaviour leads to each other or to ``exit``, and after how many seconds.
 
@@ -182,6 +219,11 @@ def daily_visit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits_per_day(load_events(spark, data_dir))
 
 
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits are under way at once in every hour, for planning capacity and support staff."""
+    return open_visits(load_events(spark, data_dir))
+
+
 def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users do next after each kind of action, leaving included: the data of a flow diagram."""
     return transitions(load_events(spark, data_dir))

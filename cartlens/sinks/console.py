@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 PREVIEW_ROWS = 100
+# The most rows that Spark lets one show.
+_ALL_ROWS = 2**31 - 1
 
 
-def preview(reports: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> None:
-    """Print the first ``rows`` rows of each report under its name, with no cell cut short."""
+def preview(reports: Mapping[str, DataFrame], rows: int | None = None) -> None:
+    """Print each report, or only its first ``rows`` rows, under its name and with no cell cut short."""
     for name, report in reports.items():
         print(f"\n# {name}")
-        report.show(rows, truncate=False)
+        report.show(_ALL_ROWS if rows is None else rows, truncate=False)

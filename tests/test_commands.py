@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -16,6 +17,7 @@ from cartlens.sinks.files import read_csv
 from cartlens.streaming.ingest import CsvIngest
 from cartlens.warehouse.dated_reports import DailyReport
 from cartlens.warehouse.user_summary import UserSummary
+from tests import awkward
 from tests.support import rows_of, sorted_rows
 from tests.worked_example import REPORTS, SPREADSHEETS
 
@@ -48,17 +50,44 @@ def test_statistics_can_just_print(spark, example_log, tmp_path, capsys):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_statistics_reruns_in_a_new_process_over_a_persistent_catalog(example_log, tmp_path):
-    settings = f"--master local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={tmp_path}/shared"
+def run_in_new_process(folder: Path, *arguments: str) -> str:
+    settings = f"--master local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={folder}/shared"
     root = Path(cartlens.__file__).parents[1]
-    variables = {"PYTHONPATH": str(root), "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"}
+    variables = os.environ | {"PYTHONPATH": str(root), "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"}
+    return subprocess.check_output([sys.executable, *arguments], cwd=folder, env=variables, text=True, timeout=300)
+
+
+def test_statistics_reruns_in_a_new_process_over_a_persistent_catalog(example_log, tmp_path):
     for _ in range(2):
-        command = [sys.executable, "-m", "cartlens", "statistics", "--input", example_log, "--output", "reports"]
-        subprocess.run(command, cwd=tmp_path, env=os.environ | variables, check=True, timeout=300)
+        run_in_new_process(tmp_path, "-m", "cartlens", "statistics", "--input", example_log, "--output", "reports")
     assert (tmp_path / "metastore_db").is_dir()
     assert len(list(tmp_path.glob("reports/*/*/part-*"))) == 2 * len(REPORTS)
 
 
+# Runs the command, and looks into its session before that ends.
+INSPECTED_RUN = """
+from cartlens.__main__ import main
+from cartlens.jobs import publishing, statistics
+
+def execute(spark, options, job=statistics.execute):
+    job(spark, options)
+    kinds = [row.kind for row in publishing.queryable_reports(spark).collect() if row.row_count]
+    level = spark._jvm.org.apache.logging.log4j.LogManager.getRootLogger().getLevel()
+    print(spark.conf.get("spark.sql.catalogImplementation"), level, kinds.count("external"), kinds.count("temporary"))
+
+statistics.execute = execute
+main()
+"""
+
+
+def test_a_new_process_without_hive_publishes_tables_and_views_over_old_files(spark, example_log, tmp_path):
+    command = ["statistics", "--input", example_log, "--output", str(tmp_path / "reports")]
+    main([*command, "--no-hive"], spark)
+    printed = run_in_new_process(tmp_path, "-c", INSPECTED_RUN, *command, "--session-catalog")
+    assert printed.splitlines()[-1] == "in-memory WARN 6 6"
+    assert not (tmp_path / "metastore_db").exists()
+
+
 def test_localized_tables_are_spreadsheets_with_a_byte_order_mark(spark, example_log, tmp_path):
     (tmp_path / "整体统计.csv").write_text("a longer table from an earlier run\n" * 20)
     charts = tmp_path / "charts"
@@ -77,6 +106,16 @@ def test_check_csv_quarantines_the_incomplete_lines(spark, example_log, tmp_path
     assert sorted_rows(rejected) == [(11, "bad_time"), (12, "missing_user_id")]
 
 
+def test_check_csv_reports_on_every_file_and_the_faulty_first(spark, tmp_path, capsys):
+    files = {f"file-{number:03d}.csv": [awkward.HEADER] for number in range(120)}
+    files["file-119.csv"].append("too,short")
+    command = ["check-csv", "--input", str(awkward.write_csv_files(tmp_path / "export", files))]
+    main(command, spark)
+    assert re.findall(r"file-\d+\.csv", capsys.readouterr().out) == ["file-119.csv", *list(files)[:-1]]
+    main([*command, "--output", str(tmp_path)], spark)
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == 120
+
+
 def test_a_delivery_loaded_twice_counts_once(spark, example_log, tmp_path):
     for _ in range(2):
         main(["load-delivery", "--input", example_log, "--warehouse", str(tmp_path), "--delivery", "1"], spark)
