@@ -13,11 +13,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
 from cartlens.llm.chunks import SPLIT_PATTERN, ChunkEncoder
-from cartlens.llm.ragged import Ragged, offsets_of, ranges
+from cartlens.llm.ragged import Ragged, ranges
 from cartlens.llm.workers import map_column, share
 
 # From this many pieces of similar length on, their trees are stacked and advanced together.
@@ -42,13 +43,13 @@ class Vocabulary(ChunkEncoder):
     """Encodes and decodes batches within one task."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+        super().__init__(Ragged.of_bytes(self._tokens).lengths)
         pairs = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
@@ -65,23 +66,22 @@ class Vocabulary(ChunkEncoder):
             raise IndexError("an id is not in the vocabulary")
         return Ragged.of_bytes(tokens).joined(ids.offsets)
 
-    def encode_chunks(self, chunks: list[str]) -> Ragged:
-        matches = list(map(_SPLIT.findall, chunks))
-        pieces = [piece.encode() for found in matches for piece in found]
-        return self._encode_pieces(pieces).joined(offsets_of([len(found) for found in matches]))
+    def encode_plainly(self, texts: list[str]) -> Ragged:
+        matches = pa.array(map(_SPLIT.findall, texts), pa.list_(pa.large_binary()))
+        return self._encode_pieces(matches.flatten()).joined(matches.offsets.to_numpy())
 
-    def _encode_pieces(self, pieces: list[bytes]) -> Ragged:
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """Each token is written at the position of its first byte. A piece that is a token needs no merges."""
-        data = Ragged.of_bytes(pa.array(pieces, pa.large_binary()))
+        data = Ragged.of_bytes(pieces)
         ids = np.full(len(data.values), _MERGED, np.int32)
-        ids[data.offsets[:-1]] = whole = np.array([self._ranks.get(piece, _MERGED) for piece in pieces], np.int32)
+        ids[data.offsets[:-1]] = whole = pc.index_in(pieces, self._tokens).fill_null(_MERGED).to_numpy()
         depths = np.where(whole == _MERGED, np.ceil(np.log2(data.lengths)), 0).astype(int)
         for depth in np.unique(depths[depths > 0]).tolist():
             rows = np.flatnonzero(depths == depth)
             if len(rows) >= PIECES_PER_STACK:
                 merged = self._merge_stack(data.take(rows), depth)
             else:
-                merged = [token for row in rows for token in self._merge(pieces[row], depth)]
+                merged = [token for row in rows for token in self._merge(data[row].tobytes(), depth)]
             ids[ranges(data.offsets[rows], data.lengths[rows])] = merged
         return Ragged(ids, data.offsets).where(ids != _MERGED)
 

@@ -10,18 +10,22 @@ from __future__ import annotations
 
 import string
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from cartlens.llm.ragged import Ragged
+from cartlens.llm.ragged import Ragged, offsets_of
+from cartlens.llm.shingles import hash_spans
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many chunks of at most this many characters, in about 100 MB.
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_LENGTH = 24
+# A worker remembers chunks and their ids up to this many bytes, and finds them through a table of this many slots.
+REMEMBERED_BYTES = 32 << 20
+_SLOTS = 1 << 22
+_CHUNKS_PER_TEXT = 64
 
 _OTHER, _SPACE, _PUNCTUATION, _ALPHANUMERIC, _WIDE = range(5)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -33,45 +37,63 @@ _KINDS[128:] = _WIDE
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
-def cut_into_chunks(texts: Ragged) -> Ragged:
-    """The same bytes in shorter rows. Where it is in doubt whether a cut is safe, none is made."""
-    kinds = _KINDS[texts.values]
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether UTF-8 may be cut before each byte, and at its end. Where that is in doubt, it may not."""
+    kinds = _KINDS[data]
     before, after = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(kinds) + 1, bool)
     cuts[1:-1] = (after == _SPACE) & (before > _SPACE) | (after == _PUNCTUATION) & (before == _ALPHANUMERIC)
     after_wide = np.flatnonzero(cuts[1:-1] & (before == _WIDE)) + 1
-    cuts[after_wide] = ~_IN_WIDE_SPACE[texts.values[after_wide - 2]]
-    cuts[texts.offsets] = True
-    return Ragged(texts.values, np.flatnonzero(cuts))
+    cuts[after_wide] = ~_IN_WIDE_SPACE[data[after_wide - 2]]
+    return cuts
 
 
 class ChunkEncoder(ABC):
-    """Encodes whole texts through ``encode_chunks``, which sees only chunks that are not yet remembered."""
+    """Encodes whole texts through ``encode_plainly``, which sees only chunks that are not yet remembered."""
 
-    def __init__(self) -> None:
-        self._remembered: dict[str, bytes] = {}
+    def __init__(self, token_bytes: np.ndarray) -> None:
+        """``token_bytes`` holds the number of bytes that each id stands for."""
+        self._token_bytes = token_bytes
+        # No chunk is empty, so an empty one can stand in the slots that are not in use.
+        self._chunks, self._ids = pa.array([b""], pa.large_binary()), Ragged.of_rows([[]], np.int32)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return np.zeros(_SLOTS, np.int32)
 
     @abstractmethod
-    def encode_chunks(self, chunks: list[str]) -> Ragged:
-        """The 32-bit ids of each chunk."""
+    def encode_plainly(self, texts: list[str]) -> Ragged:
+        """The 32-bit ids of each text."""
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; none for a null."""
         whole = Ragged.of_bytes(texts)
-        chunks = cut_into_chunks(whole)
+        cuts = _safe_cuts(whole.values)
+        cuts[whole.offsets] = True
+        chunks = Ragged(whole.values, np.flatnonzero(cuts))
         coded = chunks.to_binary().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = self._look_up(distinct).take(coded.indices.to_numpy())
+        ids = self._look_up(coded.dictionary).take(coded.indices.to_numpy())
         return ids.joined(np.searchsorted(chunks.offsets, whole.offsets))
 
-    def _look_up(self, chunks: list[str]) -> Ragged:
-        packed = list(map(self._remembered.get, chunks))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self.encode_chunks([chunks[place] for place in missing]).to_binary()
-        has_room = len(self._remembered) < REMEMBERED_CHUNKS
-        for place, ids in zip(missing, encoded.to_numpy(zero_copy_only=False)):
-            packed[place] = ids
-            if has_room and len(chunks[place]) <= REMEMBERED_LENGTH:
-                self._remembered[chunks[place]] = ids
-        raw = Ragged.of_bytes(pa.array(packed, pa.large_binary()))
-        return Ragged(raw.values.view(np.int32), raw.offsets // 4)
+    def _look_up(self, chunks: pa.Array) -> Ragged:
+        """The ids of distinct chunks. A hash only suggests a remembered chunk; its bytes are then compared."""
+        data = Ragged.of_bytes(chunks)
+        slots = hash_spans(data.values, data.offsets[:-1], data.offsets[1:]) % _SLOTS
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks).to_numpy(zero_copy_only=False))
+        unclaimed = missing[entries[missing] == 0]
+        entries[missing] = len(self._chunks) + np.arange(len(missing))
+
+        ids = self._ids.followed_by(self._encode_together(Ragged.of_bytes(chunks.take(missing))))
+        if self._chunks.nbytes + ids.values.nbytes < REMEMBERED_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks.take(missing)]), ids
+            self._slots[slots[unclaimed]] = entries[unclaimed]
+        return ids.take(entries)
+
+    def _encode_together(self, chunks: Ragged) -> Ragged:
+        """To save calls, chunks that meet at a safe cut are encoded as one text and parted again by their bytes."""
+        is_break = ~_safe_cuts(chunks.values)[chunks.offsets]
+        is_break[::_CHUNKS_PER_TEXT] = True
+        texts = chunks.joined(np.flatnonzero(is_break)).to_binary().cast(pa.large_string())
+        ids = self.encode_plainly(texts.to_pylist()).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunks.offsets))

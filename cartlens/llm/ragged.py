@@ -85,8 +85,12 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
     def take(self, rows: np.ndarray) -> Ragged:
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        starts = self.offsets[rows]
+        lengths = self.offsets[1:][rows] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+
+    def followed_by(self, more: Ragged) -> Ragged:
+        return Ragged(np.append(self.values, more.values), np.append(self.offsets, more.offsets[1:] + self.offsets[-1]))
 
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the values to ``keep``."""

@@ -26,15 +26,9 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def _hash_runs(texts: Ragged, in_word: np.ndarray) -> Ragged:
-    """One hash for each run of bytes that are ``in_word``, reading eight bytes at a time."""
-    inside = np.concatenate([[False], in_word[texts.values], [False]])
-    continues = inside[:-1] & inside[1:]
-    continues[texts.offsets] = False
-    starts, ends = np.flatnonzero(inside[1:] & ~continues), np.flatnonzero(inside[:-1] & ~continues)
-
-    padded = np.concatenate([texts.values, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(texts.values), "<u8", padded, strides=1)
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each non-empty ``data[start:end]``, reading eight bytes at a time."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
 
     def hash_parts(at: np.ndarray, left: np.ndarray) -> np.ndarray:
         return mix(mix(eight_bytes_at[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.astype(np.uint64))
@@ -44,7 +38,16 @@ def _hash_runs(texts: Ragged, in_word: np.ndarray) -> Ragged:
     more = (ends[long] - starts[long] - 1) // 8
     at = np.repeat(starts[long], more) + 8 * ranges(1, more)
     hashes[long] += Ragged(at, offsets_of(more)).sums(hash_parts(at, np.repeat(ends[long], more) - at))
-    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+    return hashes
+
+
+def _hash_runs(texts: Ragged, in_word: np.ndarray) -> Ragged:
+    """One hash for each run of bytes that are ``in_word``."""
+    inside = np.concatenate([[False], in_word[texts.values], [False]])
+    continues = inside[:-1] & inside[1:]
+    continues[texts.offsets] = False
+    starts, ends = np.flatnonzero(inside[1:] & ~continues), np.flatnonzero(inside[:-1] & ~continues)
+    return Ragged(hash_spans(texts.values, starts, ends), np.searchsorted(starts, texts.offsets))
 
 
 def spaced_words(texts: pa.Array) -> Ragged:

@@ -24,7 +24,6 @@ from cartlens.operators.ordered import running_sum, scan_in_order
 from cartlens.scratch import materialize
 
 STORE_SCHEMA = "doc_id bigint, ids array<int>"
-_CHUNKS_PER_CALL = 2000
 
 
 @dataclass(frozen=True)
@@ -53,10 +52,12 @@ class LibraryEncoder(ChunkEncoder):
     """A tokenizer of the ``tokenizers`` library, for which the spellings of special tokens are ordinary text."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        super().__init__()
         self._tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A byte-level vocabulary spells each byte as one character.
+        spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        super().__init__(np.array([len(spelling or "") for spelling in spellings]))
         splitter = tokenizer.pre_tokenizer
         self._splits_by_pattern = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -66,17 +67,17 @@ class LibraryEncoder(ChunkEncoder):
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
 
-    def encode_chunks(self, chunks: list[str]) -> Ragged:
+    def encode_plainly(self, texts: list[str]) -> Ragged:
         # This switch is not part of a pickled tokenizer.
         self._tokenizer.encode_special_tokens = True
-        calls = (chunks[start : start + _CHUNKS_PER_CALL] for start in range(0, len(chunks), _CHUNKS_PER_CALL))
-        batches = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return Ragged.of_rows([encoding.ids for batch in batches for encoding in batch], np.int32)
+        # Batches of one keep the library on the one core that a task has.
+        batches = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        return Ragged.of_rows([encoding.ids for (encoding,) in batches], np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._splits_by_pattern:
             return super().encode(texts)
-        return self.encode_chunks([text or "" for text in texts.to_pylist()])
+        return self.encode_plainly([text or "" for text in texts.to_pylist()])
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, end_id: int) -> Column:

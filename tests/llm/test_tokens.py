@@ -61,13 +61,16 @@ def test_chunks_encode_like_whole_texts(texts):
 def test_both_kinds_of_tree_merge_the_leftmost_lowest_pair(monkeypatch, name, pieces_per_stack):
     monkeypatch.setattr(bpe, "PIECES_PER_STACK", pieces_per_stack)
     texts = [unit * count for unit in ("a", "ab", ".", "0", "é", "漢", " ") for count in range(1, 70)] + [prose(500, 3)]
-    ids = vocabulary(name).encode_chunks(texts).to_lists().to_pylist()
+    ids = vocabulary(name).encode_plainly(texts).to_lists().to_pylist()
     assert ids == [known_encoding(name).encode_ordinary(text) for text in texts]
 
 
-def test_a_full_memory_changes_no_result(monkeypatch):
-    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 0)
-    assert encoded(vocabulary(), [prose(99, 4)] * 2) == [known_encoding().encode_ordinary(prose(99, 4))] * 2
+@pytest.mark.parametrize("setting, value", [("REMEMBERED_BYTES", 0), ("_SLOTS", 3)])
+def test_a_full_memory_and_colliding_hashes_change_no_result(monkeypatch, setting, value):
+    monkeypatch.setattr(chunks, setting, value)
+    encoder = token_store.LibraryEncoder(corpus.tokenizer_file(queries.TOKENIZER_FILE))
+    for text in (prose(99, 4), prose(150, 4), ""):
+        assert encoded(encoder, [text]) == [known_encoding().encode_ordinary(text)]
 
 
 def test_unknown_ids_and_incomplete_vocabularies_are_refused():
