@@ -140,13 +140,15 @@ class JaccardJoin:
         exact = Fraction(threshold).limit_denominator(1_000_000)
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
         members = _members(docs, width)
-        (total,) = members.agg(F.sum("n_shingles")).first()
+        is_representative = F.col("doc_id") == F.col("representative")
+        total, n_copies = members.agg(F.sum("n_shingles"), F.count_if(~is_representative)).first()
+        copies = broadcast_if_short(members.where(~is_representative).select("doc_id"), n_copies)
+        originals = docs.join(copies, "doc_id", "left_anti")
 
-        representatives = members.where(F.col("doc_id") == F.col("representative")).select("doc_id", "n_shingles")
-        prefixes = prefix_postings(docs, width, partial(_least_overlap, exact), total or 0)
-        prefixes = materialize(prefixes.join(representatives, "doc_id"))
+        prefixes = prefix_postings(originals, width, partial(_least_overlap, exact), total or 0)
+        prefixes = materialize(prefixes.join(members.select("doc_id", "n_shingles"), "doc_id"))
         lists = prefixes.groupBy("list").agg(F.max(F.struct("pull", "doc_id")).alias("leader"), row_count().alias("n"))
-        postings = materialize(skew_join(prefixes, lists.where(F.col("n") > 1).drop("n"), ["list"]))
+        postings = materialize(skew_join(prefixes, materialize(lists.where(F.col("n") > 1).drop("n")), ["list"]))
         followers = materialize(postings.groupBy("doc_id", "n_shingles").agg(F.max("leader")["doc_id"].alias("anchor")))
 
         def list_shingles(texts: pa.Array) -> pa.Array:
@@ -168,7 +170,7 @@ class JaccardJoin:
             .groupBy("list")
             .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), row_count().alias("labels"))
         )
-        mixed = materialize(skew_join(holders, largest.where(F.col("labels") > 1), ["list"]))
+        mixed = materialize(skew_join(holders, materialize(largest.where(F.col("labels") > 1)), ["list"]))
         crossings = self._visit(mixed.where(F.col("label") != F.col("largest")), mixed, labels, at_home=False)
 
         edges = local.select("doc_id", "root").toDF("source", "target").union(crossings.drop("similarity"))

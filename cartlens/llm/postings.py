@@ -31,10 +31,11 @@ SAMPLED_SHARE = 0.02
 # Fingerprints below this number are kept for the most common shingles. Any other has under a millionth of all
 # postings, and is counted like a rare one.
 _COMMON_SHINGLES = 1 << 20
-_COMMON_LENGTH = 1 << 31
+# Lists of this length or more, and those of common shingles, count as equally long.
+_LONGEST = (1 << 16) - 1
 
 _POSTING = {"doc_id": np.int64, "least": np.int32, "fingerprint": np.uint32}
-_SHARED_POSTING = {"doc_id": np.int64, "least": np.int32, "list": np.int64, "length": np.uint32}
+_SHARED_POSTING = _POSTING | {"origin": np.int32, "length": np.uint16}
 
 
 def _schema(fields: dict[str, type]) -> str:
@@ -101,14 +102,15 @@ def prefix_postings(
         doc_ids, least, fingerprints = _unpack(rows, _POSTING)
         numbers, _ = pd.factorize(fingerprints)
         is_common = fingerprints < _COMMON_SHINGLES
-        lengths = np.where(is_common, fingerprints | _COMMON_LENGTH, np.bincount(numbers).astype(np.uint32)[numbers])
+        lengths = np.where(is_common, _LONGEST, np.minimum(np.bincount(numbers), _LONGEST)[numbers])
         shared = np.flatnonzero(lengths > 1)
-        lists = np.where(is_common[shared], 0, rows["bucket"][0].as_py() << 32) | fingerprints[shared]
-        columns = doc_ids[shared], least[shared], lists, lengths[shared]
+        origins = np.where(is_common[shared], 0, rows["bucket"][0].as_py())
+        columns = doc_ids[shared], least[shared], fingerprints[shared], origins, lengths[shared]
         return pa.table(_pack(bucket_of(doc_ids[shared]), _SHARED_POSTING, *columns))
 
     def keep_prefixes(rows: pa.Table) -> pa.Table:
-        doc_ids, least, lists, lengths = _unpack(rows, _SHARED_POSTING)
+        doc_ids, least, fingerprints, origins, lengths = _unpack(rows, _SHARED_POSTING)
+        lists = origins.astype(np.int64) << 32 | fingerprints
         numbers, _ = pd.factorize(doc_ids)
         order = np.flatnonzero(np.bincount(numbers)[numbers] >= least)
         order = order[np.lexsort((lists[order], lengths[order], numbers[order]))]
