@@ -63,6 +63,11 @@ def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     return packed.join(repeats, key, "left_anti").union(chosen).select("row.*")
 
 
+def is_short(length: int) -> bool:
+    """Whether a table of this many numbers may be broadcast."""
+    return length <= BROADCAST_IDS
+
+
 def broadcast_if_short(table: DataFrame, length: int) -> DataFrame:
     """Spare the texts a shuffle if the ``table`` to be joined to them holds few enough numbers."""
-    return F.broadcast(table) if length <= BROADCAST_IDS else table
+    return F.broadcast(table) if is_short(length) else table

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.measures import row_count
 from cartlens.llm.components import UnionFind, smallest_reachable
-from cartlens.llm.corpus import broadcast_if_short, one_row_per_id
+from cartlens.llm.corpus import broadcast_if_short, is_short, one_row_per_id
 from cartlens.llm.divide_skip import InvertedLists
 from cartlens.llm.postings import prefix_postings
 from cartlens.llm.ragged import Ragged
@@ -162,7 +162,7 @@ class JaccardJoin:
         """``members`` with the ``component_id``: the smallest id that links lead to, or the document's own."""
         local = self._connect_tiles()
         labels = local.where("is_resident").select("doc_id", "label")
-        holders = materialize(self._holders().join(labels, "doc_id"))
+        holders = self._holders(labels)
         # Of any two documents on a list that are not yet connected, one is outside the list's largest group.
         largest = (
             holders.groupBy("list", "label")
@@ -183,12 +183,20 @@ class JaccardJoin:
 
         With ``members`` this is the whole join. It grows with the square of a group of near copies.
         """
-        holders = materialize(self._holders())
-        links = self._visit(holders, holders, self.homes.select("doc_id", F.col("doc_id").alias("label")), at_home=True)
+        labels = self.homes.select("doc_id", F.col("doc_id").alias("label"))
+        holders = self._holders(labels)
+        links = self._visit(holders, holders, labels, at_home=True)
         return links.where(F.col("source") < F.col("target"))
 
-    def _holders(self) -> DataFrame:
-        return self.postings.join(self.homes.drop("shingles"), "doc_id")
+    def _holders(self, labels: DataFrame) -> DataFrame:
+        return materialize(self.postings.join(self.homes.drop("shingles").join(labels, "doc_id"), "doc_id"))
+
+    def _with_shingles(self, seats: DataFrame) -> DataFrame:
+        """Add the set of each ``doc_id``. While the ``seats`` are few, no other sets are shuffled."""
+        seats, sets = materialize(seats), self.homes.select("doc_id", "shingles")
+        if is_short(len(seats.columns) * seats.count()):
+            return F.broadcast(seats).join(sets, "doc_id")
+        return skew_join(seats, sets, ["doc_id"])
 
     def _search(self, rows: DataFrame, keys: list[str], search, schema: str) -> DataFrame:
         threshold = self.threshold
@@ -200,24 +208,22 @@ class JaccardJoin:
         residents = self.homes.select("anchor", "lane", "doc_id", "shingles", F.lit(True).alias("is_resident"))
         has_anchor = F.bool_or(F.col("doc_id") == F.col("anchor")).alias("is_resident")
         lacking = self.homes.groupBy("anchor", "lane").agg(has_anchor).where(~F.col("is_resident"))
-        sets = self.homes.select("doc_id", "shingles")
-        anchors = skew_join(lacking.withColumn("doc_id", F.col("anchor")), sets, ["doc_id"])
+        anchors = self._with_shingles(lacking.withColumn("doc_id", F.col("anchor")))
         schema = "doc_id bigint, is_resident boolean, root bigint, label bigint"
         return materialize(self._search(residents.unionByName(anchors), ["anchor", "lane"], _connect_tile, schema))
 
     def _visit(self, seekers: DataFrame, holders: DataFrame, labels: DataFrame, at_home: bool) -> DataFrame:
         """Search each tile with the ``seekers`` that are on a list with one of its ``holders``."""
         tile = ["anchor", "lane"]
-        seekers = seekers.select("list", "doc_id", "n_shingles", F.struct(*tile).alias("home"))
+        seekers = seekers.select("list", "doc_id", "n_shingles", "label", F.struct(*tile).alias("home"))
         visits = tiled_join(seekers, holders.select("list", *tile).distinct(), ["list"])
         if not at_home:
             visits = visits.where(F.col("home") != F.struct(*tile))
-        visits = materialize(_deal(materialize(visits.select("doc_id", "n_shingles", *tile).distinct()), tile, "party"))
+        visits = materialize(_deal(materialize(visits.drop("list", "home").distinct()), tile, "party"))
 
-        hosts = tiled_join(self.homes.select("doc_id", *tile), visits.select(*tile, "party").distinct(), tile)
-        guests = visits.drop("n_shingles").withColumn("is_resident", F.lit(False))
-        seats = materialize(guests.unionByName(hosts.withColumn("is_resident", F.lit(True))))
-        rows = skew_join(seats, self.homes.select("doc_id", "shingles").join(labels, "doc_id"), ["doc_id"])
+        residents = self.homes.select("doc_id", *tile).join(labels, "doc_id").withColumn("is_resident", F.lit(True))
+        hosts = tiled_join(residents, visits.select(*tile, "party").distinct(), tile)
+        rows = self._with_shingles(hosts.unionByName(visits.drop("n_shingles").withColumn("is_resident", F.lit(False))))
         return self._search(rows, [*tile, "party"], _visit_tile, "source bigint, target bigint, similarity double")
 
 
