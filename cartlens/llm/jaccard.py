@@ -141,12 +141,11 @@ class JaccardJoin:
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
         members = _members(docs, width)
         is_representative = F.col("doc_id") == F.col("representative")
-        total, n_copies = members.agg(F.sum("n_shingles"), F.count_if(~is_representative)).first()
-        copies = broadcast_if_short(members.where(~is_representative).select("doc_id"), n_copies)
-        originals = docs.join(copies, "doc_id", "left_anti")
+        copies = members.where(~is_representative).select("doc_id")
+        originals = docs.join(broadcast_if_short(copies, copies.count()), "doc_id", "left_anti")
+        sizes = members.where(is_representative).select("doc_id", "n_shingles")
 
-        prefixes = prefix_postings(originals, width, partial(_least_overlap, exact), total or 0)
-        prefixes = materialize(prefixes.join(members.select("doc_id", "n_shingles"), "doc_id"))
+        prefixes = materialize(prefix_postings(originals, sizes, width, partial(_least_overlap, exact)))
         lists = prefixes.groupBy("list").agg(F.max(F.struct("pull", "doc_id")).alias("leader"), row_count().alias("n"))
         postings = materialize(skew_join(prefixes, materialize(lists.where(F.col("n") > 1).drop("n")), ["list"]))
         followers = materialize(postings.groupBy("doc_id", "n_shingles").agg(F.max("leader")["doc_id"].alias("anchor")))

@@ -34,7 +34,7 @@ _COMMON_SHINGLES = 1 << 20
 # Lists of this length or more, and those of common shingles, count as equally long.
 _LONGEST = (1 << 16) - 1
 
-_POSTING = {"doc_id": np.int64, "least": np.int32, "fingerprint": np.uint32}
+_POSTING = {"doc_id": np.int64, "fingerprint": np.uint32}
 _SHARED_POSTING = _POSTING | {"origin": np.int32, "length": np.uint16}
 
 
@@ -71,14 +71,14 @@ def _common_shingles(docs: DataFrame, width: int) -> pd.Index:
 
 
 def prefix_postings(
-    docs: DataFrame, width: int, least_overlap: Callable[[np.ndarray], np.ndarray], postings: int
+    docs: DataFrame, sizes: DataFrame, width: int, least_overlap: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
     """A row for each ``list`` in the prefix of a ``doc_id``, unless it is known to hold no other document.
 
-    ``pull`` is the summed length of a document's such lists, which is greatest at the centre of a group of
-    near copies. ``postings``, the size of all sets together, decides the number of buckets.
+    ``sizes`` is a stored table of the ``n_shingles`` of all ``docs``, which the rows repeat. ``pull`` is the
+    summed length of a document's lists among them, which is greatest at the centre of a group of near copies.
     """
-    spark = docs.sparkSession
+    spark, postings = docs.sparkSession, sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(spark), math.ceil(postings / POSTINGS_PER_BUCKET))
     common = share(spark, _common_shingles(docs, width))
 
@@ -95,34 +95,46 @@ def prefix_postings(
             ranks = common.value.get_indexer(sets.values)
             spread = np.flatnonzero(ranks >= 0)
             fingerprints[spread], targets[spread] = ranks[spread], bucket_of(doc_ids[spread])
-            yield _pack(targets, _POSTING, doc_ids, np.repeat(least_overlap(sets.lengths), sets.lengths), fingerprints)
+            yield _pack(targets, _POSTING, doc_ids, fingerprints)
 
     def measure_lists(rows: pa.Table) -> pa.Table:
         """Tell each document the length of the lists that it shares."""
-        doc_ids, least, fingerprints = _unpack(rows, _POSTING)
+        doc_ids, fingerprints = _unpack(rows, _POSTING)
         numbers, _ = pd.factorize(fingerprints)
         is_common = fingerprints < _COMMON_SHINGLES
         lengths = np.where(is_common, _LONGEST, np.minimum(np.bincount(numbers), _LONGEST)[numbers])
         shared = np.flatnonzero(lengths > 1)
         origins = np.where(is_common[shared], 0, rows["bucket"][0].as_py())
-        columns = doc_ids[shared], least[shared], fingerprints[shared], origins, lengths[shared]
+        columns = doc_ids[shared], fingerprints[shared], origins, lengths[shared]
         return pa.table(_pack(bucket_of(doc_ids[shared]), _SHARED_POSTING, *columns))
 
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A set's size travels once, as the fingerprint of a list of length 0, which sorts before the others."""
+        for batch in batches:
+            doc_ids, zeros = batch["doc_id"].to_numpy(), np.zeros(len(batch))
+            yield _pack(bucket_of(doc_ids), _SHARED_POSTING, doc_ids, batch["n_shingles"].to_numpy(), zeros, zeros)
+
     def keep_prefixes(rows: pa.Table) -> pa.Table:
-        doc_ids, least, fingerprints, origins, lengths = _unpack(rows, _SHARED_POSTING)
+        doc_ids, fingerprints, origins, lengths = _unpack(rows, _SHARED_POSTING)
+        numbers, distinct = pd.factorize(doc_ids)
+        n_shingles = np.zeros(len(distinct), np.int64)
+        n_shingles[numbers[lengths == 0]] = fingerprints[lengths == 0]
+        prefix_lengths = np.bincount(numbers) - np.maximum(least_overlap(n_shingles), 1)
+
         lists = origins.astype(np.int64) << 32 | fingerprints
-        numbers, _ = pd.factorize(doc_ids)
-        order = np.flatnonzero(np.bincount(numbers)[numbers] >= least)
+        order = np.flatnonzero(prefix_lengths[numbers] > 0)
         order = order[np.lexsort((lists[order], lengths[order], numbers[order]))]
-        bounds = run_bounds(numbers[order])
-        sizes = np.diff(bounds) - least[order[bounds[:-1]]] + 1
-        kept = Ragged(order[ranges(bounds[:-1], sizes)], offsets_of(sizes))
-        pulls = np.repeat(kept.sums(lengths[kept.values].astype(np.int64)), sizes)
-        return pa.table({"doc_id": doc_ids[kept.values], "list": lists[kept.values], "pull": pulls})
+        counts = prefix_lengths[prefix_lengths > 0]
+        kept = order[ranges(run_bounds(numbers[order])[:-1] + 1, counts)]
+        pulls = np.repeat(Ragged(kept, offsets_of(counts)).sums(lengths[kept].astype(np.int64)), counts)
+        columns = [doc_ids[kept], n_shingles[numbers[kept]], lists[kept], pulls]
+        return pa.table(columns, ["doc_id", "n_shingles", "list", "pull"])
 
     def per_bucket(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return rows.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(function, schema)
 
     posted = docs.select("doc_id", "text").mapInArrow(post, _schema(_POSTING))
     measured = per_bucket(posted, measure_lists, _schema(_SHARED_POSTING))
-    return per_bucket(measured, keep_prefixes, "doc_id bigint, list bigint, pull bigint")
+    announced = sizes.mapInArrow(announce, _schema(_SHARED_POSTING))
+    schema = "doc_id bigint, n_shingles bigint, list bigint, pull bigint"
+    return per_bucket(measured.union(announced), keep_prefixes, schema)
