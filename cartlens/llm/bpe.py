@@ -19,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 
 from cartlens.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 from cartlens.llm.ragged import Ragged, ranges
-from cartlens.llm.workers import map_column, share
+from cartlens.llm.workers import map_column, share, struct_of
 
 # From this many pieces of similar length on, their trees are stacked and advanced together.
 PIECES_PER_STACK = 24
@@ -39,6 +39,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def pack_ids(ids: Ragged) -> pa.Array:
+    """Each row of ids as unsigned 32-bit integers, lowest byte first."""
+    return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary().cast(pa.binary())
+
+
 class Vocabulary(ChunkEncoder):
     """Encodes and decodes batches within one task."""
 
@@ -178,3 +183,19 @@ class BytePairCodec:
             return vocabulary.value.decode(Ragged.of_lists(lists)).to_binary().cast(pa.binary())
 
         return map_column(ids, decode_ids, "binary")
+
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of the ``ids`` of a text and the bytes ``decoded`` from them.
+
+        Selecting both ``encode`` and ``decode`` of it gives the same, but Spark then encodes every text twice.
+        The ids are an array or, if ``packed``, four little-endian bytes each.
+        """
+        vocabulary = self._vocabulary
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            decoded = vocabulary.value.decode(ids).to_binary().cast(pa.binary())
+            return struct_of(ids=pack_ids(ids) if packed else ids.to_lists(), decoded=decoded)
+
+        ids_type = "binary" if packed else "array<int>"
+        return map_column(text, encode_and_decode, f"struct<ids: {ids_type}, decoded: binary>")

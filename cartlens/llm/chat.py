@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartlens.llm.workers import ship_library
+from cartlens.llm.workers import prepare_workers
 from cartlens.operators.ordered import group_sum, row_number, scan_large_groups, scan_small_groups
 from cartlens.operators.skew import by_key_size
 
@@ -186,5 +186,5 @@ def format_conversations(
                 samples = [sample for window in windows for sample in samples_of(window)]
                 yield pa.RecordBatch.from_pylist(samples, _SAMPLES)
 
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     return _windows(turns, turns_per_window).mapInArrow(render_windows, from_arrow_schema(_SAMPLES))

@@ -25,7 +25,7 @@ from cartlens.llm.corpus import one_row_per_id
 from cartlens.llm.hnsw import Hnsw
 from cartlens.llm.ragged import Ragged
 from cartlens.llm.shingles import mix
-from cartlens.llm.workers import ship_library
+from cartlens.llm.workers import prepare_workers
 from cartlens.operators.skew import skew_join
 from cartlens.scratch import materialize
 from cartlens.session import shuffle_partitions
@@ -196,7 +196,7 @@ class EmbeddingIndex:
             {"dimensions": F.size("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), shards).cast("int")}
         )
         schema = f"{dealt.schema.toDDL()}, node bigint, neighbours array<int>, beam bigint, recall double"
-        ship_library(spark)
+        prepare_workers(spark)
         by_shard = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions")
         nodes = materialize(by_shard.applyInArrow(lambda rows: _build_shard(rows, settings), schema))
         return cls(members, nodes, shards, settings)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.ppm import HIGHEST_ORDER, ContextTree, grams_of
 from cartlens.llm.ragged import Ragged
-from cartlens.llm.workers import map_column, share, ship_library, slices, struct_of
+from cartlens.llm.workers import map_column, prepare_workers, share, slices, struct_of
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -97,7 +97,7 @@ def _gram_counts(sample: DataFrame, order: int) -> pa.Table:
                     counted = pc.value_counts(grams_of(Ragged.of_bytes(texts[rows]), order))
                     yield pa.record_batch([pa.repeat(lang, len(counted)), *counted.flatten()], ["lang", "gram", "n"])
 
-    ship_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     counts = sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
 

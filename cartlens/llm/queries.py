@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlens.llm import corpus, token_store, warc
-from cartlens.llm.bpe import BytePairCodec
+from cartlens.llm.bpe import BytePairCodec, pack_ids
 from cartlens.llm.chat import TaggedTemplate, format_conversations
 from cartlens.llm.decontamination import split_items, with_leaks
 from cartlens.llm.embedding_dedup import EmbeddingIndex
@@ -48,11 +48,14 @@ _DIGESTS_PER_BATCH = 1000
 def _little_endian(ids: str) -> Column:
     """An array of ids as four bytes each."""
 
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        rows = Ragged.of_lists(lists)
-        return Ragged(rows.values.astype("<u4"), rows.offsets).to_binary().cast(pa.binary())
+    def pack_lists(lists: pa.Array) -> pa.Array:
+        return pack_ids(Ragged.of_lists(lists))
 
-    return map_column(ids, pack_ids, "binary")
+    return map_column(ids, pack_lists, "binary")
+
+
+def _count_packed(ids: str) -> Column:
+    return F.shiftright(F.length(ids), 2).cast("bigint").alias("n_tokens")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +69,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: the number of its ids, their digest and that of the decoded bytes."""
     codec = BytePairCodec(spark, corpus.tokenizer_file(RANK_FILE))
-    encoded = corpus.load_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    docs = corpus.load_documents(spark, data_dir)
+    return docs.select("doc_id", codec.round_trip("text", packed=True).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        _count_packed("trip.ids"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -113,8 +116,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, path = corpus.load_documents(spark, data_dir), scratch_path(spark)
     token_store.write_tokens(docs, path, corpus.tokenizer_file(TOKENIZER_FILE), END_ID)
     packed = token_store.read_tokens(spark, path).select("doc_id", _little_endian("ids").alias("bytes"))
-    n_tokens = F.shiftright(F.length("bytes"), 2).cast("bigint")
-    lengths = packed.select("doc_id", n_tokens.alias("n_tokens"), F.crc32("bytes").alias("ids_crc32"))
+    lengths = packed.select("doc_id", _count_packed("bytes"), F.crc32("bytes").alias("ids_crc32"))
     return token_store.with_start(lengths).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -28,7 +28,7 @@ from cartlens import storage
 from cartlens.functions.measures import row_count
 from cartlens.llm.corpus import broadcast_if_short, one_row_per_id
 from cartlens.llm.seekable import SeekableReader, SeekableWriter
-from cartlens.llm.workers import ship_library, slices
+from cartlens.llm.workers import prepare_workers, slices
 from cartlens.operators.skew import skew_join
 from cartlens.scratch import materialize
 from cartlens.session import shuffle_partitions
@@ -195,7 +195,7 @@ def write_archive(
         for first in rows:
             yield _write_bundle(chain([first], rows), folder, date, layout)
 
-    ship_library(spark)
+    prepare_workers(spark)
     marked = pages.join(broadcast_if_short(revisits, 2 * revisits.count()), "page_id", "left")
     marked.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(f"{path}/index")
 
@@ -223,7 +223,7 @@ def read_archive(spark: SparkSession, path: str, entries: DataFrame | None = Non
                     records = (frame[entry["offset"] : entry["offset"] + entry["length"]] for entry in in_frame)
                     yield pa.RecordBatch.from_pylist(list(map(parse_record, records)), _RECORDS)
 
-    ship_library(spark)
+    prepare_workers(spark)
     places = (read_index(spark, path) if entries is None else entries).select("bundle", "frame", "offset", "length")
     # The index is far smaller than what it points to, so Spark must not merge its partitions by size.
     by_frame = places.repartition(shuffle_partitions(spark), "bundle", "frame").sortWithinPartitions(*places.columns)

@@ -24,11 +24,18 @@ Value = TypeVar("Value")
 
 # Bytes of text, or elements of lists, handled at a time. Working arrays take some tens of times as much.
 SLICE_SIZE = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let the workers import ``cartlens``, whether or not it is installed on their machines."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the workers import ``cartlens``, whether or not it is installed on their machines.
+
+    Unless the session has chosen otherwise, they also get smaller batches, as a result can be several times as
+    large as its input and is held outside the heap on both sides.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
     package = Path(__file__).parents[1]
     if not package.is_dir():
         # Imported from an archive, which spark-submit has already handed out.
@@ -44,7 +51,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Send a model of bounded size to every executor once."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(value)
 
 
@@ -57,7 +64,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 def map_column(column: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """``function`` applied to slices of one column. No other column leaves the JVM."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(values[rows]) for rows in slices(values)])

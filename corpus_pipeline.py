@@ -51,13 +51,13 @@ def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``ids`` of each document, none for a null text, and whether decoding them gives the text back."""
     codec = BytePairCodec(spark, corpus.tokenizer_file(RANK_FILE))
-    return docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", "lang", "source", "text", codec.round_trip("text").alias("trip")).select(
         "doc_id",
         "lang",
         "source",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (codec.decode("ids") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
+        "trip.ids",
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
     )
 
 

@@ -88,6 +88,11 @@ def test_odd_long_and_repeated_texts_round_trip(spark):
     assert rows == [(known_encoding().encode_ordinary(text or ""), (text or "").encode()) for text in texts]
 
 
+def test_the_round_trip_encodes_each_text_once(spark):
+    steps = plan_of(queries.byte_pair_round_trip(spark, data_dir("sf0.001"))).splitlines()
+    assert sum(step.count("encode_") for step in steps if step.startswith("Arguments")) == 1
+
+
 def test_digests_of_the_corpus(spark):
     folder = data_dir("sf0.001")
     doc_ids, texts = zip(*sorted_rows(corpus.load_documents(spark, folder).select("doc_id", "text")))
