@@ -28,15 +28,15 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession) -> str:
-    folder = storage.qualified(spark, f"{shared_folder(spark)}/cartlens-run-{uuid4().hex}")
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    folder = storage.qualified(spark, f"{shared}/cartlens-run-{uuid4().hex}")
     storage.make_folder(spark, folder, temporary=True)
     return folder
 
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path for intermediate data, which lasts until the application ends."""
-    return f"{_run_folder(spark)}/{uuid4().hex}"
+    return f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
