@@ -56,12 +56,14 @@ def test_sales_bridge_names_the_factor_that_moved(spark):
     first_week = [action(0, "u1", behavior="buy"), action(0, "u2")]
     second_week = [action(7 * DAY, f"u{number}", behavior="buy", price=12.0) for number in range(3)]
     bridge = sales_bridge(events_of(spark, [*first_week, *second_week, action(7 * DAY, "u4")]))
-    assert rows_of(bridge) == [("toys", at(7 * DAY).date(), 10.0, 10.0, 10.0, 6.0, 36.0)]
+    assert rows_of(bridge) == [("toys", at(7 * DAY).date(), 10.0, 10.0, 10.0, 6.0, 36.0, 1, False)]
 
 
 def test_users_are_lost_in_a_silent_week_and_revived_after_it(spark):
     events = events_of(spark, [action(0), action(0, "u2"), action(7 * DAY), action(21 * DAY, "u2")])
-    assert [row[1:] for row in sorted_rows(user_lifecycle(events))] == [
+    weeks = sorted_rows(user_lifecycle(events))
+    assert [week[6:] for week in weeks] == [(7, False), (7, True), (7, True), (1, False)]
+    assert [week[1:6] for week in weeks] == [
         (2, 2, 0, 0, 0),
         (1, 0, 1, 0, 1),
         (0, 0, 0, 0, 1),
