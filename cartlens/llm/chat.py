@@ -29,7 +29,7 @@ TRAINED_ROLE = "assistant"
 _PROBE = "\ue000\ue001\ue002"
 _WINDOWS_PER_BATCH = 256
 _SPAN = pa.struct({"role": "string", "start": "int64", "end": "int64", "text_start": "int64", "text_end": "int64"})
-_SAMPLES = pa.schema(
+SAMPLES = pa.schema(
     {
         "conv_id": "int64",
         "n_turns": "int64",
@@ -184,7 +184,7 @@ def format_conversations(
             for first in range(0, len(batch), _WINDOWS_PER_BATCH):
                 windows = batch.slice(first, _WINDOWS_PER_BATCH).to_pylist()
                 samples = [sample for window in windows for sample in samples_of(window)]
-                yield pa.RecordBatch.from_pylist(samples, _SAMPLES)
+                yield pa.RecordBatch.from_pylist(samples, SAMPLES)
 
     prepare_workers(turns.sparkSession)
-    return _windows(turns, turns_per_window).mapInArrow(render_windows, from_arrow_schema(_SAMPLES))
+    return _windows(turns, turns_per_window).mapInArrow(render_windows, from_arrow_schema(SAMPLES))

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlens.llm import corpus, token_store, warc
 from cartlens.llm.bpe import BytePairCodec, pack_ids
-from cartlens.llm.chat import TaggedTemplate, format_conversations
+from cartlens.llm.chat import SAMPLES, TaggedTemplate, format_conversations
 from cartlens.llm.decontamination import split_items, with_leaks
 from cartlens.llm.embedding_dedup import EmbeddingIndex
 from cartlens.llm.extraction import learn_labeller
@@ -43,6 +43,8 @@ _CHAT_DIGESTS = pa.schema(
     }
 )
 _DIGESTS_PER_BATCH = 1000
+_PART = ("first_turn", "text", "loss_mask")
+_DIGESTS_OR_PARTS = pa.schema([*_CHAT_DIGESTS, *map(SAMPLES.field, _PART)])
 
 
 def _little_endian(ids: str) -> Column:
@@ -133,7 +135,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def _chat_digest(conv_id: int, samples: Iterable[dict]) -> tuple:
+def _chat_digest(conv_id: int, samples: Iterable[dict]) -> dict:
     template, turns, losses = TaggedTemplate(), hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for sample in samples:
@@ -144,27 +146,35 @@ def _chat_digest(conv_id: int, samples: Iterable[dict]) -> tuple:
         n_turns += len(messages)
         loss_chars += len(masked)
         formatted_chars += len(sample["text"])
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars
+    digest = conv_id, n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars
+    return dict(zip(_CHAT_DIGESTS.names, digest))
 
 
-def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_whole_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest of each sample that is a whole conversation. The other samples pass through."""
+    for samples in (batch[rows].to_pylist() for batch in batches for rows in slices(batch["text"])):
+        rows = [_chat_digest(sample["conv_id"], [sample]) if sample["is_whole"] else sample for sample in samples]
+        yield pa.RecordBatch.from_pylist(rows, _DIGESTS_OR_PARTS)
+
+
+def _digest_long_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     samples = (row for batch in batches for rows in slices(batch["text"]) for row in batch[rows].to_pylist())
     digests = (_chat_digest(*group) for group in groupby(samples, itemgetter("conv_id")))
     while rows := list(islice(digests, _DIGESTS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*rows))), _CHAT_DIGESTS)
+        yield pa.RecordBatch.from_pylist(rows, _CHAT_DIGESTS)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format and store ``turns``, and read back each conversation's turns and what lies under its loss mask.
+    """Format ``turns``, and read from the formatted texts each conversation's turns and what its loss mask covers.
 
-    SHA-256 cannot be computed in parts, so the samples of a long conversation stream through one task in
-    order, one at a time. Conversations that are a single sample are not shuffled.
+    A conversation that is a single sample is read back where it is rendered. SHA-256 cannot be computed in
+    parts, so the samples of a longer one are stored, and stream through one task in order, one at a time.
     """
-    samples = materialize(format_conversations(turns))
     is_whole = F.size("spans") == F.col("n_turns")
-    in_parts = samples.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    whole, long = (
-        rows.select("conv_id", "text", "loss_mask").mapInArrow(_digest_chats, from_arrow_schema(_CHAT_DIGESTS))
-        for rows in (samples.where(is_whole), in_parts)
-    )
-    return whole.union(long)
+    samples = format_conversations(turns).select("conv_id", *_PART, is_whole.alias("is_whole"))
+    read = materialize(samples.mapInArrow(_digest_whole_chats, from_arrow_schema(_DIGESTS_OR_PARTS)))
+    is_part = F.col("first_turn").isNotNull()
+    parts = read.where(is_part).select("conv_id", *_PART)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    long = in_order.mapInArrow(_digest_long_chats, from_arrow_schema(_CHAT_DIGESTS))
+    return read.where(~is_part).drop(*_PART).union(long)

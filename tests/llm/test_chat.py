@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 from hypothesis import given, settings, strategies
 
-from cartlens.llm.chat import Message, TaggedTemplate, format_conversations, render
+from cartlens.llm.chat import TURNS_PER_WINDOW, Message, TaggedTemplate, format_conversations, render
+from cartlens.llm.queries import chat_digests
 from tests.llm.support import with_clutter
-from tests.support import frame
+from tests.support import frame, sorted_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 TALK = list(map(Message, ["user", "assistant"] * 2, ["2+2?", "(hm) 4 ", "3+3?", "(hm) 6"]))
@@ -73,3 +75,17 @@ def test_odd_turns_and_a_huge_conversation(spark, as_if_large):
     assert TaggedTemplate().parse("".join(row.text for row in samples)) == expected
     masked = [row.text[slice(*span)] for row in samples for span in row.loss_mask]
     assert masked == [text for role, text in expected if role == "assistant"]
+
+
+def test_digests_are_the_same_for_one_window_and_for_several(spark):
+    lengths = 1, TURNS_PER_WINDOW, TURNS_PER_WINDOW + 1, 3 * TURNS_PER_WINDOW
+    talks = {length: [Message(TALK[n % 2].role, f"</s>🙂{n}") for n in range(length)] for length in lengths}
+    turns = frame(spark, [(length, n, *turn) for length, talk in talks.items() for n, turn in enumerate(talk)], SCHEMA)
+
+    def digest(talk):
+        shown = "".join(f"{role}\n{text}\n" for role, text in talk)
+        trained = "".join(text for role, text in talk if role == "assistant")
+        of_shown, of_trained = (sha256(text.encode()).hexdigest() for text in (shown, trained))
+        return len(talk), len(talk), of_shown, len(trained), of_trained, len(TaggedTemplate()(talk))
+
+    assert sorted_rows(chat_digests(turns)) == list(map(digest, talks.values()))
