@@ -16,12 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import row_count
 from cartlens.llm.components import UnionFind, smallest_reachable
-from cartlens.llm.corpus import one_row_per_id
+from cartlens.llm.corpus import broadcast_if_short, one_row_per_id
 from cartlens.llm.hnsw import Hnsw
 from cartlens.llm.ragged import Ragged
 from cartlens.llm.shingles import mix
@@ -152,6 +152,24 @@ def _search_shards(rows: pa.Table, settings: Settings) -> pa.Table:
     return pa.table({"vec_id": vec_ids, "n_links": counts, "root": smallest[groups.roots]}).filter(counts > 0)
 
 
+def _is_usable() -> Column:
+    is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    return F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
+
+
+def _members(vectors: DataFrame) -> DataFrame:
+    """Equal vectors are found by two hashes, so none is shuffled. One that is not usable equals no other."""
+    keys = ["hash_1", "hash_2"]
+    hashes = (F.xxhash64(F.lit(key), "embedding").alias(key) for key in keys)
+    hashed = materialize(vectors.select("vec_id", _is_usable().alias("is_usable"), *hashes))
+    usable, unusable = hashed.where("is_usable"), hashed.where(~F.col("is_usable"))
+    classes = usable.groupBy(*keys).agg(F.min("vec_id").alias("first"), row_count().alias("n"))
+    members = skew_join(usable, materialize(classes.where(F.col("n") > 1)), keys, "left").select(
+        "vec_id", F.coalesce("first", "vec_id").alias("representative"), F.coalesce("n", F.lit(1)).alias("copies")
+    )
+    return materialize(members.union(unusable.select("vec_id", "vec_id", F.lit(1))))
+
+
 @dataclass(frozen=True)
 class EmbeddingIndex:
     """Two stored tables.
@@ -176,23 +194,19 @@ class EmbeddingIndex:
         """
         spark = vectors.sparkSession
         vectors = one_row_per_id(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
-        is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-        is_usable = F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
-        keys = ["hash_1", "hash_2"]
-        hashed = vectors.where(is_usable).withColumns({key: F.xxhash64(F.lit(key), "embedding") for key in keys})
-        distinct = materialize(
-            hashed.groupBy(*keys).agg(
-                F.min("vec_id").alias("vec_id"), row_count().alias("copies"), F.first("embedding").alias("embedding")
-            )
+        members = _members(vectors)
+        repeated = members.where(F.col("copies") > 1)
+        distinct = (
+            vectors.where(_is_usable())
+            .join(broadcast_if_short(repeated, len(repeated.columns) * repeated.count()), "vec_id", "left")
+            .where(F.coalesce("representative", "vec_id") == F.col("vec_id"))
+            .select("vec_id", F.coalesce("copies", F.lit(1)).alias("copies"), "embedding")
         )
-        classes = distinct.select(*keys, F.col("vec_id").alias("representative"), "copies")
-        members = skew_join(hashed.drop("embedding"), classes, keys).select("vec_id", "representative", "copies")
-        members = materialize(members.union(vectors.where(~is_usable).select("vec_id", "vec_id", F.lit(1))))
 
         # Enough shards that their pairs keep all cores busy.
         least_shards = math.isqrt(2 * spark.sparkContext.defaultParallelism)
         shards = max(math.ceil(distinct.count() / settings.shard_rows), least_shards)
-        dealt = distinct.drop(*keys).withColumns(
+        dealt = distinct.withColumns(
             {"dimensions": F.size("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), shards).cast("int")}
         )
         schema = f"{dealt.schema.toDDL()}, node bigint, neighbours array<int>, beam bigint, recall double"
