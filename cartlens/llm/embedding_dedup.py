@@ -36,7 +36,9 @@ _MARGIN = 1e-4
 
 @dataclass(frozen=True)
 class Settings:
-    """A task holds two shards of ``shard_rows`` vectors, and one bit for each pair of their rows.
+    """A task holds two shards, and one bit for each pair of their rows.
+
+    A shard has about ``shard_rows`` vectors, or fewer if they are so wide that they exceed ``shard_components``.
 
     The audit takes ``audit_rows`` vectors of a shard and turns each away until it is barely similar to its old
     self, which is the hardest kind of query. The beam doubles from ``first_beam`` until these probes find
@@ -45,6 +47,7 @@ class Settings:
 
     threshold: float = 0.9
     shard_rows: int = 32_768
+    shard_components: int = 8 << 20
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
@@ -205,7 +208,8 @@ class EmbeddingIndex:
 
         # Enough shards that their pairs keep all cores busy.
         least_shards = math.isqrt(2 * spark.sparkContext.defaultParallelism)
-        shards = max(math.ceil(distinct.count() / settings.shard_rows), least_shards)
+        filled = row_count() / settings.shard_rows, F.sum(F.size("embedding")) / settings.shard_components
+        (shards,) = distinct.agg(F.ceil(F.greatest(*filled, F.lit(least_shards)))).first()
         dealt = distinct.withColumns(
             {"dimensions": F.size("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), shards).cast("int")}
         )

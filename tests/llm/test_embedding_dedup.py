@@ -80,3 +80,11 @@ def test_odd_vectors_and_ties(spark, shard_rows):
         (8, 1, 7, False),
         *((vec_id, 0, vec_id, True) for vec_id in range(10, 22)),
     ]
+
+
+def test_wide_vectors_get_more_shards(spark):
+    vectors = np.random.default_rng(3).standard_normal((40, 500))
+    rows = enumerate(np.vstack([vectors, 3 * vectors]).tolist())
+    index = EmbeddingIndex.of(frame(spark, rows, SCHEMA), Settings(shard_components=4000))
+    assert index.shards >= 10
+    assert sorted_rows(index.duplicates()) == [(vec_id, 1, vec_id % 40, vec_id < 40) for vec_id in range(80)]
