@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import is_behavior, row_count
 from cartlens.operators.skew import skew_join
 from cartlens.schema import BUY
-from cartlens.scratch import materialize
+from cartlens.scratch import States, materialize
 from cartlens.session import shuffle_partitions
 from cartlens.sources.tables import load_events
 
@@ -77,7 +77,8 @@ def category_sequences(events: DataFrame, support: Fraction = SEQUENCE_SUPPORT)
     Lists grow by one category at a time, and only the frequent ones grow further. A follower carries the rest
     of their purchases along, so nothing but the counts is shuffled while the frequent lists are few.
     """
-    followers = materialize(
+    states = States()
+    followers = states.store(
         events.where(is_behavior(BUY))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set(F.struct("event_date", "category"))).alias("later"))
@@ -90,7 +91,7 @@ def category_sequences(events: DataFrame, support: Fraction = SEQUENCE_SUPPORT)
         levels.append(materialize(counts.where(F.col("buyers") >= _needed_buyers(support, buyers))))
         if levels[-1].isEmpty():
             break
-        followers = materialize(skew_join(longer.where(F.size("later") > 0), levels[-1], ["categories"], "left_semi"))
+        followers = states.store(skew_join(longer.where(F.size("later") > 0), levels[-1], ["categories"], "left_semi"))
     lists = reduce(DataFrame.union, levels).where(F.size("categories") > 1)
     return lists.withColumn("support", F.col("buyers") / buyers)
 

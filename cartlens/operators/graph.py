@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 The state is stored after every step or every few, so plans stay short and a lost executor costs little.
-Joins on a node are salted, since a hub can touch most edges.
+Each state replaces an earlier one. Joins on a node are salted, since a hub can touch most edges.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import row_count, summed
 from cartlens.operators.ordered import row_number, scan_in_order
 from cartlens.operators.skew import Salt, repeated_join, skew_join
-from cartlens.scratch import materialize
+from cartlens.scratch import States, materialize
 
 # The id, which no real node has, under which PageRank keeps the part of the score that all nodes get alike.
 _BASE = 0
@@ -101,12 +101,13 @@ def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """
     node_count = max(graph.nodes.count(), 1)
     parts = graph.nodes.sparkSession.range(_BASE, _BASE + 1, numPartitions=1).select("id", F.lit(1 / node_count))
+    states = States()
     with repeated_join(_score_flows(graph, damping, node_count), ["source"]) as flows_with:
         for step in range(1, iterations + 1):
             flows = flows_with(parts.toDF("source", "part"))
             parts = flows.groupBy("target").agg(F.sum(F.col("part") * F.col("share")).alias("part"))
             if step % _STEPS_PER_TABLE == 0 or step == iterations:
-                parts = materialize(parts)
+                parts = states.store(parts)
 
     parts = parts.toDF("id", "part")
     base = parts.where(F.col("id") == _BASE).select("part").scalar()
@@ -121,15 +122,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database Connected Component Analysis", 2020). The first steps go by the nodes themselves instead,
     which finishes at once where edges already point to the smallest node of a group.
     """
-    edges = materialize(both_ways(edges.select("source", "target")))
-    steps = []
+    graphs, steps = States(), []
+    edges = graphs.store(both_ways(edges.select("source", "target")))
     for step in count():
         winner = F.min(F.least("source", "target"))
         if step >= _ORDERED_STEPS:
             winner = F.min(F.least(_lottery("source", step), _lottery("target", step)))["node"]
         labels = materialize(edges.groupBy(F.col("source").alias("node")).agg(winner.alias("label")))
         steps.append(labels)
-        edges = materialize(_relabelled(edges, labels).where(F.col("source") != F.col("target")).distinct())
+        edges = graphs.store(_relabelled(edges, labels).where(F.col("source") != F.col("target")).distinct())
         if edges.isEmpty():
             break
 
@@ -157,13 +158,14 @@ def communities(graph: Graph, least_gain: float) -> DataFrame:
     edges, degrees = graph.undirected(loop_weight=0)
     (total,) = degrees.agg(F.sum("degree")).first()
     labels = graph.nodes.select("id", F.col("id").alias("label"))
+    graphs, labellings = States(), States()
     while True:
         merged, gain = _move_nodes(edges, degrees, total or 1, least_gain)
         labels = skew_join(labels, merged.toDF("label", "merged"), ["label"])
-        labels = materialize(labels.select("id", "merged").toDF("id", "label"))
+        labels = labellings.store(labels.select("id", "merged").toDF("id", "label"))
         if gain < least_gain:
             return graph.named(labels)
-        edges = materialize(_relabelled(edges, merged).groupBy("source", "target").agg(*summed("weight")))
+        edges = graphs.store(_relabelled(edges, merged).groupBy("source", "target").agg(*summed("weight")))
         degrees = _degrees(edges)
 
 
@@ -175,11 +177,13 @@ def _move_nodes(edges: DataFrame, degrees: DataFrame, total: float, least_gain:
     """
     nodes = degrees.select("source", "source", "degree").toDF("id", "label", "degree")
     reached: list[tuple[float, DataFrame]] = []
+    # The best labels are one of the last two judged, and the older of those was chosen three passes before the end.
+    passes = States(latest=4)
     with repeated_join(materialize(skew_join(edges, degrees, ["source"])), ["target"]) as links_with:
         for number in count():
             volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
             targets = skew_join(nodes, volumes, ["label"]).select(F.col("id").alias("target"), "label", "volume")
-            choices = materialize(_best_labels(links_with(targets), total))
+            choices = passes.store(_best_labels(links_with(targets), total))
             if number % 2 == 0:
                 reached.append((choices.agg(F.sum("modularity")).first()[0] or 0.0, nodes))
                 if number and reached[-1][0] - reached[-2][0] < least_gain:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections import deque
+from collections.abc import Callable
 from functools import cache
 from uuid import uuid4
 
@@ -49,3 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class States:
+    """The stored states of an iteration. Only the ``latest`` are kept, so more steps take no more space."""
+
+    def __init__(self, latest: int = 1) -> None:
+        self._latest = latest
+        self._removers: deque[Callable[[], bool]] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The oldest state is removed once this one is complete, and cannot be read again."""
+        spark = rows.sparkSession
+        path = scratch_path(spark)
+        self._removers.append(storage.write_removable(rows, path))
+        if len(self._removers) > self._latest:
+            self._removers.popleft()()
+        return spark.read.schema(rows.schema).parquet(path)

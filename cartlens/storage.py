@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +71,13 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def write_removable(rows: DataFrame, path: str) -> Callable[[], bool]:
+    """Write a Parquet table where nothing exists yet, and return the function that removes it again."""
+    rows.write.mode("errorifexists").parquet(path)
+    file_system, location = _locate(rows.sparkSession, path)
+    return lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def staged(rows: DataFrame, table: str) -> Iterator[None]:
     """Write ``rows`` to the ``staging_folder`` of a table, and remove that copy once the block has succeeded.

@@ -5,9 +5,14 @@ from __future__ import annotations
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from cartlens.scratch import materialize, shared_folder
+from cartlens import scratch, storage
+from cartlens.operators.graph import Graph, pagerank
+from cartlens.scratch import States, materialize, shared_folder
 from cartlens.session import default_settings, job_session
+from tests.support import frame, sorted_rows
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -15,6 +20,33 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_latest_states_are_kept(spark):
+    states, tables = States(latest=2), [materialize(spark.range(1, numPartitions=1))]
+    for _ in range(4):
+        tables.append(states.store(tables[-1].select((F.col("id") + 1).alias("id"))))
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in tables] == [True, False, False, True, True]
+    assert sorted_rows(tables[-1]) == [(4,)]
+
+
+def test_a_folder_that_existed_before_is_never_removable(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        storage.write_removable(spark.range(1), str(tmp_path))
+    assert (tmp_path / "kept.txt").read_text() == "kept"
+
+
+def test_more_steps_leave_no_more_tables(spark, tmp_path, monkeypatch):
+    graph = Graph.numbered(frame(spark, [("a", "b", 1), ("b", "a", 2)], "source string, target string, weight long"))
+
+    def tables_left(iterations: int) -> int:
+        folder = tmp_path / str(iterations)
+        monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+        assert pagerank(graph, iterations, 0.85).count() == 2
+        return len(list(folder.glob("*/*")))
+
+    assert 0 < tables_left(1) == tables_left(11)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     cluster = Mock(sparkContext=context, **{"conf.get.return_value": None})
