@@ -16,7 +16,7 @@ from cartlens.llm.jaccard import drop_near_duplicates
 from cartlens.llm.language import keep_known_languages, learn_languages
 from cartlens.llm.line_dedup import dedup_lines
 from cartlens.llm.queries import RANK_FILE
-from cartlens.scratch import materialize
+from cartlens.scratch import States
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = corpus.load_documents(spark, sf_dir)
+    """All stages over ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A result is removed once the next is complete, so at most two copies of the corpus are stored at a time.
+    """
+    docs, results = corpus.load_documents(spark, sf_dir), States()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
