@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import storage
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -41,23 +45,31 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread materialized in it and the ``States`` begun in it.
+
+    What is to outlast the block must be written elsewhere, or stored in ``States`` that were begun before it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and go on from the written table.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage of iterative jobs and tells the
     planner its true size, so that Spark broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return States().store(rows)
 
 
 class States:
     """The stored states of an iteration. Only the ``latest`` are kept, so more steps take no more space."""
 
     def __init__(self, latest: int = 1) -> None:
-        self._latest = latest
+        self._latest, self._cleanup = latest, _cleanup.get()
         self._removers: deque[Callable[[], bool]] = deque()
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -65,6 +77,8 @@ class States:
         spark = rows.sparkSession
         path = scratch_path(spark)
         self._removers.append(storage.write_removable(rows, path))
+        if self._cleanup:
+            self._cleanup.callback(self._removers[-1])
         if len(self._removers) > self._latest:
             self._removers.popleft()()
         return spark.read.schema(rows.schema).parquet(path)

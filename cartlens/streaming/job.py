@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartlens.schema import DELIVERY_SCHEMA
+from cartlens.scratch import temporary_tables
 from cartlens.session import default_settings
-from cartlens.storage import qualified, read_table
+from cartlens.storage import exists, qualified, read_file, read_table, write_file
 
 _SETTINGS = {
     # State can outgrow the heap; RocksDB keeps it on disk and uploads only each batch's changes.
@@ -40,15 +41,6 @@ class ArrivalOrderError(RuntimeError):
     """A file landed after the watermark had passed its rows, so results that are already final lack them."""
 
 
-def _check_arrival_order(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise ArrivalOrderError(
-                f"batch {progress.batchId} had rows behind the watermark, which are missing from the results; "
-                "rebuild them from the inbox into a new output"
-            )
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """Reads the files that land whole in ``inbox`` and keeps tables below ``output`` current.
@@ -75,6 +67,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until the inbox is drained."""
+        if exists(self.spark, self._loss_note):
+            raise ArrivalOrderError(read_file(self.spark, self._loss_note).decode())
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         settings = _SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark)}
         if qualified(self.spark, self.output).startswith("file:"):
@@ -92,11 +86,26 @@ class StreamJob(ABC):
             while not is_drained:
                 is_drained = all([query.awaitTermination(timeout=1) for query in queries])
                 for query in queries:
-                    _check_arrival_order(query)
+                    self._check_arrival_order(query)
         finally:
             for query in queries:
                 query.stop()
 
+    @property
+    def _loss_note(self) -> str:
+        """While this file exists the job does not start, so that an automatic restart cannot hide lost rows."""
+        return f"{self.output}/_rows_lost"
+
+    def _check_arrival_order(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                message = (
+                    f"batch {progress.batchId} had rows behind the watermark, which are missing from the results; "
+                    f"rebuild them from the inbox into a new output, or remove {self._loss_note} to go on without them"
+                )
+                write_file(self.spark, self._loss_note, message.encode())
+                raise ArrivalOrderError(message)
+
     def source_options(self) -> dict[str, str]:
         return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
 
@@ -113,8 +122,11 @@ class StreamJob(ABC):
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand the rows that each batch adds or changes to ``apply``, with the batch's number."""
-    return rows.writeStream.outputMode("update").foreachBatch(apply)
+    """Hand the rows that each batch adds or changes to ``apply``, with the batch's number.
+
+    A stream may never end, so the intermediate tables of a batch go when that batch does.
+    """
+    return rows.writeStream.outputMode("update").foreachBatch(temporary_tables()(apply))
 
 
 def compute_replayed(rows: DataFrame) -> None:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cartlens import scratch, storage
 from cartlens.operators.graph import Graph, pagerank
-from cartlens.scratch import States, materialize, shared_folder
+from cartlens.scratch import States, materialize, shared_folder, temporary_tables
 from cartlens.session import default_settings, job_session
+from cartlens.streaming.job import each_batch
 from tests.support import frame, sorted_rows
 
 
@@ -28,6 +29,32 @@ def test_only_the_latest_states_are_kept(spark):
     assert sorted_rows(tables[-1]) == [(4,)]
 
 
+def test_a_block_removes_its_own_tables_and_no_others(spark):
+    row, results = spark.range(1, numPartitions=1), States()
+    files = {"before": materialize(row).inputFiles()[0]}
+
+    def left() -> set[str]:
+        return {name for name, file in files.items() if storage.exists(spark, file)}
+
+    with temporary_tables():
+        files["outer"] = materialize(row).inputFiles()[0]
+        with pytest.raises(InterruptedError), temporary_tables():
+            files["inner"] = States().store(row).inputFiles()[0]
+            files["result"] = results.store(row).inputFiles()[0]
+            raise InterruptedError
+        assert left() == {"before", "outer", "result"}
+    files["after"] = materialize(row).inputFiles()[0]
+    assert left() == {"before", "result", "after"}
+
+
+def test_the_batches_of_a_stream_leave_no_tables(spark, tmp_path):
+    spark.range(2, numPartitions=2).write.parquet(f"{tmp_path}/inbox")
+    rows, files = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox"), []
+    writer = each_batch(rows, lambda batch, _: files.extend(materialize(batch).inputFiles()))
+    writer.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start().awaitTermination()
+    assert len(files) == 2 and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_folder_that_existed_before_is_never_removable(spark, tmp_path):
     (tmp_path / "kept.txt").write_text("kept")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

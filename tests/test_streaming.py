@@ -96,6 +96,8 @@ def test_a_file_that_lands_behind_the_watermark_stops_the_job(spark, tmp_path, k
     with pytest.raises(ArrivalOrderError):
         feed(spark, tmp_path, kind, [action(2 * DAY)], [action(3 * DAY)], [action(0, "held back")])
     assert spark.streams.active == []
+    with pytest.raises(ArrivalOrderError, match="behind the watermark"):
+        kind(spark, str(tmp_path / "inbox"), str(tmp_path / "output")).run()
 
 
 def test_a_row_counts_in_four_windows_that_exclude_their_end(spark, tmp_path):
