@@ -22,6 +22,8 @@ ORDER = 3
 TRAINING_BYTES = 32 << 20
 # Low enough to keep a short text that fits several languages equally well.
 LEAST_SCORE = 0.2
+# Longer texts are cut into passages of this many characters, each of which is sampled on its own.
+PASSAGE_CHARS = 16_384
 _LOTS_PER_HALVING = 16
 
 
@@ -69,14 +71,21 @@ class LanguageModel:
 
 
 def _training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
-    """Whole texts of at most ``training_bytes`` together, an equal share of which is open to each language.
+    """Distinct passages of at most ``training_bytes`` together, an equal share of which is open to each language.
 
-    A hash of the text deals the documents into lots that shrink geometrically, so that a corpus of any size
+    A hash of the text deals the passages into lots that shrink geometrically, so that a corpus of any size
     has fewer than a thousand per language. Lots are taken from the smallest up, as far as they fit.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("text"), 11) + 1) / 2**53
-    dealt = labelled.withColumn("lot", F.floor(-F.log2(uniform) * _LOTS_PER_HALVING))
-    sizes = dealt.groupBy("lang", "lot").agg(F.sum(F.octet_length("text"))).collect()
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
+    passages = F.when(F.octet_length("text") > PASSAGE_CHARS, cut).otherwise(F.array("text"))
+    uniform = (F.shiftrightunsigned("hash", 11) + 1) / 2**53
+    dealt = (
+        labelled.select("lang", F.explode(passages).alias("text"))
+        .withColumn("hash", F.xxhash64("text"))
+        .withColumn("lot", F.floor(-F.log2(uniform) * _LOTS_PER_HALVING))
+    )
+    distinct = dealt.select("lang", "lot", "hash", F.octet_length("text").alias("bytes")).distinct()
+    sizes = distinct.groupBy("lang", "lot").agg(F.sum("bytes")).collect()
     allowance = training_bytes / max(len({lang for lang, _, _ in sizes}), 1)
     used, taken = defaultdict(int), []
     for lang, lot, size in sorted(sizes, reverse=True):
@@ -85,7 +94,7 @@ def _training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
             taken.append(f"{lot}:{lang}")
     if unlearned := sorted(lang for lang, size in used.items() if not size):
         raise ValueError(f"training_bytes is too small to hold any lot of texts in {unlearned}")
-    return dealt.where(F.concat_ws(":", "lot", "lang").isin(*taken)).drop("lot")
+    return dealt.where(F.concat_ws(":", "lot", "lang").isin(*taken)).select("lang", "text").distinct()
 
 
 def _gram_counts(sample: DataFrame, order: int) -> pa.Table:
@@ -106,7 +115,8 @@ def learn_languages(docs: DataFrame, order: int = ORDER, training_bytes: int = T
     """Fit a model on the rows of ``docs`` that have both a ``lang`` and a non-empty ``text``.
 
     ``training_bytes`` bounds the sample, and with it the model, which has at most one gram per sampled byte
-    and order. The sample depends on the texts alone, not on how they are partitioned.
+    and order. The sample depends on the texts alone, not on how they are partitioned. Copies of a text count
+    once, and a long text is sampled by passages, so neither can crowd out or overflow its language's share.
     """
     if not 0 <= order <= HIGHEST_ORDER:
         raise ValueError(f"order must be from 0 to {HIGHEST_ORDER}")

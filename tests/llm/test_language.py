@@ -14,7 +14,7 @@ from hypothesis import given, settings, strategies
 from cartlens.llm import corpus, language, queries
 from cartlens.llm.ppm import ContextTree, grams_of
 from cartlens.llm.ragged import Ragged
-from tests.llm.support import with_clutter
+from tests.llm.support import prose, with_clutter
 from tests.support import data_dir, frame, rows_of, sorted_rows, write_table
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -114,3 +114,13 @@ def test_the_training_sample_keeps_its_bound_on_any_partitioning(spark):
     assert sample == sorted_rows(language._training_sample(docs.repartition(5), 200_000))
     with pytest.raises(ValueError, match="too small"):
         language.learn_languages(frame(spark, TRAINING, SCHEMA), training_bytes=10)
+
+
+def test_a_language_is_learned_from_one_huge_text_or_from_nothing_but_copies(spark):
+    rows = [(1, prose(60_000, 1), "huge"), *[(2, "漢字かな交じり文 " * 20, "copied")] * 1000]
+    docs = frame(spark, rows, SCHEMA)
+    sample = rows_of(language._training_sample(docs, 200_000))
+    assert len(sample) == len(set(sample)) and sum(len(text.encode()) for _, text in sample) <= 200_000
+
+    model = language.learn_languages(docs, training_bytes=200_000)
+    assert model.classify(pa.array([prose(20, 2), "かな漢字"])).field("lang").to_pylist() == ["huge", "copied"]
