@@ -8,6 +8,7 @@ changes three leaves, which makes a piece of n bytes cost O(n log n) where resca
 from __future__ import annotations
 
 import base64
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -86,15 +87,16 @@ class Vocabulary(ChunkEncoder):
             if len(rows) >= PIECES_PER_STACK:
                 merged = self._merge_stack(data.take(rows), depth)
             else:
-                merged = [token for row in rows for token in self._merge(data[row].tobytes(), depth)]
+                merged = np.concatenate([self._merge(data[row].tobytes(), depth) for row in rows])
             ids[ranges(data.offsets[rows], data.lengths[rows])] = merged
         return Ragged(ids, data.offsets).where(ids != _MERGED)
 
-    def _merge(self, piece: bytes, depth: int) -> list[int]:
+    def _merge(self, piece: bytes, depth: int) -> array:
+        """The tables are packed arrays, since a text without white space can be one piece of many megabytes."""
         size, leaves = len(piece), 1 << depth
-        ids = self._byte_ids[list(piece)].tolist()
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        tree = [_NO_PAIR] * (2 * leaves)
+        ids = array("i", self._byte_ids[np.frombuffer(piece, np.uint8)])
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+        tree = array("q", [_NO_PAIR]) * (2 * leaves)
 
         def update(position: int) -> None:
             is_pair = ids[position] != _MERGED and after[position] < size
