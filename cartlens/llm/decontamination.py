@@ -22,7 +22,7 @@ from cartlens.llm.ragged import ranges, run_bounds
 from cartlens.llm.shingles import ngrams, plain_words
 from cartlens.llm.wand import Bm25Index
 from cartlens.llm.workers import map_column, share
-from cartlens.scratch import materialize
+from cartlens.scratch import States
 
 # An index holds about this much text, and takes some ten times as much memory. More items make more indexes.
 BYTES_PER_INDEX = 16 << 20
@@ -138,13 +138,14 @@ def with_leaks(docs: DataFrame, items: DataFrame, rules: Rules = Rules(), name:
     than one term match nothing, and repeated ones count once. Each row of ``docs`` is judged on its own,
     over its whole text; a null or empty text has no leaks, nor has any if there are no items.
 
-    Items beyond ``BYTES_PER_INDEX`` are dealt to further indexes, each with a pass over the documents.
+    Items beyond ``BYTES_PER_INDEX`` are dealt to further indexes, each with a pass over the documents. The
+    stored result of a pass replaces that of the one before.
     """
-    spark, scanners = docs.sparkSession, _scanners(items, rules)
+    spark, scanners, passes = docs.sparkSession, _scanners(items, rules), States()
     shared = share(spark, next(scanners))
     docs = docs.withColumn(name, _leaks_of(shared))
     for scanner in scanners:
-        docs = materialize(docs)
+        docs = passes.store(docs)
         shared.unpersist()
         shared = share(spark, scanner)
         docs = docs.withColumn(name, F.concat(name, _leaks_of(shared)))

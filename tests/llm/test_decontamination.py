@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartlens import scratch
 from cartlens.llm import corpus, decontamination, queries, wand
 from cartlens.llm.ragged import Ragged
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, prose, with_clutter
@@ -87,6 +88,16 @@ def test_planted_items(spark, monkeypatch, bytes_per_index):
     }
 
 
+def test_many_indexes_leave_one_copy_of_the_documents(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(decontamination, "BYTES_PER_INDEX", 300)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    texts = list(enumerate(prose(30, seed) for seed in range(5)))
+    items = frame(spark, [(key, text, None) for key, text in texts], ITEM_SCHEMA)
+    found = decontamination.with_leaks(documents(spark, texts), items).select("doc_id", "leaks.item_id")
+    assert sorted_rows(found) == [(key, [key]) for key, _ in texts]
+    assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 1
+
+
 def test_without_items_all_documents_stay(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     assert decontamination.decontaminate(docs, frame(spark, [], ITEM_SCHEMA)).count() == len(ODD_TEXTS)
