@@ -7,10 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.llm import corpus, queries, token_store, warc
+from cartlens.llm import corpus, decontamination, line_dedup, queries, token_store, warc
 from cartlens.llm.chat import format_conversations
 from cartlens.llm.embedding_dedup import EmbeddingIndex
 from cartlens.llm.extraction import learn_labeller
+from cartlens.llm.jaccard import drop_near_duplicates
+from cartlens.llm.language import learn_languages
 from cartlens.session import job_session
 
 REPORTS = {
@@ -40,6 +42,29 @@ def extract(pages: DataFrame, output: str) -> None:
     pages.withColumn("text", text).drop("html").write.parquet(output)
 
 
+def identify_languages(docs: DataFrame, output: str) -> None:
+    """Learn from the documents that have a lang, and add the predicted language to all."""
+    docs.withColumn("predicted", learn_languages(docs).predict(docs.sparkSession, "text")).write.parquet(output)
+
+
+def dedup_lines(docs: DataFrame, output: str) -> None:
+    """Take lines that many documents share out of all but one."""
+    line_dedup.dedup_lines(docs).write.parquet(output)
+
+
+def dedup_texts(docs: DataFrame, output: str) -> None:
+    """Keep one document of each group of near copies."""
+    drop_near_duplicates(docs).write.parquet(output)
+
+
+def decontaminate(docs: DataFrame, output: str, benchmark: str) -> None:
+    """Keep the documents that hold no test item."""
+    items = docs.sparkSession.read.parquet(benchmark)
+    if not {"question", "answer"} <= set(items.columns):
+        items = decontamination.split_items(items)
+    decontamination.decontaminate(docs, items).write.parquet(output)
+
+
 def tokenize(docs: DataFrame, output: str) -> None:
     """Write the token ids of documents as indexed ORC files."""
     token_store.write_tokens(docs, output, corpus.tokenizer_file(queries.TOKENIZER_FILE), queries.END_ID)
@@ -55,22 +80,41 @@ def dedup_embeddings(vectors: DataFrame, output: str) -> None:
     EmbeddingIndex.of(vectors).duplicates().write.parquet(output)
 
 
-JOBS = {job.__name__.replace("_", "-"): job for job in (archive, extract, tokenize, format_chats, dedup_embeddings)}
+JOBS = {
+    job.__name__.replace("_", "-"): job
+    for job in (
+        archive,
+        extract,
+        identify_languages,
+        dedup_lines,
+        dedup_texts,
+        decontaminate,
+        tokenize,
+        format_chats,
+        dedup_embeddings,
+    )
+}
+# These read a whole folder, and return the table to be written.
+READERS = {"unarchive": warc.read_pages} | REPORTS
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cartlens.llm", description="Prepare training data for language models.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, function in (JOBS | REPORTS).items():
+    for name, function in (JOBS | READERS).items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        command.add_argument("--input", required=True, help="Parquet table" if name in JOBS else "folder of the tables")
+        command.add_argument("--input", required=True, help="Parquet table" if name in JOBS else "folder to read")
         command.add_argument("--output", required=True, help="new folder for the result")
-    options = parser.parse_args(argv)
-    with job_session(f"cartlens {options.command}", spark) as session:
-        if options.command in JOBS:
-            JOBS[options.command](session.read.parquet(options.input), options.output)
+    commands.choices["decontaminate"].add_argument(
+        "--benchmark", required=True, help="Parquet table of item_id and either text, or question and answer"
+    )
+    options = vars(parser.parse_args(argv))
+    name, source = options.pop("command"), options.pop("input")
+    with job_session(f"cartlens {name}", spark) as session:
+        if name in JOBS:
+            JOBS[name](session.read.parquet(source), **options)
         else:
-            REPORTS[options.command](session, options.input).write.parquet(options.output)
+            READERS[name](session, source).write.parquet(options["output"])
 
 
 if __name__ == "__main__":

@@ -228,3 +228,14 @@ def read_archive(spark: SparkSession, path: str, entries: DataFrame | None = Non
     # The index is far smaller than what it points to, so Spark must not merge its partitions by size.
     by_frame = places.repartition(shuffle_partitions(spark), "bundle", "frame").sortWithinPartitions(*places.columns)
     return by_frame.mapInArrow(read_frames, from_arrow_schema(_RECORDS))
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of all archived pages. A revisit gets the html of its response."""
+    records, is_revisit = read_archive(spark, path), F.col("refers_to").isNotNull()
+    revisits = materialize(records.where(is_revisit).select("page_id", "url", "refers_to"))
+    revisited = read_index(spark, path).join(revisits.select("refers_to").distinct().toDF("page_id"), "page_id")
+    payloads = read_archive(spark, path, revisited).select(F.col("page_id").alias("refers_to"), "payload")
+    page = ["page_id", "url", F.col("payload").cast("string").alias("html")]
+    restored = skew_join(revisits, materialize(payloads), ["refers_to"])
+    return records.where(~is_revisit).select(*page).union(restored.select(*page))

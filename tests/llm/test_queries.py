@@ -7,7 +7,8 @@ import pytest
 from cartlens.llm import queries
 from cartlens.llm.__main__ import REPORTS, main
 from cartlens.sql_specs import spec_names, sql_spec
-from tests.support import assert_matches_sql, data_dir, executed_plans, write_table
+from tests.llm.support import prose
+from tests.support import assert_matches_sql, data_dir, executed_plans, sorted_rows, write_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -49,3 +50,25 @@ def test_line_dedup_runs_no_python(spark):
 def test_commands_store_their_results(spark, tmp_path, command, table, stored, column):
     main([command, "--input", f"{data_dir('sf0.001')}/{table}.parquet", "--output", f"{tmp_path}/out"], spark)
     assert spark.read.parquet(f"{tmp_path}/out/{stored}").select(column).count() > 0
+
+
+def test_archived_pages_come_back_as_they_were(spark, tmp_path):
+    pages = f"{data_dir('sf0.001')}/pages.parquet"
+    main(["archive", "--input", pages, "--output", f"{tmp_path}/archive"], spark)
+    main(["unarchive", "--input", f"{tmp_path}/archive", "--output", f"{tmp_path}/pages"], spark)
+    before, after = (spark.read.parquet(path).select("page_id", "html") for path in (pages, f"{tmp_path}/pages"))
+    assert sorted_rows(after) == sorted_rows(before.fillna(""))
+
+
+def test_the_cleaning_commands_can_be_chained(spark, tmp_path):
+    notice, item = prose(12, 10), prose(30, 11)
+    texts = [*(f"{notice}\n{prose(80, seed)}" for seed in range(5)), f"{prose(80, 0)} more", f"{prose(80, 6)} {item}"]
+    rows = [(key, text, "made-up", "web", len(text)) for key, text in enumerate(texts)]
+    table, benchmark = tmp_path / "documents.parquet", tmp_path / "benchmark.parquet"
+    write_table(table, rows, SCHEMAS["documents"])
+    write_table(benchmark, [(1, item)], SCHEMAS["benchmark"])
+    steps = [["dedup-lines"], ["dedup-texts"], ["decontaminate", "--benchmark", str(benchmark)], ["identify-languages"]]
+    for step in steps:
+        main([*step, "--input", str(table), "--output", str(table := tmp_path / step[0])], spark)
+    kept = spark.read.parquet(str(table)).select("doc_id", "n_dropped", "predicted.lang")
+    assert sorted_rows(kept) == [(key, int(key < 4), "made-up") for key in range(5)]

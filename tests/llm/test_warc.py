@@ -37,6 +37,8 @@ def test_odd_pages_round_trip_and_copies_revisit_the_smallest_id(spark, as_if_la
         *((number, url, "revisit", -100, 100, None) for number in range(-99, 0)),
         *((number, f"urn:page:{number}", "response", None, len(data), data) for number, data in enumerate(payloads)),
     ]
+    restored = warc.read_pages(spark, path).select("page_id", "html")
+    assert sorted_rows(restored) == [(number, html or "") for number, _, html in [*copies, *pages]]
     with pytest.raises(FileExistsError):
         warc.write_archive(frame(spark, rows, SCHEMA), path)
 
