@@ -2,13 +2,21 @@
 
 Every stage takes the session, what the stage before it kept, and the folder of the tables. All but the last
 return the columns that they were given, so any of them can be left out or run alone.
+
+``python corpus_pipeline.py --input tables --output prepared`` keeps every stage's result and resumes after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens import storage
 from cartlens.llm import corpus
 from cartlens.llm.bpe import BytePairCodec
 from cartlens.llm.decontamination import decontaminate, split_items
@@ -16,7 +24,8 @@ from cartlens.llm.jaccard import drop_near_duplicates
 from cartlens.llm.language import keep_known_languages, learn_languages
 from cartlens.llm.line_dedup import dedup_lines
 from cartlens.llm.queries import RANK_FILE
-from cartlens.scratch import States
+from cartlens.scratch import States, temporary_tables
+from cartlens.session import job_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +82,62 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``. Each result is written as Parquet to the shared folder and read again.
 
-    A result is removed once the next is complete, so at most two copies of the corpus are stored at a time.
+    Once a result is complete, the one before it and the stage's intermediate tables are removed, so at most
+    two copies of the corpus are stored at a time.
     """
     docs, results = corpus.load_documents(spark, sf_dir), States()
     for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> bytes:
+    """A number that changes with the path, size or time of any input file. It needs only their listing."""
+    tables = [f"{data_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]).encode()
+
+
+def _finished_attempt(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The table in ``folder`` that was written to its end, if need be now. One that was cut off is passed over."""
+    for number in count(1):
+        path = f"{folder}/attempt-{number}"
+        if not storage.exists(spark, path):
+            with temporary_tables():
+                compute().write.parquet(path)
+            storage.write_file(spark, f"{path}/_finished")
+        if storage.exists(spark, f"{path}/_finished"):
+            return path
+
+
+def run_resumably(spark: SparkSession, data_dir: str, output: str) -> dict[str, str]:
+    """Like ``run``, but every result is kept below ``output``. Returns the path of each stage's table.
+
+    A second run on the same ``output`` goes on after the last finished stage, and is refused if the input
+    files have changed since the first.
+    """
+    note, fingerprint = f"{output}/_input", _input_fingerprint(spark, data_dir)
+    if not storage.exists(spark, note):
+        storage.write_file(spark, note, fingerprint)
+    elif storage.read_file(spark, note) != fingerprint:
+        raise ValueError(f"{output} holds the results of other input files; choose a new folder")
+    docs, tables = corpus.load_documents(spark, data_dir), {}
+    for name, stage in STAGES:
+        tables[name] = _finished_attempt(spark, f"{output}/{name}", partial(stage, spark, docs, data_dir))
+        docs = spark.read.parquet(tables[name])
+    return tables
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a clean corpus.")
+    parser.add_argument("--input", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; give it again to resume")
+    options = parser.parse_args(argv)
+    with job_session("cartlens corpus pipeline", spark) as session:
+        for name, path in run_resumably(session, options.input, options.output).items():
+            print(f"{name}: {session.read.parquet(path).count()} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()
