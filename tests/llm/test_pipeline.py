@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from cartlens import scratch
 from cartlens.llm import corpus
 from cartlens.scratch import materialize
 from tests.llm.support import ODD_TEXTS, with_clutter
@@ -53,3 +54,41 @@ def test_each_stage_takes_odd_and_empty_input(spark, passages, name, stage):
     assert 50 in {row.doc_id for row in result.collect()}
     assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]
     assert stage(spark, docs.limit(0), data_dir("sf0.001")).collect() == []
+
+
+@pytest.fixture
+def calls(monkeypatch, tmp_path) -> list[str]:
+    """Three documents in ``tmp_path``, and two stand-in stages that each drop one and note that they ran."""
+    names = []
+
+    def stand_in(name: str, doc_id: int):
+        def stage(spark, docs, folder):
+            names.append(name)
+            return materialize(docs).where(f"doc_id != {doc_id}")
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stand_in("first", 0), stand_in("second", 1)])
+    write_table(tmp_path / "documents.parquet", [(key, "text", "en", "web", 4) for key in range(3)], SCHEMA)
+    write_table(tmp_path / "benchmark.parquet", [], "item_id bigint, text string")
+    return names
+
+
+def test_only_the_last_result_is_left_behind(spark, monkeypatch, tmp_path, calls):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert len(list(tmp_path.glob("shared/*/*/_SUCCESS"))) == 1
+
+
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, tmp_path, calls, capsys):
+    arguments = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    corpus_pipeline.main(arguments, spark)
+    # As if the job had died while it put the second stage's files in place.
+    (tmp_path / "out/second/attempt-1/_finished").unlink()
+    corpus_pipeline.main(arguments, spark)
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines()[-1] == f"second: 1 documents in {tmp_path}/out/second/attempt-2"
+
+    write_table(tmp_path / "benchmark.parquet", [(1, "a new item")], "item_id bigint, text string")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.main(arguments, spark)
