@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -25,6 +27,8 @@ Value = TypeVar("Value")
 # Bytes of text, or elements of lists, handled at a time. Working arrays take some tens of times as much.
 SLICE_SIZE = 2 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The GNU C library keeps freed memory until this function is called. Others do not have it.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 @cache
@@ -35,7 +39,7 @@ def prepare_workers(spark: SparkSession) -> None:
     large as its input and is held outside the heap on both sides.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE)
     package = Path(__file__).parents[1]
     if not package.is_dir():
         # Imported from an archive, which spark-submit has already handed out.
@@ -62,12 +66,21 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise(run_bounds(offsets_of(sizes)[:-1] // SLICE_SIZE).tolist()))
 
 
+def _release_memory() -> None:
+    """Spark keeps idle workers for later tasks, so what their allocators hold on to adds up in an executor."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
+
+
 def map_column(column: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """``function`` applied to slices of one column. No other column leaves the JVM."""
     prepare_workers(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[rows]) for rows in slices(values)])
+        result = pa.concat_arrays([function(values[rows]) for rows in slices(values)])
+        _release_memory()
+        return result
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(column)
