@@ -2,7 +2,7 @@
 
 Every item starts with a random vector, which is then replaced several times by the mean of its neighbours'.
 That is a random projection of where a short walk from the item may end (Chen et al., "Fast and Accurate
-Network Embeddings via Very Sparse Random Projection", 2019). A step is one salted join and one sum, so the
+Network Embeddings via Very Sparse Random Projection", 2019). A step is one striped join and one sum, so the
 neighbours of a hub are spread over many tasks.
 """
 
@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.skew import repeated_join
+from cartlens.operators.graph import both_ways, node_degrees
+from cartlens.operators.stripes import striped_join
 from cartlens.plans.browsing import browsing_graph
 from cartlens.schema import VIEW
-from cartlens.scratch import materialize
+from cartlens.scratch import States
 from cartlens.sources.tables import load_events
 
 DIMENSIONS = 32
@@ -30,7 +31,8 @@ def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, steps: int = WA
     """A unit-length ``embedding`` of every viewed item, so that a dot product is a cosine."""
     graph, axes = browsing_graph(events), [f"axis_{number}" for number in range(dimensions)]
     # Each item is its own neighbour once, which gives a vector also to items that were only viewed alone.
-    moves, traffic = graph.undirected(loop_weight=1)
+    moves = both_ways(graph.edges).union(graph.loops(1))
+    traffic = node_degrees(moves)
 
     # Busy items start short, and most of the mean is taken off, or every walk would end in the same vector.
     noise = ((F.xxhash64("source", F.lit(f"{seed} {axis}")) / 2.0**63 / F.sqrt("degree")).alias(axis) for axis in axes)
@@ -39,11 +41,12 @@ def embed_items(events: DataFrame, dimensions: int = DIMENSIONS, steps: int = WA
     vectors = start.select("source", *((F.col(axis) - (mean or 0.0)).alias(axis) for axis, mean in zip(axes, means)))
 
     averaged = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in axes]
-    with repeated_join(moves, ["source"]) as moves_with:
+    states = States()
+    with striped_join(moves) as moves_with:
         for _ in range(steps):
-            vectors = moves_with(vectors).groupBy("target").agg(*averaged).withColumnRenamed("target", "source")
-        ends = graph.named(vectors.select(F.col("source").alias("id"), F.array(*axes).alias("vector")))
-        return materialize(ends.select("node", _unit_length(F.col("vector"))).toDF("item_id", "embedding"))
+            vectors = states.store(moves_with(vectors).groupBy("target").agg(*averaged).toDF("source", *axes))
+    ends = graph.named(vectors.select(F.col("source").alias("id"), F.array(*axes).alias("vector")))
+    return ends.select("node", _unit_length(F.col("vector"))).toDF("item_id", "embedding")
 
 
 def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

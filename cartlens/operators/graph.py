@@ -52,7 +52,7 @@ class Graph:
         """The stored edges in both directions with a loop on every node, and the ``degree`` of each ``source``."""
         links = both_ways(self.edges).union(self.loops(loop_weight))
         edges = materialize(links.groupBy("source", "target").agg(*summed("weight")))
-        return edges, _degrees(edges)
+        return edges, node_degrees(edges)
 
     def named(self, per_id: DataFrame) -> DataFrame:
         """A table with one row per ``id``, with the ``node`` in its place."""
@@ -66,7 +66,8 @@ def both_ways(pairs: DataFrame, first: str = "source", second: str = "target") -
     return pairs.select(F.inline(F.array(F.struct(first, second), back)), *rest)
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
+def node_degrees(edges: DataFrame) -> DataFrame:
+    """The stored ``degree`` of each ``source``: the weight of all its edges."""
     return materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree")))
 
 
@@ -166,7 +167,7 @@ def communities(graph: Graph, least_gain: float) -> DataFrame:
         if gain < least_gain:
             return graph.named(labels)
         edges = graphs.store(_relabelled(edges, merged).groupBy("source", "target").agg(*summed("weight")))
-        degrees = _degrees(edges)
+        degrees = node_degrees(edges)
 
 
 def _move_nodes(edges: DataFrame, degrees: DataFrame, total: float, least_gain: float) -> tuple[DataFrame, float]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
@@ -61,8 +62,7 @@ def plan_of(result: DataFrame) -> str:
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that afterwards holds the plan of every action in the block, stored steps included."""
+def _executions(spark: SparkSession) -> Iterator[list]:
     store = spark._jsparkSession.sharedState().statusStore()
 
     def latest() -> int:
@@ -70,10 +70,32 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         executions = store.executionsList()
         return -1 if executions.isEmpty() else executions.last().executionId()
 
-    plans, before = [], latest()
-    yield plans
+    found, before = [], latest()
+    yield found
     executions = (store.execution(number) for number in range(before + 1, latest() + 1))
-    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+    found += [execution.get() for execution in executions if execution.isDefined()]
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the plan of every action in the block, stored steps included."""
+    plans = []
+    with _executions(spark) as executions:
+        yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions]
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession, in_plans_with: str = "") -> Iterator[list[int]]:
+    """A list that afterwards holds the number of rows of every shuffle in the block's actions."""
+    counts, store = [], spark._jsparkSession.sharedState().statusStore()
+    with _executions(spark) as executions:
+        yield counts
+    for execution in executions:
+        if in_plans_with in execution.physicalPlanDescription():
+            wanted = set(re.findall(r"shuffle records written,(\d+)", execution.metrics().mkString(";")))
+            values = re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution.executionId()).mkString(";"))
+            counts += [int(value.replace(",", "")) for metric, value in values if metric in wanted]
 
 
 def at(second: float) -> datetime:
