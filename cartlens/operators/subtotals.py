@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import ADDITIVE, additive_totals, row_count, summed
+from cartlens.operators.placement import place_by
 
 
 def per_user(events: DataFrame, *dimensions: str) -> DataFrame:
@@ -29,7 +30,7 @@ def subtotals(cells: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFram
         for dimension in dimensions
     ]
     return (
-        cells.repartition("user_id")
+        place_by(cells, "user_id")
         .withColumn("level", F.explode(F.lit(list(levels))))
         .withColumns(dict(zip(dimensions, masked)))
         .groupBy("level", *dimensions, "user_id")
