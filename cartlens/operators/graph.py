@@ -6,7 +6,9 @@ Each state replaces an earlier one. Joins on a node are salted, since a hub can
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from operator import itemgetter
 
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import row_count, summed
+from cartlens.operators.neighborhoods import neighbor_summaries
 from cartlens.operators.ordered import row_number, scan_in_order
 from cartlens.operators.skew import Salt, repeated_join, skew_join
 from cartlens.scratch import States, materialize
@@ -180,11 +183,11 @@ def _move_nodes(edges: DataFrame, degrees: DataFrame, total: float, least_gain:
     reached: list[tuple[float, DataFrame]] = []
     # The best labels are one of the last two judged, and the older of those was chosen three passes before the end.
     passes = States(latest=4)
-    with repeated_join(materialize(skew_join(edges, degrees, ["source"])), ["target"]) as links_with:
+    with neighbor_summaries(edges, degrees, partial(_best_labels, total_weight=total)) as best_labels:
         for number in count():
             volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
             targets = skew_join(nodes, volumes, ["label"]).select(F.col("id").alias("target"), "label", "volume")
-            choices = passes.store(_best_labels(links_with(targets), total))
+            choices = passes.store(best_labels(targets))
             if number % 2 == 0:
                 reached.append((choices.agg(F.sum("modularity")).first()[0] or 0.0, nodes))
                 if number and reached[-1][0] - reached[-2][0] < least_gain:
@@ -196,16 +199,16 @@ def _move_nodes(edges: DataFrame, degrees: DataFrame, total: float, least_gain:
     return nodes.drop("degree"), modularity - reached[0][0]
 
 
-def _best_labels(neighbors: DataFrame, total_weight: float) -> DataFrame:
+def _best_labels(neighbors: DataFrame, within: Sequence[str], total_weight: float) -> DataFrame:
     """Each node's ``own`` label, its part of the ``modularity``, and the ``best`` label around it."""
     is_loop, is_own, degree = F.col("source") == F.col("target"), F.col("loop").isNotNull(), F.col("degree")
     surplus = F.col("weight") - degree * F.col("volume") / total_weight
     # A node takes its loop and its own volume along wherever it goes.
     gain = surplus - F.coalesce(F.col("loop") - degree * degree / total_weight, F.lit(0))
     return (
-        neighbors.groupBy(F.col("source").alias("id"), "degree", "label", "volume")
+        neighbors.groupBy(*within, F.col("source").alias("id"), "degree", "label", "volume")
         .agg(*summed("weight"), F.max(F.when(is_loop, F.col("weight"))).alias("loop"))
-        .groupBy("id", "degree")
+        .groupBy(*within, "id", "degree")
         .agg(
             F.max(F.struct(gain, is_own, "label"))["label"].alias("best"),
             F.max(F.when(is_own, F.col("label"))).alias("own"),
