@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.scratch import materialize
-from cartlens.session import shuffle_partitions, will_be_broadcast
+from cartlens.session import broadcast_share, shuffle_partitions, will_be_broadcast
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -112,6 +112,30 @@ class Salt:
         spread, replicated = self.spread(rows, "_lane"), self.replicate(table, "_lane")
         return spread.join(replicated, [*self.keys, "_lane"], how).drop("_lane")
 
+    def look_up(self, rows: DataFrame, table: DataFrame, uses: DataFrame) -> DataFrame:
+        """An inner ``join`` to a stored ``table`` without nulls, in which only the rows of rarer keys are shuffled.
+
+        ``uses`` has the ``count`` of rows per key. The most used keys are broadcast, as many as the session allows.
+        """
+        keys, share = list(self.keys), broadcast_share(table)
+        if share in (0, 1):
+            return self.join(rows, table)
+        most_left = _most_uses_beyond(uses, int(share * table.count()))
+        common = F.broadcast(materialize(table.join(uses.where(F.col("count") > most_left), keys, "left_semi")))
+        values = [column for column in table.columns if column not in keys]
+        rare = rows.join(common, keys, "left").where(F.col(values[0]).isNull()).drop(*values)
+        found = self.join(rare, table) if most_left > ROWS_PER_LANE else rare.join(table, keys)
+        return rows.join(common, keys).unionByName(found)
+
+
+def _most_uses_beyond(uses: DataFrame, room: int) -> int:
+    """The highest ``count`` after the ``room`` highest. Counts that add up to n take under sqrt(2n) values."""
+    for count, keys in sorted(uses.groupBy(F.col("count").alias("uses")).count().collect(), reverse=True):
+        room -= keys
+        if room < 0:
+            return count
+    return 0
+
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may pile up on some keys, to a ``table`` with few rows per key.

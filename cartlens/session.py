@@ -54,10 +54,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_share(table: DataFrame) -> float:
+    """How much of ``table``, from 0 to 1, fits the session's limit for broadcast joins by the planner's estimate."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return 1.0 if size <= limit else max(limit, 0) / max(size, 1)
+
+
 def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate of ``table`` is within the session's limit for broadcast joins."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return broadcast_share(table) == 1
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:

@@ -46,13 +46,15 @@ class DimensionalModel:
             raise ValueError(f"load {number} comes too late: {self.path} is at load {max(finished)}")
 
         fields = [F.col(field).alias(name) for name, field in DIMENSIONS.items()]
-        members = materialize(events.unpivot([], fields, "dimension", "member").distinct())
+        members = materialize(events.unpivot([], fields, "dimension", "member").groupBy("dimension", "member").count())
         side_by_side(self.spark, lambda name: self._add_members(name, members, number), DIMENSIONS)
 
         facts = events
-        for name, field in DIMENSIONS.items():
+        # The small dimensions come first, so that their texts are gone before any fact is shuffled.
+        for name, field in reversed(DIMENSIONS.items()):
             keys = self._read(f"dim_{name}", _MEMBER_SCHEMA, [*finished, number]).drop("load")
-            facts = Salt.for_lookups(events, [field]).join(facts, keys.toDF(field, f"{name}_key"))
+            uses = members.where(F.col("dimension") == name).select(F.col("member").alias(field), "count")
+            facts = Salt.for_lookups(events, [field]).look_up(facts, keys.toDF(field, f"{name}_key"), uses)
         self._write(facts.select(*_KEYS, *StructType.fromDDL(_MEASURED).names), "facts", number)
         Ledger(self.spark, self.path).record(str(number))
 
