@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartlens.functions.measures import gmv, orders, views
+from cartlens.functions.times import MICROS
 from cartlens.operators.cleaning import clean
+from cartlens.operators.copies import per_event
 from cartlens.schema import EVENT_SCHEMA, LOG_FIELDS, LOG_SCHEMA
 from cartlens.sources.csv_log import stream_csv_log
-from cartlens.streaming.job import StreamJob, each_batch, is_first_batch_of_group, with_batch_time
-from cartlens.streaming.lateness import WatermarkedJob, event_count
+from cartlens.storage import exists, read_file, write_file
+from cartlens.streaming.job import LOSS_NOTE_LOCK, StreamJob, each_batch
+from cartlens.streaming.lateness import WATERMARK_SECONDS, WatermarkedJob, event_count
+
+_BEFORE_ALL = -(2**62)
 
 
 class CsvIngest(StreamJob):
@@ -34,25 +43,57 @@ class CsvIngest(StreamJob):
         )
 
 
+class _Progress(NamedTuple):
+    """What a batch hands to the next, in microseconds of event time. Like Spark's, the watermark lags one batch."""
+
+    latest: int = _BEFORE_ALL
+    watermark: int = _BEFORE_ALL
+    # The number and the latest time of each batch that reaches beyond the watermark.
+    open_batches: Sequence[tuple[int, int]] = ()
+
+    def after(self, batch: int, latest: int) -> _Progress:
+        watermark = max(self.watermark, self.latest - WATERMARK_SECONDS * MICROS)
+        still_open = [(number, end) for number, end in (*self.open_batches, (batch, latest)) if end > watermark]
+        return _Progress(max(self.latest, latest), watermark, still_open)
+
+
 class Dedupe(WatermarkedJob):
     """Pass each event on once, in the batch that first brings it, however often it is resent.
 
-    ``dropDuplicates`` would send every copy of an event through the shuffle to one task. An aggregation
-    merges the copies on the map side, and remembers the time of the first batch that saw the event.
+    Copies share their event time, so a batch is compared with the stored events of its own span of time.
+    A state store would write, read and evict every event once more, though few can still be resent.
     """
 
     def main_writer(self) -> DataStreamWriter:
-        first_seen = (
-            with_batch_time(self.timely_events())
-            .groupBy("event_ts", *LOG_FIELDS)
-            .agg(event_count(), is_first_batch_of_group().alias("is_new"))
-            .where(F.col("is_new") & (F.col("events") > 0))
-            .select(*LOG_FIELDS)
-        )
-        return each_batch(first_seen, self._append)
+        return each_batch(self.timely_events().select("event_ts", *LOG_FIELDS), self._append)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        before, time = self._progress_before(batch), F.unix_micros("event_ts")
+        start, end, *span = rows.agg(F.min(time), F.max(time), F.min("event_time"), F.max("event_time")).first()
+        accepted = rows.where(F.col("behavior").isNotNull() & (time > before.watermark))
+        copies = accepted.select(*LOG_FIELDS, F.lit(True).alias("is_new"))
+        overlapping = [self._folder(number) for number, last in before.open_batches if span[0] and last >= start]
+        if overlapping:
+            known = self.spark.read.schema(LOG_SCHEMA).parquet(*overlapping).where(F.col("event_time").between(*span))
+            copies = copies.union(known.select(*LOG_FIELDS, F.lit(False)))
+        first_seen = per_event(copies, F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+        first_seen.write.mode("overwrite").parquet(self._folder(batch))
+
+        progress = before.after(batch, _BEFORE_ALL if end is None else end)
+        # A batch that is replayed after its loss was accepted must not stop the job again.
+        with LOSS_NOTE_LOCK:
+            if start is not None and start <= before.watermark and not exists(self.spark, self._progress_file(batch)):
+                self._note_loss(batch)
+            write_file(self.spark, self._progress_file(batch), json.dumps(progress).encode())
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.output}/events/batch={batch}"
+
+    def _progress_file(self, batch: int) -> str:
+        return f"{self.output}/_progress/{batch}"
 
-    def _append(self, events: DataFrame, batch: int) -> None:
-        events.write.mode("overwrite").parquet(f"{self.output}/events/batch={batch}")
+    def _progress_before(self, batch: int) -> _Progress:
+        return _Progress(*json.loads(read_file(self.spark, self._progress_file(batch - 1)))) if batch else _Progress()
 
     def result(self) -> DataFrame:
         return self.stored("events", LOG_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import RLock
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,9 @@ _MOUNTED_DISK_SETTINGS = {
     ),
 }
 
+# A batch may write the note while the thread that waits for the job looks for it.
+LOSS_NOTE_LOCK = RLock()
+
 
 class ArrivalOrderError(RuntimeError):
     """A file landed after the watermark had passed its rows, so results that are already final lack them."""
@@ -67,8 +71,7 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until the inbox is drained."""
-        if exists(self.spark, self._loss_note):
-            raise ArrivalOrderError(read_file(self.spark, self._loss_note).decode())
+        self._refuse_after_loss()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         settings = _SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark)}
         if qualified(self.spark, self.output).startswith("file:"):
@@ -99,12 +102,22 @@ class StreamJob(ABC):
     def _check_arrival_order(self, query: StreamingQuery) -> None:
         for progress in query.recentProgress:
             if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                message = (
-                    f"batch {progress.batchId} had rows behind the watermark, which are missing from the results; "
-                    f"rebuild them from the inbox into a new output, or remove {self._loss_note} to go on without them"
-                )
-                write_file(self.spark, self._loss_note, message.encode())
-                raise ArrivalOrderError(message)
+                self._note_loss(progress.batchId)
+                break
+        self._refuse_after_loss()
+
+    def _note_loss(self, batch: int) -> None:
+        message = (
+            f"batch {batch} had rows behind the watermark, which are missing from the results; "
+            f"rebuild them from the inbox into a new output, or remove {self._loss_note} to go on without them"
+        )
+        with LOSS_NOTE_LOCK:
+            write_file(self.spark, self._loss_note, message.encode())
+
+    def _refuse_after_loss(self) -> None:
+        with LOSS_NOTE_LOCK:
+            if exists(self.spark, self._loss_note):
+                raise ArrivalOrderError(read_file(self.spark, self._loss_note).decode())
 
     def source_options(self) -> dict[str, str]:
         return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}

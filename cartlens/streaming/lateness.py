@@ -23,7 +23,8 @@ from cartlens.streaming.job import StreamJob
 TOLERANCE_SECONDS = 2 * HOUR
 
 # A row may be early by the tolerance and the next one late by as much; the watermark must outwait both.
-WATERMARK_DELAY = f"{2 * TOLERANCE_SECONDS + 1} seconds"
+WATERMARK_SECONDS = 2 * TOLERANCE_SECONDS + 1
+WATERMARK_DELAY = f"{WATERMARK_SECONDS} seconds"
 
 
 def is_on_time() -> Column:

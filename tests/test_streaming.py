@@ -61,6 +61,26 @@ def test_copies_are_dropped_across_restarts_and_very_late_rows_set_aside(spark,
     assert rows_of(job.late_rows().select("user_id")) == [("too slow",)]
 
 
+def test_copies_are_sought_in_recent_batches_without_storing_events_twice(spark, tmp_path):
+    resent = action(2 * DAY, delay=HOUR)
+    job = feed(spark, tmp_path, Dedupe, [action(0)], [action(2 * DAY)], [action(2 * DAY, user=None)])
+    write_table(tmp_path / "inbox" / "next.parquet", [resent, action(2 * DAY, "u2", delay=HOUR)], DELIVERY_SCHEMA)
+    with executed_plans(spark) as plans:
+        job.run()
+    scanned = " ".join(line for plan in plans for line in plan.splitlines() if line.startswith("Location:"))
+    assert not (tmp_path / "output" / "_checkpoints" / "main" / "state").exists()
+    assert "events/batch=1" in scanned and "events/batch=0" not in scanned
+    assert sorted_rows(finish(job).result().select("user_id")) == [("u1",), ("u1",), ("u2",)]
+
+
+def test_deduplication_goes_on_once_a_loss_is_accepted(spark, tmp_path):
+    with pytest.raises(ArrivalOrderError):
+        feed(spark, tmp_path, Dedupe, [action(DAY)], [action(2 * DAY)], [action(0, "lost"), action(2 * DAY, "kept")])
+    (tmp_path / "output" / "_rows_lost").unlink()
+    job = finish(Dedupe(spark, str(tmp_path / "inbox"), str(tmp_path / "output")))
+    assert sorted_rows(job.result().select("user_id")) == [("kept",), ("u1",), ("u1",)]
+
+
 def test_a_very_late_row_corrects_its_own_day(spark, tmp_path):
     late = [action(5, behavior="buy", delay=9 * DAY), action(6, "u2", delay=9 * DAY)]
     job = feed(spark, tmp_path, LiveDailyReport, [action(0), action(8 * DAY)], late)
