@@ -9,6 +9,7 @@ from cartlens.functions.measures import is_behavior, row_count
 from cartlens.functions.times import event_second
 from cartlens.operators.graph import Graph, communities, name_groups, pagerank
 from cartlens.operators.ordered import following, scan_large_groups, scan_small_groups
+from cartlens.operators.placement import place_by
 from cartlens.operators.ranking import most_common
 from cartlens.operators.skew import by_key_size, skew_join
 from cartlens.plans.visits import SESSION_GAP_SECONDS
@@ -32,7 +33,7 @@ def browsing_graph(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Graph:
     steps = by_key_size(
         events.where(is_behavior(VIEW)).select("user_id", event_second().alias("second"), "item_id"),
         user,
-        ordinary=lambda views: scan_small_groups(views, user, order, next=next_view),
+        ordinary=lambda views: scan_small_groups(place_by(views, *user), user, order, next=next_view),
         hot=lambda views: scan_large_groups(views.distinct(), user, order, next=next_view),
     )
     moves_on = (F.col("next.item_id") != F.col("item_id")) & (F.col("next.second") - F.col("second") <= gap)

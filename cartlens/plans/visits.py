@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import is_behavior, money, row_count, summed
 from cartlens.functions.times import HOUR, event_second, floor_div, utc_date
 from cartlens.operators.ordered import running_sum, scan_in_order
+from cartlens.operators.placement import place_by
 from cartlens.operators.skew import by_key_size, skew_join
 from cartlens.operators.timeline import time_slices
 from cartlens.schema import BEHAVIORS, BUY, VIEW
@@ -83,7 +84,7 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     return by_key_size(
         _slot_actions(events, gap),
         ["user_id"],
-        ordinary=lambda actions: _summarized(_numbered(actions, gap)),
+        ordinary=lambda actions: _summarized(_numbered(place_by(actions, "user_id"), gap)),
         hot=lambda actions: _summarized(_numbered_through_slots(actions, gap)),
     )
 

@@ -8,6 +8,7 @@ import pytest
 
 from cartlens.operators.cleaning import clean
 from cartlens.plans.rollups import cube
+from cartlens.plans.visits import sessionize
 from cartlens.schema import DELIVERY_SCHEMA
 from cartlens.scratch import materialize
 from tests.support import action, frame, plan_of
@@ -28,3 +29,8 @@ def tasks_by(key: str, result) -> int:
 def test_the_cube_spreads_a_larger_log_over_more_tasks(logs):
     small, large = (tasks_by("user_id", cube(events)) for events in logs)
     assert large > 3 * small
+
+
+def test_sessions_spread_a_larger_log_over_more_tasks(logs):
+    small, large = (tasks_by("user_id", sessionize(events)) for events in logs)
+    assert large > 3 * small
