@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from cartlens.functions.measures import gmv_or_zero, is_behavior, pay_amount, row_count
 from cartlens.functions.times import HOUR, MICROS, floor_div, utc_date
 from cartlens.operators.cleaning import clean, is_clean
+from cartlens.operators.copies import per_event
 from cartlens.operators.distribution import distribution, percentile
 from cartlens.plans.reports import build_together, standard_reports
 from cartlens.schema import LOG_FIELDS, LOG_SCHEMA, VIEW
@@ -84,10 +85,8 @@ def arrival_delays(events: DataFrame) -> DataFrame:
 
 
 def collapse_copies(events: DataFrame) -> DataFrame:
-    """One row per distinct event; its copies are already merged on the map side, however many they are."""
-    return events.groupBy(*LOG_FIELDS).agg(
-        row_count().alias("copies"), F.min("received_at").alias("first_received_at")
-    )
+    """One row per distinct event, with the number of its copies and its first arrival."""
+    return per_event(events, row_count().alias("copies"), F.min("received_at").alias("first_received_at"))
 
 
 def reconcile(log: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:

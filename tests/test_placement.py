@@ -7,11 +7,12 @@ import re
 import pytest
 
 from cartlens.operators.cleaning import clean
+from cartlens.plans.quality import collapse_copies
 from cartlens.plans.rollups import cube
 from cartlens.plans.visits import sessionize
 from cartlens.schema import DELIVERY_SCHEMA
 from cartlens.scratch import materialize
-from tests.support import action, frame, plan_of
+from tests.support import action, frame, plan_of, shuffled_rows, sorted_rows
 
 
 @pytest.fixture
@@ -34,3 +35,16 @@ def test_the_cube_spreads_a_larger_log_over_more_tasks(logs):
 def test_sessions_spread_a_larger_log_over_more_tasks(logs):
     small, large = (tasks_by("user_id", sessionize(events)) for events in logs)
     assert large > 3 * small
+
+
+def test_collapsing_copies_spreads_a_larger_log_over_more_tasks(logs):
+    small, large = (tasks_by("event_time", collapse_copies(events)) for events in logs)
+    assert large > 3 * small
+
+
+def test_very_many_copies_are_still_merged_before_the_shuffle(spark, as_if_large):
+    rows = [action(0, price=None)] * 1000 + [action(1, price=0.0), action(1, price=-0.0), action(1)]
+    events = clean(materialize(frame(spark, rows, DELIVERY_SCHEMA).coalesce(1)))
+    with shuffled_rows(spark) as counts:
+        assert sorted_rows(collapse_copies(events).select("copies")) == [(1,), (2,), (1000,)]
+    assert max(counts) == 3
